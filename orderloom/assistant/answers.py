@@ -14,6 +14,7 @@ from orderloom.assistant.console import SqlConsole, flat_console
 from orderloom.assistant.replies import clean_sql
 from orderloom.assistant.statements import statement_id, try_statements
 from orderloom.functions.text import strip_space
+from orderloom.scratch import materialize
 from orderloom.sources.store import Store
 
 OUTCOMES = "reply_outcomes"
@@ -37,6 +38,7 @@ def answer_replies(replies: DataFrame, orders: DataFrame, store: Store) -> DataF
     """
     has_question = strip_space("question") != ""
     texts = replies.select("reply_id", F.when(has_question, clean_sql("reply")).alias("sql_text"))
+    texts = materialize(texts, "cleaned")
     tried = try_statements(texts, partial(_run, flat_console(orders), store), _FINDINGS)
     status = """CASE WHEN sql_text IS NULL THEN 'skipped'
         WHEN error IS NULL THEN 'ok' ELSE 'failed' END AS status"""

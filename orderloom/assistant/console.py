@@ -19,7 +19,7 @@ from orderloom.sources.stored_model import to_stored
 _RESTRICTIONS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
 # Built-in functions that call arbitrary Java methods.
 _DISABLED_FUNCTIONS = ("reflect", "try_reflect", "java_method")
-_CATALOG_TABLE = re.compile(r"^[ :+|-]*SubqueryAlias (\S+\.\S+)$", re.MULTILINE)
+_CATALOG_TABLE = re.compile(r"^[ :+|-]*SubqueryAlias ((?:\w+|`[^`]+`)\..+)$", re.MULTILINE)
 
 
 class StatementRefused(ValueError):

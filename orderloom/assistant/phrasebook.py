@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.evaluation import once
 from orderloom.scratch import materialize_with
 
 _REVENUE = "SUM(product_unit_price * quantity_ordered) AS total_sales"
@@ -74,29 +75,38 @@ def request_of(question: Column | str) -> Column:
 
 def compose_statements(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """`request` and `sql_text` for those distinct `requests` that are understood completely."""
-    linked = _link_names(requests, orders)
     any_phrase = "|".join(phrase for phrases in _PHRASES.values() for phrase in phrases)
     terms = F.regexp_extract_all("rest", F.lit(f"(?:{any_phrase})(?![^ ])|[^ ]+"), 0)
-    parts = linked.withColumn("parts", F.transform(terms, _meaning))
-    slots = parts.where("forall(parts, part -> part IS NOT NULL)").selectExpr(
-        "request",
-        "named",
-        *(
-            f"array_distinct(filter(parts, part -> part.slot = '{slot}').text) AS {slot}s"
-            for slot in ("measure", "dimension", "condition", "limit")
-        ),
+    meanings = F.expr(f"transform(terms, term -> {_meaning('term')})")
+    slots = ", ".join(
+        f"array_distinct(filter(parts, part -> part.slot = '{slot}').text) AS {slot}s"
+        for slot in ("measure", "dimension", "condition", "limit")
+    )
+    return (
+        _link_names(requests, orders)
+        .withColumn("terms", terms)
+        .withColumn("parts", once(meanings))
+        .where("forall(parts, part -> part IS NOT NULL)")
+        .withColumn("slots", once(F.expr(f"struct(named, {slots})")))
+        .select("request", "slots.*")
+        .select("request", once(_statement()).alias("sql_text"))
+        .dropna()
     )
-    return slots.select("request", _statement().alias("sql_text")).dropna()
 
 
-def _meaning(term: Column) -> Column:
-    meaning = F
-    for slot, phrases in _PHRASES.items():
-        for phrase, template in phrases.items():
-            whole = rf"\A(?:{phrase})\z"
-            text = F.regexp_replace(term, whole, template).alias("text")
-            meaning = meaning.when(term.rlike(whole), F.struct(F.lit(slot).alias("slot"), text))
-    return meaning
+def _meaning(term: str) -> str:
+    """SQL for the `slot` and `text` of the first phrase that is the whole term; else null."""
+    cases = " ".join(
+        f"""WHEN {term} RLIKE '^(?:{phrase})$' THEN named_struct(
+            'slot', '{slot}', 'text', regexp_replace({term}, '^(?:{phrase})$', {_quoted(text)}))"""
+        for slot, phrases in _PHRASES.items()
+        for phrase, text in phrases.items()
+    )
+    return f"CASE {cases} END"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", r"\'") + "'"
 
 
 def _statement() -> Column:
@@ -124,31 +134,43 @@ def _statement() -> Column:
 def _link_names(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """Add `named`, conditions for the table's names in a request, and the `rest` of its words.
 
-    Runs of words are looked up by a join. Longer names are taken out first, so that a country's
-    name is not found again inside its region's.
+    Longer names are taken out first, so that a country's is not found again inside its region's.
     """
-    names, seen = materialize_with(_names(orders), "names", words=F.expr("max(words)"))
-    runs = requests.selectExpr("request", "split(request, ' ') AS words").selectExpr(
-        "request",
-        f"""explode(array_distinct(flatten(transform(words, (word, start) -> transform(
-            sequence(1, least({seen["words"] or 1}, size(words) - start)),
-            count -> array_join(slice(words, start + 1, count), ' ')))))) AS phrase""",
-    )
-    mention = F.struct(F.expr("-words AS longest_first"), "place", "phrase", "field", "spellings")
-    found = runs.join(names, "phrase").groupBy("request").agg(F.collect_list(mention).alias("found"))
-    taken = """aggregate(
-        sort_array(coalesce(found, array())),
-        named_struct('rest', ' ' || request || ' ', 'used', slice(coalesce(found, array()), 1, 0)),
+    taken = F.expr("""aggregate(
+        found,
+        named_struct('rest', ' ' || request || ' ', 'used', slice(found, 1, 0)),
         (so_far, name) -> IF(
             contains(so_far.rest, ' ' || name.phrase || ' '),
             named_struct(
                 'rest', replace(so_far.rest, ' ' || name.phrase || ' ', ' '),
                 'used', array_append(so_far.used, name)),
-            so_far)) AS taken"""
-    conditions = """transform(array_distinct(taken.used.field), field -> field || ' IN (' || array_join(
-        filter(taken.used, name -> name.field = field).spellings, ', ') || ')') AS named"""
-    linked = requests.join(found, "request", "left").selectExpr("request", taken)
-    return linked.selectExpr("request", "taken.rest", conditions)
+            so_far))""")
+    conditions = """transform(array_distinct(taken.used.field), field -> format_string(
+        '%s IN (%s)',
+        field,
+        array_join(filter(taken.used, name -> name.field = field).spellings, ', '))) AS named"""
+    return (
+        requests.join(_mentions(requests, orders), "request", "left")
+        .withColumn("found", F.expr("sort_array(coalesce(found, array()))"))
+        .withColumn("taken", once(taken))
+        .selectExpr("request", "taken.rest", conditions)
+    )
+
+
+def _mentions(requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """The names `found` in each request, by joining its runs of words to the table's names."""
+    names, seen = materialize_with(_names(orders), "names", words=F.max("words"))
+    runs = f"""flatten(transform(words, (word, start) -> transform(
+        sequence(1, least({seen["words"] or 1}, size(words) - start)),
+        count -> array_join(slice(words, start + 1, count), ' '))))"""
+    mention = F.struct(F.expr("-words AS longest_first"), "place", "phrase", "field", "spellings")
+    return (
+        requests.withColumn("words", F.split("request", " "))
+        .selectExpr("request", f"explode(array_distinct({runs})) AS phrase")
+        .join(names, "phrase")
+        .groupBy("request")
+        .agg(F.collect_list(mention).alias("found"))
+    )
 
 
 def _names(orders: DataFrame) -> DataFrame:
@@ -156,7 +178,7 @@ def _names(orders: DataFrame) -> DataFrame:
     values = orders.unpivot([], list(_NAMED_COLUMNS), "field", "value").distinct()
     literal = F.concat(F.lit("'"), F.regexp_replace("value", r"['\\]", r"\\$0"), F.lit("'"))
     return (
-        values.withColumn("phrase", request_of("value"))
+        values.withColumn("phrase", once(request_of("value")))
         .where("phrase != ''")
         .groupBy("field", "phrase")
         .agg(F.array_join(F.sort_array(F.collect_list(literal)), ", ").alias("spellings"))

@@ -10,7 +10,7 @@ from orderloom.assistant.replies import audit_replies, clean_sql
 from orderloom.assistant.translate import translate_questions
 from orderloom.schemas import ORDER_DETAIL
 from orderloom.scratch import scratch_store
-from orderloom.sources.folder import read_model, read_table
+from orderloom.sources.folder import read_model, read_table, read_text_table
 from orderloom.sources.stored_model import to_stored
 
 SALES_BY_REGION = """
@@ -24,13 +24,16 @@ YEARLY_SALES_BY_REGION_AND_CATEGORY = """
         SELECT CustomerID, ProductCategory, CAST(YEAR(OrderDate) AS BIGINT) AS Year,
                COUNT(*) AS OrderLines, SUM(ProductUnitPrice * QuantityOrdered) AS Amount
         FROM OrderDetail
-        JOIN (Product JOIN ProductCategory USING (ProductCategoryID)) USING (ProductID)
+        JOIN Product USING (ProductID)
+        JOIN ProductCategory USING (ProductCategoryID)
         GROUP BY ALL
     )
     SELECT Region, ProductCategory, Year, COUNT(*) AS Customers, SUM(OrderLines) AS OrderLines,
            CAST(ROUND(SUM(Amount), 2) AS DOUBLE) AS Total
     FROM bought
-    JOIN (Customer JOIN (Country JOIN Region USING (RegionID)) USING (CountryID)) USING (CustomerID)
+    JOIN Customer USING (CustomerID)
+    JOIN Country USING (CountryID)
+    JOIN Region USING (RegionID)
     GROUP BY ALL
 """
 
@@ -47,7 +50,7 @@ def sql_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_generated_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged reply as the bare statement that would be run."""
-    replies = read_table(spark, data_dir, "sql_replies")
+    replies = read_text_table(spark, data_dir, "sql_replies")
     return replies.select("reply_id", clean_sql("reply").alias("sql_text"))
 
 
@@ -58,7 +61,7 @@ def audit_generated_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_generated_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and run every logged reply on the flat table, and say how each fared."""
-    replies = read_table(spark, data_dir, "sql_replies")
+    replies = read_text_table(spark, data_dir, "sql_replies")
     orders = read_table(spark, data_dir, "flat_orders")
     return answer_replies(replies, orders, scratch_store(spark)).drop("result_path", "error")
 

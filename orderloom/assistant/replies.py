@@ -5,27 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import strip_space
+from orderloom.functions.text import SPACES, strip_space
 
 # Id columns that models invent although the flat table has none.
 ID_COLUMNS = ("id", "order_id", "customer_id", "product_id")
 
 _WORD = "[A-Za-z0-9_]"
 
-# What is deleted from a reply, in this order, with white space trimmed before and after each.
-_WRAPPINGS = (
-    "```sql|`",
-    r"(?i)\Asql ",
-    r"(?i)\Asql\n",
-    r"(?<!;);++\z",
-)
-
 
 def clean_sql(reply: Column | str) -> Column:
-    """A reply without code fences, `sql` tag and final semicolons, and with `COUNT(id)` repaired."""
-    text = strip_space(reply)
-    for wrapping in _WRAPPINGS:
-        text = strip_space(F.regexp_replace(text, wrapping, ""))
+    """A reply without code fences, `sql` tag and final semicolons, and with COUNT(id) repaired."""
+    text = strip_space(F.replace(F.replace(reply, F.lit("```sql")), F.lit("`")))
+    text = F.regexp_replace(text, rf"(?i)\A(?:sql [{SPACES}]*+)?(?:sql\n)?", "")
+    text = strip_space(F.regexp_extract(text, r"(?s)\A.*[^;]", 0))
     return F.regexp_replace(text, r"(?:COUNT|count)\(id\)", "COUNT(*)")
 
 

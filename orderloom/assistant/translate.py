@@ -12,7 +12,9 @@ from orderloom.assistant.console import flat_console
 from orderloom.assistant.phrasebook import compose_statements, request_of
 from orderloom.assistant.replies import ID_COLUMNS, clean_sql
 from orderloom.assistant.statements import statement_id, try_statements
-from orderloom.operators.picking import keep_last
+from orderloom.functions.evaluation import once
+from orderloom.operators.combine import union_all
+from orderloom.operators.picking import keep_first, keep_last
 from orderloom.schemas import FLAT_ORDERS
 from orderloom.scratch import materialize
 
@@ -25,6 +27,8 @@ The only table is orders({", ".join(f"{name} {kind}" for name, kind in FLAT_ORDE
 Each row is one order line. It has none of {", ".join(ID_COLUMNS)}; count lines with COUNT(*).
 Question: """
 
+_ANSWER = ("sql_text", "origin")
+
 
 def translate_questions(
     questions: DataFrame,
@@ -40,26 +44,30 @@ def translate_questions(
     (a log of `question` and `reply`), the `phrasebook`, and the `model`. Statements from the log
     or the model are used only if they are one query that fits the table's columns.
     """
-    asked = questions.withColumn("request", request_of("question"))
-    requests = asked.where("request != ''").groupBy("request").agg(F.min("question").alias("question"))
-    requests = materialize(requests, "requests")
+    wordings = questions.select("question").distinct().withColumn("request", request_of("question"))
+    wordings = materialize(wordings, "wordings")
+    requests = keep_first(wordings.where("request != ''"), ["request"], ["question"])
     sources: dict[str, Callable[[DataFrame], DataFrame]] = {}
     if history is not None:
         sources["history"] = lambda wanted: _recall(wanted, history, orders)
     sources["phrasebook"] = lambda wanted: compose_statements(wanted, orders)
     if model is not None:
         sources["model"] = lambda wanted: _valid(_ask(wanted, model), orders)
-    answers = requests.limit(0).selectExpr("request", "'' AS sql_text", "'' AS origin")
+    answers = []
     for origin, source in sources.items():
-        found = source(requests.join(answers, "request", "anti"))
-        answers = answers.union(materialize(found.select("request", "sql_text", F.lit(origin)), origin))
-    return asked.join(answers, "request", "left").drop("request")
+        found = source(requests).select("request", "sql_text", F.lit(origin).alias("origin"))
+        answers.append(materialize(found, origin))
+        requests = requests.join(answers[-1], "request", "anti")
+    answered = wordings.join(union_all(answers), "request")
+    return questions.join(answered, "question", "left").select(*questions.columns, *_ANSWER)
 
 
 def _recall(requests: DataFrame, history: DataFrame, orders: DataFrame) -> DataFrame:
-    exchanges = history.groupBy("question", "reply").count()
     votes = (
-        exchanges.groupBy(request_of("question").alias("request"), clean_sql("reply").alias("sql_text"))
+        history.groupBy("question", "reply")
+        .count()
+        .withColumn("request", once(request_of("question")))
+        .groupBy("request", clean_sql("reply").alias("sql_text"))
         .agg(F.sum("count").alias("votes"))
         .join(requests, "request", "semi")
     )

@@ -30,7 +30,8 @@ def elements(field: str) -> Column:
 
 def element_count(field: str) -> Column:
     """The size of `elements(field)`, without building the array."""
-    return _separators(_terminated(field))
+    separators = f"octet_length(`{field}`) - octet_length(replace(`{field}`, '{SEPARATOR}'))"
+    return F.expr(f"coalesce({separators}, 0) + 1")
 
 
 def good_element_count(field: str, pattern: str) -> Column:
@@ -38,14 +39,17 @@ def good_element_count(field: str, pattern: str) -> Column:
 
     One possessive pass over the packed text: no backtracking, however long the list.
     """
-    return _separators(f"regexp_extract({_terminated(field)}, r'^(?:{pattern}{SEPARATOR})*+', 0)")
+    terminated = f"concat(coalesce(`{field}`, ''), '{SEPARATOR}')"
+    good_start = f"regexp_extract({terminated}, r'^(?:{pattern}{SEPARATOR})*+', 0)"
+    return F.expr(f"size(split({good_start}, '{SEPARATOR}')) - 1")
 
 
 def typed_element(field: str, text: Column | None = None) -> Column:
     """A validated element of a list field in its proper type; `text` defaults to that column."""
     text = F.col(field) if text is None else text
     if FLAT_ORDERS[field] == "date":
-        return F.to_date(F.substring(text, 1, 8), "yyyyMMdd").alias(field)
+        parts = [F.substring(text, *span).cast("int") for span in ((1, 4), (5, 2), (7, 2))]
+        return F.make_date(*parts).alias(field)
     return text.cast(FLAT_ORDERS[field]).alias(field)
 
 
@@ -54,11 +58,3 @@ def packed_element(field: str) -> Column:
     if FLAT_ORDERS[field] == "date":
         return F.date_format(field, "yyyyMMdd").alias(field)
     return F.expr(f"replace(CAST(`{field}` AS string), '{SEPARATOR}', ',') AS `{field}`")
-
-
-def _terminated(field: str) -> str:
-    return f"concat(coalesce(`{field}`, ''), '{SEPARATOR}')"
-
-
-def _separators(text: str) -> Column:
-    return F.expr(f"regexp_count({text}, '{SEPARATOR}')")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space, plus the four information separators U+001C to U+001F.
-_SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]"
+# Unicode white space, and the information separators U+001C to U+001F.
+SPACES = r"\p{IsWhite_Space}\x1C-\x1F"
 
 
 def full_name() -> Column:
@@ -39,5 +39,4 @@ def plain_form(text: Column | str) -> Column:
 
 def strip_space(text: Column | str) -> Column:
     """Trim every kind of white space; Spark's own `trim` leaves all but U+0020."""
-    # The look-behind tries each inner run once, which keeps long runs linear.
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.regexp_extract(text, rf"(?s)\A[{SPACES}]*+(.*[^{SPACES}])?", 1)

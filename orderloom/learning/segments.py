@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import shown
@@ -22,16 +22,22 @@ def segment_customers(model: SalesModel, segments: int = 5, seed: int = 1) -> Da
 
     The measures are heavy-tailed, so their logarithms are clustered, scaled to equal variance.
     """
-    activity, customers = customer_activity(model)
+    activity, _ = customer_activity(model)
     activity = activity.withColumn("total_sales", shown("total_sales"))
-    if not customers:
+    scaled = _standardized(activity)
+    if not scaled:
         return activity.withColumn("segment", F.lit(1).cast("bigint"))
-    logs = [F.expr(f"log1p(greatest({measure}, 0))") for measure in _MEASURES]
-    moments = activity.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    scaled = [(log - mean) / (spread or 1) for log, (mean, spread) in zip(logs, moments)]
     points = activity.withColumn("features", array_to_vector(F.array(*scaled)))
     fitted = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED).fit(points)
     centres = fitted.clusterCenters()
     by_sales = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])
     segment = F.array_position(F.lit(by_sales), F.col("prediction")).alias("segment")
     return fitted.transform(points).select(*activity.columns, segment)
+
+
+def _standardized(activity: DataFrame) -> list[Column]:
+    """The scaled logarithms of those measures in which customers differ at all."""
+    logs = [F.expr(f"log1p(greatest({measure}, 0))") for measure in _MEASURES]
+    moments = [F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs]
+    found = zip(logs, activity.agg(*moments).first())
+    return [(log - mean) / spread for log, (mean, spread, varies) in found if varies]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.scratch import materialize, materialize_with
@@ -25,8 +25,7 @@ class Baskets:
     def __init__(self, rows: DataFrame, key: Sequence[str], item: str, tile_size: int = TILE_SIZE):
         self.key = list(key)
         rows = rows.select(*key, F.col(item).alias("item"))
-        sizes = rows.groupBy(*key).agg(F.count_distinct("item").alias("wide_size"))
-        wide = materialize(sizes.where(F.col("wide_size") > tile_size), "wide-baskets")
+        wide, wide_count = _wide_baskets(rows, self.key, tile_size)
         tiles = (
             rows.join(wide, self.key, "left")
             .withColumn("tiles", F.expr(f"coalesce(ceil(wide_size / {tile_size}), 1)"))
@@ -34,11 +33,9 @@ class Baskets:
             .agg(F.collect_set("item").alias("items"))
             .selectExpr(*key, "coalesce(wide_size, size(items)) AS size", "tiles", "tile", "items")
         )
-        self.tiles, seen = materialize_with(
-            tiles, "tiles", narrow=F.expr("count_if(tiles = 1)"), most_tiles=F.max("tiles")
-        )
-        self._has_wide = (seen["most_tiles"] or 0) > 1
-        self.count = seen["narrow"] + (wide.count() if self._has_wide else 0)
+        self.tiles, seen = materialize_with(tiles, "tiles", narrow=F.expr("count_if(tiles = 1)"))
+        self.count = seen["narrow"] + wide_count
+        self._has_wide = wide_count > 0
 
     @property
     def members(self) -> DataFrame:
@@ -110,3 +107,22 @@ class Baskets:
         """Each of `pairs` once per basket that was `probed` for `a` and holds `b`."""
         holders = self.members.where("tiles > 1").withColumnRenamed("item", "b")
         return pairs.join(probed, "a").join(holders, [*self.key, "b"], "semi")
+
+
+def _wide_baskets(rows: DataFrame, key: list[str], tile_size: int) -> tuple[DataFrame, int]:
+    """The baskets that need several tiles with their `wide_size`, and how many there are.
+
+    Counting rows is much cheaper than counting distinct items, and rules out nearly all baskets.
+    """
+
+    def above_limit(candidates: DataFrame, size: Column) -> tuple[DataFrame, int]:
+        sizes = candidates.groupBy(*key).agg(size.alias("wide_size"))
+        found, seen = materialize_with(
+            sizes.where(F.col("wide_size") > tile_size), "wide-baskets", count=F.count("*")
+        )
+        return found, seen["count"]
+
+    crowded, count = above_limit(rows, F.count("*"))
+    if not count:
+        return crowded, 0
+    return above_limit(rows.join(crowded, key, "semi"), F.count_distinct("item"))

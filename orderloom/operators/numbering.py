@@ -31,9 +31,11 @@ def number_rows(
         F.count("*").alias("rows"), F.max(_PLACE).alias("last_place")
     )
     rows_so_far = F.sum("rows").over(Window.partitionBy(*group).orderBy(_RANGE))
-    shifts = stretches.select(*group, _RANGE, (rows_so_far - F.col("last_place")).alias("_shift"))
+    # Joined as a struct, in which null is a group value like any other.
+    stretch = F.struct(*group, _RANGE).alias("_stretch")
+    shifts = stretches.select(stretch, (rows_so_far - F.col("last_place")).alias("_shift"))
     # Without groups there is one shift per shuffle partition, whatever the size of the table.
-    placed = ranged.join(shifts if group else F.broadcast(shifts), [*group, _RANGE])
+    placed = ranged.select("*", stretch).join(shifts if group else F.broadcast(shifts), "_stretch")
     return placed.select(*rows.columns, F.expr(f"{_PLACE} + _shift").alias(name))
 
 

@@ -48,11 +48,11 @@ def pack_records(model: SalesModel, lines_per_record: int = LINES_PER_RECORD) ->
     `chunk_no`, so no task has to hold more than that many lines for one record.
     """
     record = ["customer_id", "chunk_no"]
-    lines = _in_chunks(model, lines_per_record).join(_catalogue(model), "product_id")
+    lines = _with_products(_in_chunks(model, lines_per_record), model)
     line = F.struct("order_id", *map(packed_element, LIST_FIELDS))
     gathered = lines.groupBy(*record).agg(F.sort_array(F.collect_list(line)).alias("lines"))
     lists = [F.array_join(f"lines.{name}", SEPARATOR).alias(name) for name in LIST_FIELDS]
-    return gathered.join(_buyers(model), "customer_id").select(*record, *SCALAR_FIELDS, *lists)
+    return _with_customers(gathered, model).select(*record, *SCALAR_FIELDS, *lists)
 
 
 def export_model(
@@ -68,23 +68,24 @@ def _in_chunks(model: SalesModel, size: int) -> DataFrame:
     """Lines with their `chunk_no`. Only those of customers who need several chunks are sorted."""
     counts = model.lines.groupBy("customer_id").count()
     large = materialize(counts.where(F.col("count") > size).select("customer_id"), "large")
-    to_cut = model.lines.join(large, "customer_id", "semi")
-    to_cut = to_cut.join(_catalogue(model), "product_id", "semi")
-    placed = number_rows(to_cut, ["order_id"], "place", group=["customer_id"])
+    to_cut = _with_products(model.lines.join(large, "customer_id", "semi"), model)
+    placed = number_rows(to_cut.select(*ORDER_DETAIL.columns), ["order_id"], "place", ["customer_id"])
     cut = placed.withColumn("chunk_no", F.expr(f"(place - 1) DIV {size} + 1")).drop("place")
     whole = model.lines.join(large, "customer_id", "anti").selectExpr("*", "1L AS chunk_no")
     return whole.unionByName(cut)
 
 
-def _with_dimensions(model: SalesModel) -> DataFrame:
-    """Each branch of dimensions is joined on its own first, so the lines pass through two joins."""
-    return model.lines.join(_catalogue(model), "product_id").join(_buyers(model), "customer_id")
+def _with_products(lines: DataFrame, model: SalesModel) -> DataFrame:
+    return lines.join(model.products, "product_id").join(model.categories, "product_category_id")
 
 
-def _catalogue(model: SalesModel) -> DataFrame:
-    return model.products.join(model.categories, "product_category_id")
+def _with_customers(rows: DataFrame, model: SalesModel) -> DataFrame:
+    return (
+        rows.join(model.named_customers, "customer_id")
+        .join(model.countries, "country_id")
+        .join(model.regions, "region_id")
+    )
 
 
-def _buyers(model: SalesModel) -> DataFrame:
-    geography = model.countries.join(model.regions, "region_id")
-    return model.named_customers.join(geography, "country_id")
+def _with_dimensions(model: SalesModel) -> DataFrame:
+    return _with_customers(_with_products(model.lines, model), model)

@@ -13,7 +13,7 @@ from orderloom.operators.unnest import unnest_typed
 from orderloom.quality import faults
 from orderloom.schemas import FLAT_ORDERS, LIST_FIELDS, SCALAR_FIELDS, ddl
 from orderloom.sources.csv_files import read_csv
-from orderloom.sources.exports import read_quoted_export
+from orderloom.sources.exports import FILE_ORDER, read_quoted_export
 from orderloom.sources.store import Store
 
 FLAT_TABLE = "orders"
@@ -51,11 +51,9 @@ def flatten_export_files(
     line number and reason, or with `strict` fail the job.
     """
     screened = faults.screen(read_quoted_export(spark, input_path), faults.FLAT_FAULTS)
-    screened = screened.withColumn(
-        "reason", F.expr("IF(malformed_line IS NULL, reason, 'malformed_quoting')")
-    )
+    screened = screened.withColumn("reason", F.expr("IF(malformed, 'malformed_quoting', reason)"))
     if strict:
-        faults.require_no_rejects(screened, ["file_name", "line_no"])
+        faults.require_no_rejects(screened, FILE_ORDER)
     return _publish_lines(screened, Store(spark, store_path), FLAT_FILES, "csv")
 
 

@@ -39,7 +39,7 @@ def merge_feed(feed: DataFrame, store: Store) -> FeedMerge:
     only its files with a corrected line are rewritten.
     """
     model = open_model(store)
-    judged = materialize(rules.judge_messages(feed, model), "judged")
+    judged = rules.judge_messages(feed, model)
     winners = materialize(rules.winning_messages(judged), "winners")
     affected = stored_lines(store).join(winners, "order_id", "semi")
     changes = materialize(rules.line_changes(winners, affected), "changes")

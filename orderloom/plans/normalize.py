@@ -19,7 +19,7 @@ from orderloom.operators.combine import union_all
 from orderloom.plans.model_tables import linked, numbered
 from orderloom.quality import faults
 from orderloom.quality.integrity import require_integrity
-from orderloom.schemas import MODEL_TABLES, RECORD_FIELDS, ModelTable
+from orderloom.schemas import MODEL_TABLES, RECORD_FIELDS, ModelTable, with_parents
 from orderloom.scratch import materialize_with
 from orderloom.session import run_together
 from orderloom.sources.exports import FILE_ORDER, read_literal_export
@@ -51,7 +51,7 @@ def build_model(
     that are not loadable go to `model_quarantine`, or with `strict` fail the load. Ids change
     between loads, so no table of an earlier model stays.
     """
-    wanted = _with_parents(tables)
+    wanted = with_parents(tables)
     draft_tables(records, store, wanted, order=order, strict=strict)
     names = [QUARANTINE, *(table.name for table in wanted)]
     versions = {name: store.tables[_draft(name)] for name in names}
@@ -125,11 +125,6 @@ def _screen(records: DataFrame, order: Sequence[str]) -> tuple[DataFrame, str]:
     return screened, f"{seen['records']}:{seen['checksum']}"
 
 
-def _with_parents(tables: Iterable[ModelTable]) -> list[ModelTable]:
-    needed = set().union(*(table.lineage for table in tables))
-    return [table for table in MODEL_TABLES if table in needed]
-
-
 def _draft(name: str) -> str:
     return f"draft:{name}"
 

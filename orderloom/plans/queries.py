@@ -11,7 +11,7 @@ from orderloom.reports.queries import KEY_ACCOUNTS
 from orderloom.reports.sales import SalesReports
 from orderloom.schemas import CATEGORY, COUNTRY, CUSTOMER, ORDER_DETAIL, PRODUCT, REGION, ModelTable
 from orderloom.scratch import scratch_store
-from orderloom.sources.folder import file_stamp, read_model, read_table
+from orderloom.sources.folder import file_stamp, read_model, read_table, read_text_table
 from orderloom.sources.store import Store
 from orderloom.sources.stored_model import save_model
 
@@ -56,14 +56,14 @@ def fact_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_to_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by region from packed records. The model is built on the first call for an export."""
-    records = read_table(spark, data_dir, "export_records")
+    records = read_text_table(spark, data_dir, "export_records")
     store = scratch_store(spark, f"model-of-{file_stamp(records)}")
     return SalesReports(normalize.ensure_model(records, store)).sales_by_region()
 
 
 def resume_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model in two runs, geography first, and say which run wrote each table."""
-    records, first_run = read_table(spark, data_dir, "export_records"), scratch_store(spark)
+    records, first_run = read_text_table(spark, data_dir, "export_records"), scratch_store(spark)
     normalize.draft_tables(records, first_run, [REGION, COUNTRY, CUSTOMER])
     second_run = Store(spark, first_run.root)
     normalize.build_model(records, second_run)
@@ -73,7 +73,7 @@ def resume_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_and_query_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the export, store it as `orders` and ask it for lines and sales by region."""
     store = scratch_store(spark)
-    flatten.flatten_records(read_table(spark, data_dir, "export_records"), store)
+    flatten.flatten_records(read_text_table(spark, data_dir, "export_records"), store)
     return flat_console(store.read(flatten.FLAT_TABLE)).query(LINES_AND_SALES_BY_REGION)
 
 
@@ -81,7 +81,7 @@ def load_flat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the flat lines over as CSV files and load those into the typed table `orders`."""
     store = scratch_store(spark)
     store.write(flatten.FLAT_FILES, read_table(spark, data_dir, "flat_orders"), "csv")
-    return flatten.load_flat_files(store.locate(store.version(flatten.FLAT_FILES)), store)
+    return flatten.load_flat_files(store.folders(flatten.FLAT_FILES), store)
 
 
 def publish_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def pack_model_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_export_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the customers after the export has been merged into it."""
     store = _stored_copy([COUNTRY, CUSTOMER], spark, data_dir)
-    return merge_customers(read_table(spark, data_dir, "export_records"), store)
+    return merge_customers(read_text_table(spark, data_dir, "export_records"), store)
 
 
 def merge_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def refresh_quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _built(table: ModelTable, spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
-    normalize.build_model(read_table(spark, data_dir, "export_records"), store, tables=[table])
+    normalize.build_model(read_text_table(spark, data_dir, "export_records"), store, tables=[table])
     return store.read(table.name)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import packed
+from orderloom.functions.evaluation import once
 
 
 class RejectedInput(ValueError):
@@ -110,5 +111,4 @@ def _measured(records: DataFrame) -> DataFrame:
         packed.good_element_count(_LISTS[kind], pattern).alias(f"good_{kind}")
         for kind, pattern in _PATTERNS.items()
     ]
-    # A one-row generator, so that the scans run once instead of being inlined into every test.
-    return records.withColumn("counts", F.explode(F.array(F.struct(*sizes, *good))))
+    return records.withColumn("counts", once(F.struct(*sizes, *good)))

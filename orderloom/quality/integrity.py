@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.model import SalesModel
 from orderloom.operators.combine import union_all
-from orderloom.schemas import MODEL_TABLES, ModelTable
+from orderloom.schemas import MODEL_TABLES, ORDER_DETAIL, ModelTable, with_parents
+
+_CLAIM = "struct<topic: int, value: bigint, defines: bigint>"
 
 
 class IntegrityError(ValueError):
@@ -16,12 +19,34 @@ class IntegrityError(ValueError):
 
 
 def audit_model(model: SalesModel, tables: Iterable[ModelTable] = MODEL_TABLES) -> DataFrame:
-    """One row per constraint of `tables` with its number of `violations`, zero included."""
-    checks = []
-    for table in tables:
-        checks.append(_column_checks(model.table(table), table))
-        checks.extend(_foreign_key_check(model, table, parent) for parent in table.parents)
-    return union_all(checks)
+    """One row per constraint of `tables` and their parents, with its number of `violations`.
+
+    Every table is scanned once and all constraints share one aggregation. A primary key *defines*
+    its value and a foreign key *needs* it; a null needs what nothing defines. A violation is then
+    a repeated definition or a need that is not met. Hot values are summed before the shuffle.
+    """
+    tables = with_parents(tables)
+    topics = _topics(tables)
+    values = (
+        union_all(_claims(model.table(table), table, topics) for table in tables)
+        .groupBy("topic", "value")
+        .agg(
+            F.expr("count_if(defines != 0) - bit_count(bit_or(defines)) AS repeated"),
+            F.expr("IF(bit_or(defines) = 0, count(*), 0) AS unmet"),
+        )
+    )
+    checks = ", ".join(
+        f"""named_struct(
+            'table_name', '{table.source}', 'column_name', '{column}', 'check_kind', '{kind}',
+            'violations', coalesce(by_topic[{topics[topic]}].{figure}, 0))"""
+        for table in tables
+        for column, kind, topic, figure in _constraints(table)
+    )
+    totals = values.groupBy("topic").agg(
+        F.expr("struct(sum(repeated) AS repeated, sum(unmet) AS unmet) AS figures")
+    )
+    summary = totals.selectExpr("map_from_entries(collect_list((topic, figures))) AS by_topic")
+    return summary.selectExpr(f"inline(array({checks}))")
 
 
 def require_integrity(model: SalesModel, tables: Iterable[ModelTable] = MODEL_TABLES) -> None:
@@ -35,23 +60,33 @@ def require_integrity(model: SalesModel, tables: Iterable[ModelTable] = MODEL_TA
         raise IntegrityError("; ".join(broken))
 
 
-def _column_checks(rows: DataFrame, table: ModelTable) -> DataFrame:
-    counts = [(table.key, "primary_key", f"count({table.key}) - count(DISTINCT {table.key})")]
-    counts += [(column, "not_null", f"count_if({column} IS NULL)") for column in table.columns]
-    checks = ", ".join(
-        f"named_struct('column_name', '{column}', 'check_kind', '{kind}', 'violations', {count})"
-        for column, kind, count in counts
-    )
-    summary = rows.selectExpr(f"array({checks}) AS checks")
-    return summary.selectExpr(f"'{table.source}' AS table_name", "inline(checks)")
-
-
-def _foreign_key_check(model: SalesModel, table: ModelTable, parent: ModelTable) -> DataFrame:
-    """Rows are counted per value first, so a hot value meets its parent as one row."""
-    uses = model.table(table).where(f"{parent.key} IS NOT NULL").groupBy(parent.key).count()
-    return uses.join(model.table(parent), parent.key, "anti").selectExpr(
-        f"'{table.source}' AS table_name",
-        f"'{parent.key}' AS column_name",
-        "'foreign_key' AS check_kind",
-        "coalesce(sum(count), 0) AS violations",
-    )
+def _constraints(table: ModelTable) -> Iterator[tuple[str, str, str, str]]:
+    """Column and kind of each constraint, with the topic and the figure that count its breaches."""
+    yield table.key, "primary_key", table.key, "repeated"
+    for parent in table.parents:
+        yield parent.key, "foreign_key", parent.key, "unmet"
+    for column in table.columns:
+        yield column, "not_null", f"{table.name}.{column}", "unmet"
+
+
+def _topics(tables: Iterable[ModelTable]) -> dict[str, int]:
+    """A small number for each key and each required column, to shuffle in place of its name."""
+    names = (topic for table in tables for _, _, topic, _ in _constraints(table))
+    return {name: number for number, name in enumerate(dict.fromkeys(names))}
+
+
+def _claims(rows: DataFrame, table: ModelTable, topics: Mapping[str, int]) -> DataFrame:
+    """`topic`, `value` and the bit it `defines`, or 0 for a need, for every key and every null."""
+    claims = []
+    for column, kind, topic, _ in _constraints(table):
+        if kind == "not_null":
+            claim = f"IF({column} IS NULL, 0L, NULL), 0L"
+        elif kind == "foreign_key":
+            claim = f"{column}, 0L"
+        elif table is ORDER_DETAIL:
+            # Nothing needs a line's id, so 64 neighbouring ids travel as the bits of one value.
+            claim = f"shiftright({column}, 6), shiftleft(1L, int({column} & 63))"
+        else:
+            claim = f"{column}, 1L"
+        claims.append(f"CAST(({topics[topic]}, {claim}) AS {_CLAIM})")
+    return rows.selectExpr(f"inline(array({', '.join(claims)}))").where("value IS NOT NULL")

@@ -12,12 +12,12 @@ from orderloom.quality import duplicates, faults, losses
 from orderloom.quality.integrity import audit_model
 from orderloom.schemas import ORDER_DETAIL, RECORD_FIELDS
 from orderloom.scratch import materialize, scratch_store
-from orderloom.sources.folder import read_model, read_table
+from orderloom.sources.folder import read_model, read_table, read_text_table
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the faulty export records and list each fault, with the load it would stop."""
-    screened = faults.screen(read_table(spark, data_dir, "export_records"))
+    screened = faults.screen(read_text_table(spark, data_dir, "export_records"))
     return faults.list_faults(scratch_store(spark).write("quarantine", faults.rejected(screened)))
 
 
@@ -60,6 +60,6 @@ def _records_without(
     blocking: Sequence[faults.Fault], spark: SparkSession, data_dir: str
 ) -> DataFrame:
     """Validated once and written, so that each later pass reads only the columns it needs."""
-    screened = faults.screen(read_table(spark, data_dir, "export_records"), blocking)
+    screened = faults.screen(read_text_table(spark, data_dir, "export_records"), blocking)
     records = faults.accepted(screened).select("record_no", *map(or_empty, RECORD_FIELDS))
     return materialize(records, "records")

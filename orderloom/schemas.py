@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 PRICE = "decimal(18,4)"
@@ -95,6 +95,13 @@ ORDER_DETAIL = ModelTable(
 )
 MODEL_TABLES = (REGION, COUNTRY, CUSTOMER, CATEGORY, PRODUCT, ORDER_DETAIL)
 
+
+def with_parents(tables: Iterable[ModelTable]) -> list[ModelTable]:
+    """`tables` and all that they refer to, parents first."""
+    needed = set().union(*(table.lineage for table in tables))
+    return [table for table in MODEL_TABLES if table in needed]
+
+
 # The fields of a packed record and their header names in export files. The exporting system
 # really does spell the quantity header that way.
 EXPORT_HEADERS = {

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.evaluation import once
 from orderloom.schemas import EXPORT_HEADERS
 from orderloom.sources.text_lines import read_data_lines
 
 # Columns that give the records of export files their order.
-FILE_ORDER = ("file_name", "record_no")
+FILE_ORDER = ("file_name", "line_no")
 
-_PLACE = ("file_name", "line_no", "record_no")
+_PLACE = (*FILE_ORDER, "record_no")
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^\t]*+'
 
 
@@ -24,8 +25,7 @@ def read_literal_export(spark: SparkSession, path: str) -> DataFrame:
 
     A field that the line or its header lacks is empty text.
     """
-    lines = read_data_lines(spark, path).withColumn("fields", F.split("line_text", "\t"))
-    return _bind(lines).selectExpr(
+    return _bind(read_data_lines(spark, path), F.split("line_text", "\t")).selectExpr(
         *_PLACE, *(f"""coalesce(btrim({name}, '"'), '') AS {name}""" for name in EXPORT_HEADERS)
     )
 
@@ -42,8 +42,7 @@ def read_quoted_export(spark: SparkSession, path: str) -> DataFrame:
         terminated.rlike(rf"\A(?:(?:{_QUOTED_FIELD})\t)*+\z"),
         F.regexp_extract_all(terminated, F.lit(rf"({_QUOTED_FIELD})\t")),
     )
-    lines = read_data_lines(spark, path).withColumn("fields", fields)
-    return _bind(lines).selectExpr(
+    return _bind(read_data_lines(spark, path), fields).selectExpr(
         *_PLACE,
         "fields IS NULL AS malformed",
         "IF(fields IS NULL, line_text, NULL) AS malformed_line",
@@ -56,17 +55,16 @@ def with_header_names(records: DataFrame) -> DataFrame:
     return records.withColumnsRenamed(EXPORT_HEADERS)
 
 
-def _bind(lines: DataFrame) -> DataFrame:
-    """Pick each record field out of `fields` by its place in the line's header."""
-    headed = lines.withColumn("from_last", F.reverse(F.split("header", "\t")))
-    return headed.selectExpr(
-        "*",
-        *(
-            f"""get(fields, size(from_last)
-                - int(nullif(array_position(from_last, '{header}'), 0))) AS {name}"""
-            for name, header in EXPORT_HEADERS.items()
-        ),
+def _bind(lines: DataFrame, fields: Column) -> DataFrame:
+    """Add a line's `fields`, and each record field picked by its place in the line's header."""
+    split = lines.withColumn("fields", once(fields))
+    headed = split.withColumn("from_last", once(F.reverse(F.split("header", "\t"))))
+    picks = ", ".join(
+        f"""get(fields, size(from_last) - int(nullif(array_position(from_last, '{header}'), 0)))
+            AS {name}"""
+        for name, header in EXPORT_HEADERS.items()
     )
+    return headed.withColumn("record", once(F.expr(f"struct({picks})"))).select("*", "record.*")
 
 
 def _unquoted(name: str) -> str:

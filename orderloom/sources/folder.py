@@ -25,6 +25,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_table` for jobs that work through long texts, spread over all cores by the table's id.
+
+    Text compresses so well that a few small files can hold more work than one task should do.
+    A table with enough splits of its own is not shuffled.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if 2 * table.rdd.getNumPartitions() >= cores:
+        return table
+    return table.repartition(cores, table.columns[0])
+
+
 def read_model(spark: SparkSession, data_dir: str) -> SalesModel:
     return SalesModel(lambda table: read_table(spark, data_dir, table.source))
 

@@ -24,6 +24,13 @@ from orderloom.sources.filesystem import FileSystem
 _SEPARATORS = {"csv": ",", "tsv": "\t"}
 
 
+class MissingTable(LookupError):
+    """A store does not have the table that was asked for."""
+
+    def __init__(self, root: str, name: str):
+        super().__init__(f"{root} has no table {name}")
+
+
 @dataclass(frozen=True)
 class Version:
     """The written content of a table: its paths within the store, schema and the job's notes."""
@@ -58,13 +65,17 @@ class Store:
     def version(self, name: str) -> Version:
         """The published version of table `name`."""
         if name not in self:
-            raise LookupError(f"{self.root} has no table {name}")
+            raise MissingTable(self.root, name)
         return self.tables[name]
 
     def read(self, name: str) -> DataFrame:
         """The published rows of table `name`."""
         return self.load(self.version(name))
 
+    def folders(self, name: str) -> list[str]:
+        """Where other tools find the published files of table `name`."""
+        return self.locate(self.version(name))
+
     def load(self, version: Version) -> DataFrame:
         """The rows of a version, published or not."""
         paths, schema = self.locate(version), StructType.fromJson(version.schema)
@@ -73,7 +84,7 @@ class Store:
         return read_csv(self.spark, paths, schema, _SEPARATORS[version.format])
 
     def locate(self, version: Version) -> list[str]:
-        """Where other tools find the files of a version."""
+        """The full paths of a version."""
         return [f"{self.root}/{path}" for path in version.paths]
 
     def stage(self, name: str, rows: DataFrame, format: str = "parquet") -> Version:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from orderloom.model import SalesModel
 from orderloom.operators.combine import union_all
 from orderloom.schemas import MODEL_TABLES, ModelTable, ddl, stored_name
-from orderloom.sources.store import Store, Version
+from orderloom.sources.store import MissingTable, Store, Version
 
 # Totals derived from the model. They are withdrawn whenever its tables are replaced.
 QUARTERLY_SALES = "quarterly_sales"
@@ -49,7 +49,7 @@ def open_model(store: Store, versions: Mapping[str, Version] | None = None) -> S
 
     def load(table: ModelTable) -> DataFrame:
         if table.name not in versions:
-            raise LookupError(f"{store.root} has no table {table.name}")
+            raise MissingTable(store.root, table.name)
         return from_stored(store, versions[table.name], table.columns)
 
     return SalesModel(load)

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.evaluation import once
 from orderloom.functions.packed import GOOD_PRICE
 from orderloom.schemas import PRICE
 from orderloom.sources.store import Store
@@ -26,7 +27,7 @@ def parse_typed_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame
         values[name] = text.try_cast(kind)
         if kind != "string":
             reason = reason.when(~text.rlike(rf"\A{_PATTERNS[kind]}\z"), f"bad_{name}")
-    split = lines.withColumn("fields", F.split("line_text", ","))
+    split = lines.withColumn("fields", once(F.split("line_text", ",")))
     return split.withColumns({**values, "reason": reason}).drop("fields")
 
 

@@ -95,10 +95,10 @@ class RegionSales:
 
 
 def _book_messages(model: SalesModel, store: Store, feed: DataFrame) -> dict[str, Version]:
-    places = model.customers.join(model.countries.join(model.regions, "region_id"), "country_id")
     winners = (
         model.price(rules.winning_messages(rules.judge_messages(feed, model)))
-        .join(places, "customer_id", "left")
+        .join(model.customers, "customer_id")
+        .join(model.countries, "country_id", "left")
         .select("order_id", *rules.MESSAGE_ORDER, "region_id", month_start("order_date"), "amount")
     )
     staged = store.stage(_LINES.name, winners)

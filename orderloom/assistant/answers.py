@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 from typing import Any
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
@@ -52,7 +53,8 @@ def _run(console: SqlConsole, store: Store, text: str) -> dict[str, Any]:
     measures = [field for field in result.schema if isinstance(field.dataType, NumericType)]
     total = _total(measures[0]) if measures else F.lit(None)
     figures = F.count("*").alias("row_count"), total.cast("double").alias("measure_sum")
-    [path] = store.locate(store.stage(RESULTS, result.observe(measured, *figures)))
+    path = f"{store.root}/{RESULTS}/result-{uuid4().hex}"
+    result.observe(measured, *figures).write.parquet(path)
     return {**measured.get, "column_count": len(result.columns), "result_path": path}
 
 

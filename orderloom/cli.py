@@ -98,6 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("merge-feed", _merge_feed, "--input", "--store")
     add("audit", _audit, "--store")
     add("tables", _tables, "--store")
+    add("unused", _unused, "--store")
     add("reports", _reports, "--store", "--output").add_argument(
         "--customer", action="append", default=[], help="a full name to report on; repeatable"
     )
@@ -185,6 +186,12 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
         print(name, *store.folders(name), sep="\n    ")
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a store that no current table reads."""
+    for folder in Store(spark, args.store).unused_folders():
+        print(folder)
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the eleven sales reports as CSV files."""
     model = open_model(Store(spark, args.store))

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(day: date | None) -> Column:
+    """A date as a column. Unlike `lit`, it takes any year from 1 to 9999."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month").alias("month_start")
 

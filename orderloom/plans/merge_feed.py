@@ -39,11 +39,10 @@ def merge_feed(feed: DataFrame, store: Store) -> FeedMerge:
     only its files with a corrected line are rewritten.
     """
     model = open_model(store)
-    judged = rules.judge_messages(feed, model)
-    winners = materialize(rules.winning_messages(judged), "winners")
+    winners = materialize(rules.winning_messages(feed, model), "winners")
     affected = stored_lines(store).join(winners, "order_id", "semi")
     changes = materialize(rules.line_changes(winners, affected), "changes")
-    invalid = judged.where(F.col("verdict") != rules.ACCEPTED).distinct()
+    invalid = rules.invalid_messages(feed, model).distinct()
     lines = to_stored(changes, ORDER_FEED)
     writes = {
         ORDER_DETAIL.name: partial(stage_upsert, store, ORDER_DETAIL.name, lines, ["OrderID"]),

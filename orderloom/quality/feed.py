@@ -32,9 +32,14 @@ def judge_messages(feed: DataFrame, model: SalesModel) -> DataFrame:
     )
 
 
-def winning_messages(judged: DataFrame) -> DataFrame:
+def invalid_messages(feed: DataFrame, model: SalesModel) -> DataFrame:
+    """The messages that are not accepted, with their `verdict`."""
+    return judge_messages(feed, model).where(F.col("verdict") != ACCEPTED)
+
+
+def winning_messages(feed: DataFrame, model: SalesModel) -> DataFrame:
     """Per `order_id`, the latest accepted message. A later message that is invalid is ignored."""
-    valid = judged.where(F.col("verdict") == ACCEPTED).drop("verdict")
+    valid = judge_messages(feed, model).where(F.col("verdict") == ACCEPTED).drop("verdict")
     return keep_last(valid, ["order_id"], MESSAGE_ORDER)
 
 

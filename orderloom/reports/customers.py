@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import month_index, quarter_start
+from orderloom.functions.dates import date_literal, month_index, quarter_start
 from orderloom.functions.money import shown
 from orderloom.model import SalesModel
 from orderloom.operators.gaps import order_gaps
@@ -45,8 +45,9 @@ def customer_activity(model: SalesModel) -> tuple[DataFrame, int]:
         F.sum("amount").alias("total_sales"),
     )
     buyers, seen = materialize_with(buyers, "activity", count=F.count("*"), today=F.max("last_day"))
-    recency = F.datediff(F.lit(seen["today"]), "last_day").cast("bigint").alias("recency_days")
-    return buyers.select("customer_id", recency, "order_days", "total_sales"), seen["count"]
+    recency = F.datediff(date_literal(seen["today"]), "last_day").cast("bigint")
+    measures = recency.alias("recency_days"), "order_days", "total_sales"
+    return buyers.select("customer_id", *measures), seen["count"]
 
 
 def rfm_scores(model: SalesModel) -> DataFrame:

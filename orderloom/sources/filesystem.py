@@ -21,6 +21,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        found = self._files.globStatus(self._path(pattern)) or []
+        return [status.getPath().toString() for status in found]
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

@@ -116,6 +116,15 @@ class Store:
         self.publish({name: self.stage(name, rows, format)})
         return self.read(name)
 
+    def unused_folders(self) -> list[str]:
+        """Folders that no published table reads: earlier versions, and writes that never finished.
+
+        An operator can remove them once no job that opened the store earlier is still running.
+        """
+        used = {path.split("/")[1] for version in self.tables.values() for path in version.paths}
+        folders = self._files.matching(f"{self.root}/[^_]*/{'[0-9a-f]' * 32}")
+        return [folder for folder in folders if folder.rpartition("/")[2] not in used]
+
     def _index(self, edition: int) -> str:
         return f"{self.root}/_index/{edition:010d}.json"
 

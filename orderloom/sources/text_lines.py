@@ -12,7 +12,6 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_summary
 from orderloom.scratch import materialize
 from orderloom.sources.filesystem import FileSystem
 
@@ -49,7 +48,7 @@ def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
 def data_lines(lines: DataFrame) -> DataFrame:
     """The non-empty lines after each file's first, for a table that already holds text lines."""
     headers = lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"))
-    placed = join_summary(lines.where("line_text != ''"), headers, ["file_name"])
+    placed = lines.where("line_text != ''").join(materialize(headers, "headers"), "file_name")
     return placed.where("line_no > header_no").drop("header_no")
 
 

@@ -1,8 +1,8 @@
-"""A keyed table that a stream updates by appending, so a batch costs only its own rows."""
+"""A table that a stream updates by appending, so that a batch writes only its own rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -10,33 +10,47 @@ from pyspark.sql import DataFrame
 from orderloom.operators.picking import keep_last
 from orderloom.sources.store import Store, Version
 
-MAX_FOLDERS = 64
+# This many folders of one generation are combined into one of the next. So a table has few
+# folders however long its stream runs, and a row is rewritten only once per generation.
+FOLDERS_PER_GENERATION = 16
 
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """The table `name`, in which the row that is highest in `order` counts for each `key`."""
+    """The table `name`. `combine` reduces any of its rows to those that say the same in fewer."""
 
     name: str
-    key: Sequence[str]
-    order: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def extend(self, store: Store, changes: Version) -> Version:
-        """The table with staged `changes` added, folded once it has more than `MAX_FOLDERS`."""
-        earlier = store.version(self.name).paths if self.name in store else []
-        log = replace(changes, paths=earlier + changes.paths)
-        if len(log.paths) <= MAX_FOLDERS:
-            return log
-        return store.stage(self.name, self.latest(store.load(log)))
+    @classmethod
+    def latest_wins(cls, name: str, key: Sequence[str], order: Sequence[str]) -> ChangeLog:
+        """A table in which, for each `key`, only the row that is highest in `order` counts."""
+        return cls(name, lambda rows: keep_last(rows, key, order).select(*rows.columns))
 
     def stage(self, store: Store, changes: DataFrame) -> dict[str, Version]:
-        """Write `changes` and return the table to publish."""
-        return {self.name: self.extend(store, store.stage(self.name, changes))}
+        """Write `changes`, which are already combined, and return the table to publish."""
+        return self.extend(store, store.stage(self.name, changes))
+
+    def extend(self, store: Store, changes: Version) -> dict[str, Version]:
+        """The table to publish, with `changes` that were staged before."""
+        paths, appends = changes.paths, 1
+        if self.name in store:
+            earlier = store.version(self.name)
+            paths, appends = earlier.paths + paths, earlier.notes["appends"] + 1
+        if (due := _folders_due(appends)) > 1:
+            youngest = store.load(replace(changes, paths=paths[-due:]))
+            paths = paths[:-due] + store.stage(self.name, self.combine(youngest)).paths
+        return {self.name: replace(changes, paths=paths).noting(appends=appends)}
 
     def read(self, store: Store) -> DataFrame:
-        """The current row of every key. Filters on key columns reach the files."""
+        """The current rows. Filters on key columns reach the files."""
         rows = store.read(self.name)
-        return rows if len(store.version(self.name).paths) == 1 else self.latest(rows)
+        return rows if len(store.version(self.name).paths) == 1 else self.combine(rows)
 
-    def latest(self, rows: DataFrame) -> DataFrame:
-        return keep_last(rows, self.key, self.order).select(*rows.columns)
+
+def _folders_due(appends: int) -> int:
+    """How many of the youngest folders become one: like the carries when counting to `appends`."""
+    due = 1
+    while appends % FOLDERS_PER_GENERATION == 0:
+        due, appends = due + FOLDERS_PER_GENERATION - 1, appends // FOLDERS_PER_GENERATION
+    return due

@@ -13,36 +13,43 @@ from orderloom.functions.dates import month_start
 from orderloom.functions.money import shown
 from orderloom.model import SalesModel
 from orderloom.quality import feed as rules
-from orderloom.schemas import ORDER_FEED, ddl
 from orderloom.sources.store import Store, Version
 from orderloom.streaming.changelog import ChangeLog
-from orderloom.streaming.runner import append_writer, store_writer
+from orderloom.streaming.runner import store_writer
 
-_MESSAGES = "messages"
+_ACCEPTED = ChangeLog("accepted")
+_QUARANTINE = ChangeLog("quarantine")
+_HOUR = ["sent_on", "sent_hour"]
+_HOURS = ChangeLog.latest_wins("hourly_lateness", _HOUR, ["messages"])
+_LINES = ChangeLog.latest_wins("feed_lines", ["order_id"], rules.MESSAGE_ORDER)
 _REGION_TOTALS = "region_totals"
-_HOURS = ChangeLog("hourly_lateness", ["sent_on", "sent_hour"], ["messages"])
-_LINES = ChangeLog("feed_lines", ["order_id"], rules.MESSAGE_ORDER)
 
 
 @dataclass(frozen=True)
 class ValidatedFeed:
-    """Judge every message once, and file it under `accepted` or `quarantine`.
-
-    Both are partitions of one sink, so they share one record of the message ids already seen
-    and advance together.
-    """
+    """Judge every message once, and append it to the table `accepted` or to `quarantine`."""
 
     location: str
 
     def writers(self, feed: DataFrame, model: SalesModel) -> list[DataStreamWriter]:
-        judged = rules.judge_messages(feed.dropDuplicates(["message_id"]), model)
-        route = F.expr(f"IF(verdict = '{rules.ACCEPTED}', 'accepted', 'quarantine')")
-        writer = append_writer(judged.withColumn("route", route), self.location, _MESSAGES)
-        return [writer.partitionBy("route")]
+        first_deliveries = feed.dropDuplicates(["message_id"])
+        return [store_writer(first_deliveries, self.location, partial(_file_messages, model))]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        schema = ddl(ORDER_FEED | {"verdict": "string", "route": "string"})
-        return spark.read.schema(schema).parquet(f"{self.location}/{_MESSAGES}")
+        """The messages of both tables, with their `verdict`."""
+        store = Store(spark, self.location)
+        accepted = _ACCEPTED.read(store).withColumn("verdict", F.lit(rules.ACCEPTED))
+        return accepted.unionByName(_QUARANTINE.read(store))
+
+
+def _file_messages(model: SalesModel, store: Store, feed: DataFrame) -> dict[str, Version]:
+    feed.persist()
+    try:
+        refused = store.stage(_QUARANTINE.name, rules.invalid_messages(feed, model))
+        accepted = feed.join(store.load(refused), "message_id", "anti")
+        return _ACCEPTED.stage(store, accepted) | _QUARANTINE.extend(store, refused)
+    finally:
+        feed.unpersist()
 
 
 @dataclass(frozen=True)
@@ -60,13 +67,14 @@ class FeedLateness:
             "order_date",
         )
         lag = F.datediff("sent_on", "order_date").cast("bigint")
+        reaches_back = F.expr("order_date < trunc(sent_on, 'quarter')")
         hours = (
             messages.dropDuplicates(["message_id"])
-            .groupBy(*_HOURS.key)
+            .groupBy(*_HOUR)
             .agg(
                 F.count("*").alias("messages"),
                 F.count_if(lag > self.late_after_days).alias("late_messages"),
-                F.expr("count_if(order_date < trunc(sent_on, 'quarter')) AS earlier_quarter_messages"),
+                F.count_if(reaches_back).alias("earlier_quarter_messages"),
                 F.max(lag).alias("max_lag_days"),
             )
         )
@@ -96,7 +104,7 @@ class RegionSales:
 
 def _book_messages(model: SalesModel, store: Store, feed: DataFrame) -> dict[str, Version]:
     winners = (
-        model.price(rules.winning_messages(rules.judge_messages(feed, model)))
+        model.price(rules.winning_messages(feed, model))
         .join(model.customers, "customer_id")
         .join(model.countries, "country_id", "left")
         .select("order_id", *rules.MESSAGE_ORDER, "region_id", month_start("order_date"), "amount")
@@ -105,7 +113,7 @@ def _book_messages(model: SalesModel, store: Store, feed: DataFrame) -> dict[str
     winners = store.load(staged)
     key = ["region_id", "month_start"]
     if _LINES.name in store:
-        known = _LINES.latest(store.read(_LINES.name).join(winners, "order_id", "semi"))
+        known = _LINES.combine(store.read(_LINES.name).join(winners, "order_id", "semi"))
         signed = rules.signed_lines(rules.line_changes(winners, known))
         bookings = signed.selectExpr(*key, "sign AS order_lines", "sign * amount AS amount")
         bookings = bookings.unionByName(store.read(_REGION_TOTALS).drop("region"))
@@ -118,7 +126,4 @@ def _book_messages(model: SalesModel, store: Store, feed: DataFrame) -> dict[str
         .join(model.regions, "region_id")
         .select("region_id", "region", "month_start", "order_lines", "amount")
     )
-    return {
-        _LINES.name: _LINES.extend(store, staged),
-        _REGION_TOTALS: store.stage(_REGION_TOTALS, totals),
-    }
+    return _LINES.extend(store, staged) | {_REGION_TOTALS: store.stage(_REGION_TOTALS, totals)}

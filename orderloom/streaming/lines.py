@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderloom.functions.dates import quarter_start
+from orderloom.functions.dates import date_literal, quarter_start
 from orderloom.model import SalesModel
 from orderloom.operators.combine import union_all
 from orderloom.operators.picking import rank_within
@@ -17,9 +18,13 @@ from orderloom.sources.store import Store, Version
 from orderloom.streaming.changelog import ChangeLog
 from orderloom.streaming.runner import store_writer
 
+_QUARTER_KEY = ["quarter_start", "customer_id"]
 _RANKING = "ranking"
-_TOTALS = ChangeLog("quarterly_totals", ["quarter_start", "customer_id"], ["lines"])
-_GAPS = ChangeLog("longest_gaps", ["customer_id"], ["lines"])
+_AMOUNTS = ChangeLog(
+    "quarterly_amounts",
+    lambda rows: rows.groupBy(*_QUARTER_KEY).agg(F.sum("amount").alias("amount")),
+)
+_GAPS = ChangeLog.latest_wins("longest_gaps", ["customer_id"], ["lines"])
 
 
 @dataclass(frozen=True)
@@ -30,37 +35,44 @@ class TopCustomers:
     best: int = TOP_CUSTOMERS
 
     def writers(self, lines: DataFrame, model: SalesModel) -> list[DataStreamWriter]:
-        totals = (
-            model.price(lines)
-            .groupBy(quarter_start("order_date"), "customer_id")
-            .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
-        )
-        return [store_writer(totals, self.location, self._rerank)]
+        return [store_writer(lines, self.location, partial(self._rerank, model))]
 
     def read(self, spark: SparkSession) -> DataFrame:
         return quarterly_ranking(Store(spark, self.location).read(_RANKING))
 
-    def _rerank(self, store: Store, totals: DataFrame) -> dict[str, Version]:
-        staged = store.stage(_TOTALS.name, totals)
+    def _rerank(self, model: SalesModel, store: Store, lines: DataFrame) -> dict[str, Version]:
+        priced = model.price(lines).select("*", quarter_start("order_date"))
+        added = _AMOUNTS.combine(priced).sortWithinPartitions("quarter_start")
+        staged = store.stage(_AMOUNTS.name, added)
         contenders = _contenders(store.load(staged), store)
         ranking = rank_within(contenders, ["quarter_start"], "amount", self.best)
-        return {_TOTALS.name: _TOTALS.extend(store, staged), _RANKING: store.stage(_RANKING, ranking)}
+        return _AMOUNTS.extend(store, staged) | {_RANKING: store.stage(_RANKING, ranking)}
 
 
-def _contenders(changed: DataFrame, store: Store) -> DataFrame:
-    """The totals that can lead now: those that `changed`, and the leaders so far.
+def _contenders(added: DataFrame, store: Store) -> DataFrame:
+    """The totals that can lead once amounts are `added`: those that change, and the leaders.
 
-    Anyone else can move up only if a return has lowered a leader, and only for such quarters are
-    all stored totals read again.
+    Anyone else can move up only if a return lowers a leader, and only in such a quarter are all
+    customers ranked again.
     """
     if _RANKING not in store:
-        return changed
-    leaders = store.read(_RANKING).drop("rank")
-    before = leaders.select(*_TOTALS.key, F.col("amount").alias("before"))
-    fallen = changed.join(before, _TOTALS.key).where("amount < before")
-    quarters = [row.quarter_start for row in fallen.select("quarter_start").distinct().collect()]
-    others = store.read(_TOTALS.name).where(F.col("quarter_start").isin(quarters))
-    return _TOTALS.latest(union_all([changed, leaders, others]))
+        return added
+    leaders, earlier = store.read(_RANKING), store.read(_AMOUNTS.name)
+    quarters = (
+        added.join(leaders.drop("amount"), _QUARTER_KEY, "left")
+        .groupBy("quarter_start")
+        .agg(F.expr("bool_or(rank IS NOT NULL AND amount < 0)"))
+        .collect()
+    )
+    touched = F.col("quarter_start").isin([date_literal(day) for day, _ in quarters])
+    reopened = F.col("quarter_start").isin([date_literal(day) for day, fell in quarters if fell])
+    parts = [
+        added,
+        earlier.where(reopened),
+        earlier.where(touched & ~reopened).join(added, _QUARTER_KEY, "semi"),
+        leaders.drop("rank").where(~reopened).join(added, _QUARTER_KEY, "anti"),
+    ]
+    return _AMOUNTS.combine(union_all(parts))
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from orderloom.streaming.runner import append_writer, store_writer
 
 QUARANTINE = "quarantine"
 
-_CUSTOMER_LINES = ChangeLog("customer_lines", ["customer_name"], ["record_no"])
+_CUSTOMER_LINES = ChangeLog.latest_wins("customer_lines", ["customer_name"], ["record_no"])
 
 
 @dataclass(frozen=True)
@@ -82,6 +82,6 @@ def _replace_lines(store: Store, records: DataFrame) -> dict[str, Version]:
         position = (index + 1).cast("bigint").alias("list_position")
         return F.struct(position, *(typed_element(name, place[name]) for name in LINE_LISTS))
 
-    zipped = zip_lists(_CUSTOMER_LINES.latest(records), LINE_LISTS, ["customer_name", "record_no"])
+    zipped = zip_lists(_CUSTOMER_LINES.combine(records), LINE_LISTS, ["customer_name", "record_no"])
     typed = zipped.withColumn("lines", F.transform("places", line)).drop("places")
     return _CUSTOMER_LINES.stage(store, typed)

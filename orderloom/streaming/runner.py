@@ -7,11 +7,13 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderloom.session import session_settings
 from orderloom.sources.store import Store, Version
 
 # Stages what a micro-batch changes, given the store as it stands and the batch's rows.
 BatchStep = Callable[[Store, DataFrame], Mapping[str, Version]]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -24,13 +26,8 @@ def start(
     State is never expired, so it is kept in RocksDB, off the heap, unless the session has chosen.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
-    try:
+    with session_settings(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}):
         return [writer.trigger(**trigger).start() for writer in writers]
-    finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE)
 
 
 def run(spark: SparkSession, writers: Iterable[DataStreamWriter], every: str | None = None) -> None:
@@ -56,7 +53,11 @@ def store_writer(rows: DataFrame, location: str, step: BatchStep) -> DataStreamW
 
     The batch number is published with the tables. After a failure Spark offers the last batch
     again, and it is then recognized and not applied twice.
+
+    Joins with the model belong in `step`, not in `rows`. Spark turns adaptive execution off for a
+    stateful stream, so a hot key would go to a single task; `step` runs with it restored.
     """
+    adaptive = {_ADAPTIVE: rows.sparkSession.conf.get(_ADAPTIVE)}
 
     def apply(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, location)
@@ -64,7 +65,8 @@ def store_writer(rows: DataFrame, location: str, step: BatchStep) -> DataStreamW
             # Spark still has to compute the batch in order to save its own state.
             batch.write.format("noop").mode("append").save()
             return
-        staged = step(store, batch)
+        with session_settings(batch.sparkSession, adaptive):
+            staged = step(store, batch)
         store.publish({name: version.noting(batch=number) for name, version in staged.items()})
 
     writer = rows.writeStream.outputMode("update").foreachBatch(apply)

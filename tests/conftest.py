@@ -5,9 +5,10 @@ import os
 import pytest
 
 from orderloom import Store, build_session
+from orderloom.session import session_settings
 from orderloom.sources.folder import TABLES
 from tests.awkward import awkward_tables
-from tests.support import settings, write_folder
+from tests.support import write_folder
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +38,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Plan small data like large data: nothing is broadcast and partitions are not merged."""
-    with settings(
+    with session_settings(
         spark,
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -84,18 +83,3 @@ def _comparable(rows):
         tuple(float(f"{value:.14g}") if isinstance(value, float) else value for value in row)
         for row in rows
     ]
-
-
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -7,10 +7,11 @@ from itertools import product
 import pytest
 
 from orderloom.schemas import QUARTERLY_FIGURES
+from orderloom.session import session_settings
 from orderloom.sources.exports import read_literal_export, read_quoted_export
 from orderloom.sources.text_lines import read_data_lines
 from orderloom.sources.typed_csv import load_typed_csv
-from tests.support import bag, rows_of, settings
+from tests.support import bag, rows_of
 
 
 def numbered(name, lines):
@@ -29,7 +30,7 @@ def test_lines_keep_their_numbers_across_many_splits(spark, tmp_path, ending):
         (tmp_path / name).write_bytes(ending.join(lines).encode())
     (tmp_path / "empty.tsv").touch()
     small_splits = {"spark.sql.files.maxPartitionBytes": "256", "spark.sql.files.openCostInBytes": "0"}
-    with settings(spark, small_splits):
+    with session_settings(spark, small_splits):
         found = bag(read_data_lines(spark, str(tmp_path)))
     assert found == Counter(row for file in files.items() for row in numbered(*file))
 

@@ -13,7 +13,8 @@ from orderloom.operators.numbering import number_rows, total_before
 from orderloom.operators.picking import keep_first, keep_last, rank_within
 from orderloom.operators.similar import one_edit_pairs
 from orderloom.operators.unnest import unnest
-from tests.support import bag, frame, rows_of, settings
+from orderloom.session import session_settings
+from tests.support import bag, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -30,7 +31,7 @@ def skewed():
 @pytest.mark.parametrize("partitions", ["1", "3", "16"])
 def test_numbers_do_not_depend_on_partitioning(spark, skewed, partitions):
     rows = frame(spark, PAIR, skewed[::-1])
-    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
         numbered = sorted(rows_of(number_rows(rows, ["key", "value"], "number")))
     assert numbered == [(*row, number) for number, row in enumerate(skewed, 1)]
 

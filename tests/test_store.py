@@ -39,6 +39,14 @@ def test_a_failed_or_unpublished_write_changes_nothing(spark, store):
         reopened(store).read("others")
 
 
+def test_replaced_and_unpublished_folders_are_listed_as_unused(spark, store):
+    assert store.unused_folders() == []
+    store.write("numbers", spark.range(3))
+    unused = store.folders("numbers") + store.locate(store.stage("others", spark.range(1)))
+    store.write("numbers", spark.range(1))
+    assert store.unused_folders() == [f"file:{folder}" for folder in unused]
+
+
 def test_the_later_of_two_writers_is_refused(spark, store):
     rival = reopened(store)
     store.write("numbers", spark.range(3))

@@ -57,7 +57,7 @@ def forget_last_commits(location):
 
 @pytest.mark.parametrize("kind", JOBS)
 def test_result_is_that_of_the_whole_table(spark, tmp_path, awkward_dir, kind, monkeypatch):
-    monkeypatch.setattr(changelog, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(changelog, "FOLDERS_PER_GENERATION", 3)
     query, table = JOBS[kind]
     rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
     order = Random(5).sample(range(len(rows)), len(rows))
@@ -71,7 +71,6 @@ def test_result_is_that_of_the_whole_table(spark, tmp_path, awkward_dir, kind, m
     result = inbox.deliver(*parts[2:])
 
     if kind is ValidatedFeed:
-        assert result.where("(verdict = 'accepted') != (route = 'accepted')").isEmpty()
         result = result.select("message_id", "order_id", "verdict")
     assert_matches_sql(result, sql_for(query), awkward_dir)
     if kind in QUARANTINED:
@@ -105,3 +104,13 @@ def test_a_late_line_splits_a_gap_even_if_its_batch_fails_first(spark, tmp_path,
         inbox.deliver(lines((7, 11, 1)))
     assert rows_of(inbox.job.read(spark), "gap_days") == [(20,)]
     assert rows_of(inbox.deliver()) == [(7, date(2020, 1, 1), date(2020, 1, 11), 10)]
+
+
+def test_a_change_log_keeps_few_folders_and_every_row(spark, store, monkeypatch):
+    monkeypatch.setattr(changelog, "FOLDERS_PER_GENERATION", 2)
+    log, folders = changelog.ChangeLog("numbers"), []
+    for number in range(9):
+        store.publish(log.stage(store, spark.range(number, number + 1)))
+        folders.append(len(store.folders("numbers")))
+    assert folders == [1, 1, 2, 1, 2, 2, 3, 1, 2]
+    assert sorted(rows_of(log.read(store))) == [(number,) for number in range(9)]

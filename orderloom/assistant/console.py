@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from typing import Any
 from uuid import uuid4
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,17 +49,24 @@ class SqlConsole:
         raise `StatementRefused`; any other error is Spark's own.
         """
         values = dict(args) if args else None
-        if len(re.findall(r"\w+", text)) < 2 and not re.search(r"[*'\"(]", text):
-            raise StatementRefused("the text holds no statement")
-        try:
-            self._session.sql(f"DESCRIBE QUERY {text}", values)
-        except ParseException as error:
-            raise StatementRefused(f"not a single query: {error}") from error
+        self._require_query(text, values)
         result = self._session.sql(text, values)
         if foreign := _catalog_tables(result) - self._own_sources:
             raise StatementRefused(f"not open to this console: {', '.join(sorted(foreign))}")
         return result
 
+    def _require_query(self, text: str, values: dict[str, Any] | None) -> None:
+        """`DESCRIBE QUERY` takes exactly one query, and resolves it without running it."""
+        try:
+            self._session.sql(f"DESCRIBE QUERY {text}", values)
+        except ParseException as error:
+            raise StatementRefused(f"not a single query: {error.getMessage()}") from error
+        except AnalysisException as error:
+            # A lone word is read as a column of a table called QUERY.
+            if (error.getMessageParameters() or {}).get("relationName") == "`QUERY`":
+                raise StatementRefused("not a single query") from None
+            raise
+
 
 def flat_console(orders: DataFrame) -> SqlConsole:
     """A console whose only table is the flat table, as `orders`."""
@@ -90,9 +97,9 @@ def _restricted_session(spark: SparkSession) -> SparkSession:
         raise PermissionError("calling Java methods is disabled in this console")
 
     session = spark.newSession()
-    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
-    for key, value in (inherited | _RESTRICTIONS).items():
-        session.conf.set(key, value)
+    for key, value in (spark.conf.getAll | _RESTRICTIONS).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
     for name in _DISABLED_FUNCTIONS:
         session.udf.register(name, refuse)
     return session

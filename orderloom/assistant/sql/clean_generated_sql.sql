@@ -16,5 +16,6 @@ steps AS (
            regexp_replace(rtrim(without_line, ';'), outer_space, '', 'g') AS bare
     FROM raw
 )
-SELECT reply_id, replace(replace(bare, 'COUNT(id)', 'COUNT(*)'), 'count(id)', 'COUNT(*)') AS sql_text
+SELECT reply_id,
+       replace(replace(bare, 'COUNT(id)', 'COUNT(*)'), 'count(id)', 'COUNT(*)') AS sql_text
 FROM steps

@@ -68,7 +68,9 @@ def _monthly_units(model: SalesModel, first_month: date, months: int) -> DataFra
 
 def _with_trend(series: DataFrame) -> DataFrame:
     category = Window.partitionBy(_CATEGORY)
-    past = series.selectExpr("*", "pmod(step, 12) AS season", "IF(step < 0, units, NULL) AS past_units")
+    past = series.selectExpr(
+        "*", "pmod(step, 12) AS season", "IF(step < 0, units, NULL) AS past_units"
+    )
     slope = F.regr_slope("past_units", "step").over(category)
     line = F.regr_intercept("past_units", "step").over(category) + slope * F.col("step")
     level = F.avg("past_units").over(category)

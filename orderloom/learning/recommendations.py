@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import join_summary
 from orderloom.operators.numbering import number_rows
 from orderloom.scratch import materialize, materialize_with
 from orderloom.session import run_together
@@ -102,14 +103,19 @@ def _candidates(tastes: DataFrame, lists: DataFrame, offers: int) -> DataFrame:
     """Every product that can be among a customer's offers.
 
     A customer who owns n products finds their best new ones within the first n + `offers` places
-    of a list, so reading further could not change the result.
+    of a list, so reading further could not change the result. The general list is read only by
+    those whose own list is shorter than that.
     """
-    readers = tastes.selectExpr(
-        "customer_id", "owned", "stack(2, false, taste, true, 0L) AS (general, taste)"
+    lengths = lists.where("NOT general").groupBy("taste").count()
+    readers = (
+        join_summary(tastes, lengths, ["taste"])
+        .selectExpr("customer_id", "owned", "count", "stack(2, false, taste, true, 0L)")
+        .toDF("customer_id", "owned", "length", *_LIST)
+        .where(f"NOT general OR length < owned + {offers}")
     )
     places = readers.withColumn("place", F.expr(f"explode(sequence(1, owned + {offers}))"))
     return (
-        places.join(lists, [*_LIST, "place"])
+        places.join(lists.hint("shuffle_hash"), [*_LIST, "place"])
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"))
     )

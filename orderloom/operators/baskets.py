@@ -49,9 +49,10 @@ class Baskets:
         return materialize(self.members.groupBy("item").agg(*totals), "items")
 
     def frequent_pairs(self, min_shared: int) -> DataFrame:
-        """Items `a` < `b` with the number of baskets they have `shared`, if it is `min_shared`+."""
+        """Items `a` < `b` that have `shared` at least `min_shared` baskets."""
         probed = self._widest(min_shared - 1)
-        met = self._meetings(probed).where("a < b").groupBy("a", "b").count().toDF("a", "b", "shared")
+        meetings = self._meetings(probed).where("a < b")
+        met = meetings.groupBy("a", "b").agg(F.count("*").alias("shared"))
         if probed is not None:
             spare = probed.groupBy("a").agg(F.count("*").alias("spare"))
             hopeful = met.join(materialize(spare, "spare"), "a", "left").where(
@@ -90,18 +91,23 @@ class Baskets:
         facing = self.tiles.where("tiles = 1 AND size > 1").selectExpr("items AS own", "items")
         if self._has_wide:
             facing = facing.unionByName(self._facing_tiles(probed))
-        return facing.selectExpr("explode(own) AS a", "items").selectExpr("a", "explode(items) AS b")
+        return facing.withColumn("a", F.explode("own")).selectExpr("a", "explode(items) AS b")
 
     def _facing_tiles(self, probed: DataFrame | None) -> DataFrame:
         """What is to be expanded of each tile of a wide basket, beside each of its tiles."""
         expanded = self.members.where("tiles > 1").withColumnRenamed("item", "a")
         if probed is not None:
             expanded = expanded.join(probed, [*self.key, "a"], "anti")
-        own = expanded.groupBy(*self.key, "tiles", "tile").agg(F.collect_list("a").alias("own"))
-        offered = own.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
         # These rows are small but expand a lot, so their spread is fixed, not left to their size.
         tasks = int(self.tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return offered.join(self.tiles, [*self.key, "tile"]).select("own", "items").repartition(tasks)
+        return (
+            expanded.groupBy(*self.key, "tiles", F.col("tile").alias("own_tile"))
+            .agg(F.collect_list("a").alias("own"))
+            .withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+            .join(self.tiles, [*self.key, "tile"])
+            .repartition(tasks, *self.key, "own_tile", "tile")
+            .select("own", "items")
+        )
 
     def _probe(self, pairs: DataFrame, probed: DataFrame) -> DataFrame:
         """Each of `pairs` once per basket that was `probed` for `a` and holds `b`."""

@@ -54,7 +54,8 @@ def _with_effect(state: DataFrame, baskets: Baskets, damping: float) -> DataFram
     its baskets less its own part, so a pass costs as much as the baskets have items.
     """
     sent = state.selectExpr("item", "direction / meetings AS sent")
-    pools = baskets.members.join(sent, "item").groupBy(*baskets.key).agg(F.expr("sum(sent) AS pool"))
+    sending = baskets.members.join(sent, "item")
+    pools = sending.groupBy(*baskets.key).agg(F.sum("sent").alias("pool"))
     pooled = (
         baskets.tiles.join(pools, baskets.key)
         .select(F.explode("items").alias("item"), "pool")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.scratch import materialize
+
 
 def one_edit_pairs(rows: DataFrame, column: str, block: Sequence[str] = ()) -> DataFrame:
     """Pairs `text_a` < `text_b` in one `block` that differ by exactly one code point.
@@ -16,16 +18,22 @@ def one_edit_pairs(rows: DataFrame, column: str, block: Sequence[str] = ()) -> D
     one insertion, deletion or replacement leads from one to the other. So the join on patterns
     yields only true pairs, and a large block spreads over as many keys as it has patterns.
     """
-    texts = rows.select(*block, F.col(column).alias("text"))
+    identified = rows.select(
+        *block, F.col(column).alias("text"), F.monotonically_increasing_id().alias("id")
+    )
+    texts = materialize(identified, "texts")
     holes = texts.withColumn("hole", F.expr("explode(sequence(0, 2 * length(text)))"))
     around = F.expr("left(text, int(hole / 2))"), F.expr("substr(text, int((hole + 1) / 2) + 1)")
-    patterns = holes.select(*block, "text", F.xxhash64(*block, *around).alias("pattern"))
-    left = patterns.withColumnRenamed("text", "text_a")
-    right = patterns.withColumnRenamed("text", "text_b")
-    # Patterns are hashed, so the distance is confirmed; a doubled letter gives a pair twice.
+    # Spark does not know that patterns far outnumber texts, and might broadcast them.
+    patterns = holes.select(F.xxhash64(*block, *around), "id").hint("merge")
+    matches = patterns.toDF("pattern", "a").join(patterns.toDF("pattern", "b"), "pattern")
+    # A doubled letter gives a pair twice. Patterns travel as hashes, so matches are confirmed.
     return (
-        left.join(right, ["pattern", *block])
-        .where("text_a < text_b AND levenshtein(text_a, text_b, 1) = 1")
-        .drop("pattern")
+        matches.where("a < b")
+        .select("a", "b")
         .distinct()
+        .join(texts.toDF(*block, "one", "a"), "a")
+        .join(texts.toDF(*block, "other", "b"), [*block, "b"])
+        .where("levenshtein(one, other, 1) = 1")
+        .selectExpr(*block, "least(one, other) AS text_a", "greatest(one, other) AS text_b")
     )

@@ -69,7 +69,8 @@ def _in_chunks(model: SalesModel, size: int) -> DataFrame:
     counts = model.lines.groupBy("customer_id").count()
     large = materialize(counts.where(F.col("count") > size).select("customer_id"), "large")
     to_cut = _with_products(model.lines.join(large, "customer_id", "semi"), model)
-    placed = number_rows(to_cut.select(*ORDER_DETAIL.columns), ["order_id"], "place", ["customer_id"])
+    narrow = to_cut.select(*ORDER_DETAIL.columns)
+    placed = number_rows(narrow, ["order_id"], "place", group=["customer_id"])
     cut = placed.withColumn("chunk_no", F.expr(f"(place - 1) DIV {size} + 1")).drop("place")
     whole = model.lines.join(large, "customer_id", "anti").selectExpr("*", "1L AS chunk_no")
     return whole.unionByName(cut)

@@ -3,13 +3,14 @@
 Ids count from 1 in name order. The first mention of a country, category or product fixes its
 attributes. Every record is a customer, but only a name's last record gives order lines.
 
-Numbering a table needs no other table, so all six can be numbered at once by `numbered`.
-`linked` then swaps the names of parents for their ids.
+Numbering a table needs no other table, so all six are numbered at once. Only then are the names
+of parents swapped for their ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,40 +22,36 @@ from orderloom.operators.picking import keep_first, keep_last
 from orderloom.operators.unnest import unnest, unnest_typed
 from orderloom.plans.lookups import NATURAL_KEYS
 from orderloom.schemas import CATEGORY, COUNTRY, CUSTOMER, ORDER_DETAIL, PRODUCT, REGION, ModelTable
+from orderloom.session import run_together
+from orderloom.sources.stored_model import to_stored
 
 LINE_LISTS = ("product_name", "quantity_ordered", "order_date")
 
 _NAME_ORDER = ("first_name", "last_name")
 
 
-def numbered(table: ModelTable, records: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows of a dimension with their ids, still naming their parents.
-
-    For the order lines it is one row per record that gives lines, with the number of lines before
-    it. That fixes every line's id before lists are unnested, so the lines are never sorted.
-    """
-    if table is ORDER_DETAIL:
-        return _line_offsets(records, order)
-    if table is CUSTOMER:
-        customers = records.withColumns(name_parts())
-        narrow = customers.select(*_NAME_ORDER, *order, "address", "city", "country")
-        return number_rows(narrow, [*_NAME_ORDER, *order], table.key)
-    return number_rows(_FIRST_MENTIONS[table](records, order), [NATURAL_KEYS[table]], table.key)
+def number_tables(
+    tables: Iterable[ModelTable], records: DataFrame, order: Sequence[str]
+) -> dict[ModelTable, DataFrame]:
+    """Fix the ids of `tables` and of their parents, all at the same time."""
+    needed = list(dict.fromkeys(used for table in tables for used in (table, *table.parents)))
+    jobs = [partial(_numbered, table, records, order) for table in needed]
+    return dict(zip(needed, run_together(records.sparkSession, jobs)))
 
 
-def linked(
+def finished_rows(
     table: ModelTable,
     numbering: Mapping[ModelTable, DataFrame],
     records: DataFrame,
     order: Sequence[str],
 ) -> DataFrame:
-    """The finished rows of `table`, given what `numbered` returned for it and its parents."""
+    """The rows of `table` as they are stored, given the result of `number_tables`."""
     if table is ORDER_DETAIL:
-        return _order_lines(numbering, records, order)
+        return to_stored(_order_lines(numbering, records, order), table.columns)
     rows = numbering[table]
     for parent in table.parents:
         rows = with_parent_id(rows, numbering[parent], [NATURAL_KEYS[parent]], parent)
-    return rows
+    return to_stored(rows, table.columns)
 
 
 def with_parent_id(
@@ -66,6 +63,22 @@ def with_parent_id(
     return joined.withColumn(parent.key, F.coalesce(parent.key, F.raise_error(unknown)))
 
 
+def _numbered(table: ModelTable, records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows of a dimension with their ids, still naming their parents.
+
+    For the order lines it is one row per record that gives lines, with the number of lines before
+    it. That fixes every line's id before lists are unnested, so lines need no global sort.
+    """
+    if table is ORDER_DETAIL:
+        return _line_offsets(records, order)
+    if table is CUSTOMER:
+        customers = records.withColumns(name_parts())
+        narrow = customers.select(*_NAME_ORDER, *order, "address", "city", "country")
+        return number_rows(narrow, [*_NAME_ORDER, *order], table.key)
+    distinct = {REGION: _regions, COUNTRY: _countries, CATEGORY: _categories, PRODUCT: _products}
+    return number_rows(distinct[table](records, order), [NATURAL_KEYS[table]], table.key)
+
+
 def _regions(records: DataFrame, order: Sequence[str]) -> DataFrame:
     return records.select("region").distinct()
 
@@ -83,9 +96,6 @@ def _products(records: DataFrame, order: Sequence[str]) -> DataFrame:
     return _first_places(records, lists, order).select(*map(typed_element, lists))
 
 
-_FIRST_MENTIONS = {REGION: _regions, COUNTRY: _countries, CATEGORY: _categories, PRODUCT: _products}
-
-
 def _first_places(records: DataFrame, lists: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per element of the first list, what the other lists say where it first appears."""
     mentions = unnest(records, lists, order)
@@ -94,18 +104,20 @@ def _first_places(records: DataFrame, lists: Sequence[str], order: Sequence[str]
 
 def _line_offsets(records: DataFrame, order: Sequence[str]) -> DataFrame:
     line_count = F.least(*map(element_count, LINE_LISTS)).alias("line_count")
-    latest = keep_last(records.select("customer_name", *order, line_count), ["customer_name"], order)
-    by_name = latest.withColumns(name_parts()).drop("customer_name")
-    return total_before(by_name, _NAME_ORDER, "line_count", "lines_before").select(
-        *order, "lines_before"
-    )
+    sized = records.select("customer_name", *order, line_count)
+    latest = keep_last(sized, ["customer_name"], order).withColumns(name_parts())
+    offsets = total_before(latest.drop("customer_name"), _NAME_ORDER, "line_count", "lines_before")
+    return offsets.select(*order, "lines_before")
 
 
 def _order_lines(
     numbering: Mapping[ModelTable, DataFrame], records: DataFrame, order: Sequence[str]
 ) -> DataFrame:
     starts = with_parent_id(numbering[ORDER_DETAIL], numbering[CUSTOMER], order, CUSTOMER)
-    latest = records.join(starts, list(order))
+    # Packed lists compress so well that Spark would take them for the small side.
+    latest = records.join(starts.hint("shuffle_hash"), list(order))
     lines = unnest_typed(latest, LINE_LISTS, ["customer_id", "lines_before"])
     keyed = with_parent_id(lines, numbering[PRODUCT], ["product_name"], PRODUCT)
-    return keyed.withColumn("order_id", F.expr("lines_before + list_position"))
+    # Ids follow customers, so sorted files let a filter on either skip most row groups.
+    identified = keyed.withColumn("order_id", F.expr("lines_before + list_position"))
+    return identified.sortWithinPartitions("order_id")

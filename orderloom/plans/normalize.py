@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import or_empty
 from orderloom.model import SalesModel
 from orderloom.operators.combine import union_all
-from orderloom.plans.model_tables import linked, numbered
+from orderloom.plans.model_tables import finished_rows, number_tables
 from orderloom.quality import faults
 from orderloom.quality.integrity import require_integrity
 from orderloom.schemas import MODEL_TABLES, RECORD_FIELDS, ModelTable, with_parents
@@ -24,7 +24,7 @@ from orderloom.scratch import materialize_with
 from orderloom.session import run_together
 from orderloom.sources.exports import FILE_ORDER, read_literal_export
 from orderloom.sources.store import Store, Version
-from orderloom.sources.stored_model import MODEL_ENTRIES, open_model, to_stored
+from orderloom.sources.stored_model import MODEL_ENTRIES, open_model
 
 QUARANTINE = "model_quarantine"
 
@@ -82,22 +82,20 @@ def draft_tables(
     drafts = _drafts(store).items()
     finished = {name: draft for name, draft in drafts if draft.notes["input"] == fingerprint}
     run = 1 + max((draft.notes["run"] for draft in finished.values()), default=0)
+    missing = {table.name: table for table in tables if _draft(table.name) not in finished}
 
-    def write_draft(name: str, rows: DataFrame) -> None:
+    loadable = faults.accepted(screened).select(*order, *map(or_empty, RECORD_FIELDS))
+    numbering = number_tables(missing.values(), loadable, order)
+
+    def write_draft(name: str) -> None:
+        if name == QUARANTINE:
+            rows = faults.rejected(screened)
+        else:
+            rows = finished_rows(missing[name], numbering, loadable, order)
         store.publish({_draft(name): store.stage(name, rows).noting(input=fingerprint, run=run)})
 
-    loadable = faults.accepted(screened).select(*order, *map(or_empty, RECORD_FIELDS))
-    missing = [table for table in tables if _draft(table.name) not in finished]
-    needed = list(dict.fromkeys(used for table in missing for used in (table, *table.parents)))
-    jobs = [partial(numbered, table, loadable, order) for table in needed]
-    numbering = dict(zip(needed, run_together(store.spark, jobs)))
-    outputs = {
-        table.name: to_stored(linked(table, numbering, loadable, order), table.columns)
-        for table in missing
-    }
-    if _draft(QUARANTINE) not in finished:
-        outputs[QUARANTINE] = faults.rejected(screened)
-    run_together(store.spark, [partial(write_draft, *output) for output in outputs.items()])
+    names = list(missing) if _draft(QUARANTINE) in finished else [*missing, QUARANTINE]
+    run_together(store.spark, [partial(write_draft, name) for name in names])
 
 
 def summarize_build(store: Store) -> DataFrame:

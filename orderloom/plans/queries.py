@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.assistant.console import flat_console
 from orderloom.plans import denormalize, flatten, lookups, merge_feed, normalize, report_pack
 from orderloom.plans.merge_customers import merge_customers
+from orderloom.quality import faults
 from orderloom.reports.queries import KEY_ACCOUNTS
 from orderloom.reports.sales import SalesReports
 from orderloom.schemas import CATEGORY, COUNTRY, CUSTOMER, ORDER_DETAIL, PRODUCT, REGION, ModelTable
@@ -70,6 +71,13 @@ def resume_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.summarize_build(second_run)
 
 
+def flatten_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat lines of all complete records, each traceable to its record and list position."""
+    records = read_text_table(spark, data_dir, "export_records")
+    complete = faults.accepted(faults.screen(records, faults.FLAT_FAULTS))
+    return flatten.flatten(complete, keep=["record_no"])
+
+
 def flatten_and_query_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the export, store it as `orders` and ask it for lines and sales by region."""
     store = scratch_store(spark)

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.model import SalesModel
 from orderloom.operators.combine import union_all
 from orderloom.reports.sales import SalesReports
-from orderloom.sources.store import Store
+from orderloom.schemas import PRICE
+from orderloom.sources.store import Store, Version
 
 MANIFEST = "manifest"
 
@@ -24,17 +26,25 @@ def publish_report_pack(model: SalesModel, store: Store, customers: Sequence[str
     with its rows in report order. Readers see the earlier pack until all files are finished.
     """
     reports = SalesReports(model, share_totals=True).all(customers)
-    writes = {name: partial(store.stage, name, rows, "csv") for name, rows in reports.items()}
+    writes = {name: partial(_stage, store, name, report) for name, report in reports.items()}
     written = store.stage_together(writes)
     manifest = union_all(_entry(name, store.load(version)) for name, version in written.items())
     store.publish(written | {MANIFEST: store.stage(MANIFEST, manifest.repartition(1), "csv")})
     return store.read(MANIFEST)
 
 
+def _stage(store: Store, name: str, report: DataFrame) -> Version:
+    """Write figures as plain decimals; a large double would be written with an exponent."""
+    figures = {
+        column: F.col(column).cast("decimal(38,2)" if column in _VALUE_COLUMNS else PRICE)
+        for column, kind in report.dtypes
+        if kind == "double"
+    }
+    return store.stage(name, report.withColumns(figures), "csv")
+
+
 def _entry(name: str, report: DataFrame) -> DataFrame:
     [value] = set(_VALUE_COLUMNS) & set(report.columns)
     return report.selectExpr(
-        f"'{name}' AS report",
-        "count(*) AS row_count",
-        f"double(sum(CAST({value} AS decimal(38,2)))) AS value_sum",
+        f"'{name}' AS report", "count(*) AS row_count", f"double(sum({value})) AS value_sum"
     )

@@ -49,9 +49,8 @@ def identity_groups(records: DataFrame) -> DataFrame:
     )
     linked = _with_first_record(plain, plain, ["customer_name"], "by_name")
     linked = _with_first_record(linked, plain, ["address", *_PLACE], "by_address")
-    links = materialize(
-        linked.selectExpr("record_no", "coalesce(by_name, record_no) AS node", "by_address"), "links"
-    )
+    node = F.coalesce("by_name", "record_no").alias("node")
+    links = materialize(linked.select("record_no", node, "by_address"), "links")
     components = connected_components(links.select("node", "by_address"))
     members = materialize(
         links.join(components, "node", "left").selectExpr(

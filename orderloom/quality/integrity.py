@@ -11,8 +11,6 @@ from orderloom.model import SalesModel
 from orderloom.operators.combine import union_all
 from orderloom.schemas import MODEL_TABLES, ORDER_DETAIL, ModelTable, with_parents
 
-_CLAIM = "struct<topic: int, value: bigint, defines: bigint>"
-
 
 class IntegrityError(ValueError):
     """Tables that were about to be published break a constraint."""
@@ -21,9 +19,9 @@ class IntegrityError(ValueError):
 def audit_model(model: SalesModel, tables: Iterable[ModelTable] = MODEL_TABLES) -> DataFrame:
     """One row per constraint of `tables` and their parents, with its number of `violations`.
 
-    Every table is scanned once and all constraints share one aggregation. A primary key *defines*
-    its value and a foreign key *needs* it; a null needs what nothing defines. A violation is then
-    a repeated definition or a need that is not met. Hot values are summed before the shuffle.
+    All constraints share one aggregation instead of a join each. A primary key *defines* its
+    value and a foreign key *needs* it; a null needs what nothing defines. A violation is then a
+    repeated definition or a need that is not met. Hot values are summed before the shuffle.
     """
     tables = with_parents(tables)
     topics = _topics(tables)
@@ -66,7 +64,7 @@ def _constraints(table: ModelTable) -> Iterator[tuple[str, str, str, str]]:
     for parent in table.parents:
         yield parent.key, "foreign_key", parent.key, "unmet"
     for column in table.columns:
-        yield column, "not_null", f"{table.name}.{column}", "unmet"
+        yield column, "not_null", _required(table, column), "unmet"
 
 
 def _topics(tables: Iterable[ModelTable]) -> dict[str, int]:
@@ -77,16 +75,24 @@ def _topics(tables: Iterable[ModelTable]) -> dict[str, int]:
 
 def _claims(rows: DataFrame, table: ModelTable, topics: Mapping[str, int]) -> DataFrame:
     """`topic`, `value` and the bit it `defines`, or 0 for a need, for every key and every null."""
-    claims = []
-    for column, kind, topic, _ in _constraints(table):
-        if kind == "not_null":
-            claim = f"IF({column} IS NULL, 0L, NULL), 0L"
-        elif kind == "foreign_key":
-            claim = f"{column}, 0L"
-        elif table is ORDER_DETAIL:
-            # Nothing needs a line's id, so 64 neighbouring ids travel as the bits of one value.
-            claim = f"shiftright({column}, 6), shiftleft(1L, int({column} & 63))"
-        else:
-            claim = f"{column}, 1L"
-        claims.append(f"CAST(({topics[topic]}, {claim}) AS {_CLAIM})")
-    return rows.selectExpr(f"inline(array({', '.join(claims)}))").where("value IS NOT NULL")
+    own = f"{table.key}, 1L"
+    if table is ORDER_DETAIL:
+        # Nothing needs a line's id, so 64 neighbouring ids travel as the bits of one value.
+        own = f"shiftright({table.key}, 6), shiftleft(1L, int({table.key} & 63))"
+    keys = [f"{topics[table.key]}, {own}"]
+    keys += [f"{topics[parent.key]}, {parent.key}, 0L" for parent in table.parents]
+    nulls = [
+        f"{topics[_required(table, column)]}, IF({column} IS NULL, 0L, bigint(NULL)), 0L"
+        for column in table.columns
+    ]
+    # Parquet's statistics let this second scan skip every row group without a null.
+    incomplete = rows.where(" OR ".join(f"{column} IS NULL" for column in table.columns))
+    return _stacked(rows, keys).union(_stacked(incomplete, nulls)).where("value IS NOT NULL")
+
+
+def _required(table: ModelTable, column: str) -> str:
+    return f"{table.name}.{column}"
+
+
+def _stacked(rows: DataFrame, claims: list[str]) -> DataFrame:
+    return rows.selectExpr(f"stack({len(claims)}, {', '.join(claims)}) AS (topic, value, defines)")

@@ -20,11 +20,22 @@ from orderloom.streaming.runner import store_writer
 _ACCEPTED = ChangeLog("accepted")
 _QUARANTINE = ChangeLog("quarantine")
 _HOUR = ["sent_on", "sent_hour"]
-_HOURS = ChangeLog.latest_wins("hourly_lateness", _HOUR, ["messages"])
+_HOURS = "hourly_lateness"
 _LINES = ChangeLog.latest_wins("feed_lines", ["order_id"], rules.MESSAGE_ORDER)
 _REGION_TOTALS = "region_totals"
 
 
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each distinct row of a stream in update mode, only in the batch in which it first arrives.
+
+    `dropDuplicates` would send every copy of a message to one task. An aggregation merges copies
+    before the shuffle, and tells a new message by its having been seen in just one batch.
+    """
+    stamped = messages.withColumn("batch_time", F.current_timestamp())
+    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
+    return stamped.groupBy(*messages.columns).agg(is_new).where("is_new").drop("is_new")
+
+
 @dataclass(frozen=True)
 class ValidatedFeed:
     """Judge every message once, and append it to the table `accepted` or to `quarantine`."""
@@ -32,8 +43,8 @@ class ValidatedFeed:
     location: str
 
     def writers(self, feed: DataFrame, model: SalesModel) -> list[DataStreamWriter]:
-        first_deliveries = feed.dropDuplicates(["message_id"])
-        return [store_writer(first_deliveries, self.location, partial(_file_messages, model))]
+        step = partial(_file_messages, model)
+        return [store_writer(first_deliveries(feed), self.location, step)]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages of both tables, with their `verdict`."""
@@ -66,22 +77,27 @@ class FeedLateness:
             "bigint(hour(sent_at)) AS sent_hour",
             "order_date",
         )
-        lag = F.datediff("sent_on", "order_date").cast("bigint")
-        reaches_back = F.expr("order_date < trunc(sent_on, 'quarter')")
-        hours = (
-            messages.dropDuplicates(["message_id"])
-            .groupBy(*_HOUR)
-            .agg(
-                F.count("*").alias("messages"),
-                F.count_if(lag > self.late_after_days).alias("late_messages"),
-                F.count_if(reaches_back).alias("earlier_quarter_messages"),
-                F.max(lag).alias("max_lag_days"),
-            )
+        figures = first_deliveries(messages).selectExpr(
+            *_HOUR,
+            "1L AS messages",
+            f"IF(datediff(sent_on, order_date) > {self.late_after_days}, 1L, 0L) AS late_messages",
+            "IF(order_date < trunc(sent_on, 'quarter'), 1L, 0L) AS earlier_quarter_messages",
+            "bigint(datediff(sent_on, order_date)) AS max_lag_days",
         )
-        return [store_writer(hours, self.location, _HOURS.stage)]
+        return [store_writer(figures, self.location, _add_to_hours)]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _HOURS.read(Store(spark, self.location))
+        return Store(spark, self.location).read(_HOURS)
+
+
+def _add_to_hours(store: Store, figures: DataFrame) -> dict[str, Version]:
+    if _HOURS in store:
+        figures = figures.unionByName(store.read(_HOURS))
+    counts = ("messages", "late_messages", "earlier_quarter_messages")
+    hours = figures.groupBy(*_HOUR).agg(
+        *(F.sum(name).alias(name) for name in counts), F.max("max_lag_days").alias("max_lag_days")
+    )
+    return {_HOURS: store.stage(_HOURS, hours)}
 
 
 @dataclass(frozen=True)

@@ -1,3 +1,2 @@
-WITH ${orderloom.quality.export_source},
-${orderloom.plans.flat_lines}
-SELECT * FROM flat_lines
+-- Once it has caught up, the stream gives the batch result.
+${orderloom.plans.flatten_orders}

@@ -140,8 +140,8 @@ def _export_lines(random):
         "headless": [""],
     }
     lines = [(name, "\t".join(header)) for name, header in headers.items()]
-    names = random.choices(list(headers), k=120)
-    lines += [(name, _export_line(random, headers[name] if name != "headless" else usual)) for name in names]
+    for name in random.choices(list(headers), k=120):
+        lines.append((name, _export_line(random, usual if name == "headless" else headers[name])))
     lines.append(("only header", "\t".join(usual)))
     return random.sample([(3 * place - 9, *line) for place, line in enumerate(lines)], len(lines))
 

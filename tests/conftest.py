@@ -8,14 +8,14 @@ from orderloom import Store, build_session
 from orderloom.session import session_settings
 from orderloom.sources.folder import TABLES
 from tests.awkward import awkward_tables
-from tests.support import write_folder
+from tests.support import AS_ON_A_CLUSTER, write_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -37,14 +37,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Plan small data like large data: nothing is broadcast and partitions are not merged."""
-    with session_settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with session_settings(spark, AS_ON_A_CLUSTER):
         yield
 
 

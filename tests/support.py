@@ -12,6 +12,12 @@ from orderloom import SalesModel
 from orderloom.schemas import EXPORT_RECORDS, PRICE
 from orderloom.sources.folder import TABLES
 
+# Small data is planned like large data: nothing is broadcast and partitions are not merged.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),
@@ -33,7 +39,7 @@ def frame(spark, columns, rows):
 
 def record(record_no, name="Al Ng", **fields):
     """A faultless export record with one order line, except for the given fields."""
-    usual = ("1 Main St", "Austin", "USA", "Americas", "Tea", "Drinks", "Hot", "2.5", "1", "20200105")
+    usual = ("1 Elm", "Austin", "USA", "Americas", "Tea", "Drinks", "Hot", "2.5", "1", "20200105")
     return tuple((dict(zip(EXPORT_RECORDS, (record_no, name, *usual))) | fields).values())
 
 

@@ -51,7 +51,7 @@ def log_of(spark, exchanges):
     [
         "SELECT COUNT(*) FROM orders;",
         "-- all; of them\nSELECT COUNT(*) FROM Orders o /* DROP */ -- done",
-        "WITH payroll AS (SELECT * FROM orders WHERE city != '; DELETE') SELECT COUNT(*) FROM payroll",
+        "WITH payroll AS (SELECT '; DELETE' FROM orders) SELECT COUNT(*) FROM payroll",
         "(SELECT (SELECT COUNT(*) FROM orders AS `a.b`))",
     ],
 )
@@ -99,9 +99,10 @@ def test_arguments_are_bound_as_values(console):
 
 def test_outcome_of_each_kind_of_reply(spark, store, orders):
     nothing = (None, None, None)
+    hard_to_store = "NULL, 1.5 AS a, 2 AS A, make_interval(1), array()"
     expected = {
         ("q", "```sql\nSELECT city, COUNT(id) FROM orders GROUP BY city;```"): ("ok", 2, 2, 4),
-        ("q", "SELECT NULL, 1.5 AS a, 2 AS A, make_interval(1), array() FROM orders"): ("ok", 4, 5, 6),
+        ("q", f"SELECT {hard_to_store} FROM orders"): ("ok", 4, 5, 6),
         ("q", "SELECT 4611686018427387904 FROM orders ORDER BY city"): ("ok", 4, 1, 2.0**64),
         ("q", "SELECT * FROM orders WHERE false"): ("ok", 0, 11, None),
         ("q", "SELECT city FROM orders ORDER BY city LIMIT 3"): ("ok", 3, 1, None),
@@ -117,7 +118,8 @@ def test_outcome_of_each_kind_of_reply(spark, store, orders):
     outcomes = answer_replies(log_of(spark, expected), orders, store).orderBy("reply_id").collect()
     assert [tuple(outcome)[1:5] for outcome in outcomes] == list(expected.values())
     assert all(bool(outcome.error) == (outcome.status == "failed") for outcome in outcomes)
-    assert sorted(rows_of(spark.read.parquet(outcomes[0].result_path))) == [("Bath", 2), ("Cork", 2)]
+    stored = spark.read.parquet(outcomes[0].result_path)
+    assert sorted(rows_of(stored)) == [("Bath", 2), ("Cork", 2)]
 
 
 def test_logged_replies_fare_as_in_another_engine(spark, small_dir):
@@ -133,7 +135,7 @@ def test_logged_replies_fare_as_in_another_engine(spark, small_dir):
         except duckdb.Error:
             return "failed", None, None, None
         columns = [[value for value in column if value is not None] for column in zip(*rows)]
-        totals = [sum(column) for column in columns if column and isinstance(column[0], int | Decimal)]
+        totals = [sum(part) for part in columns if part and isinstance(part[0], int | Decimal)]
         return "ok", len(rows), len(result.columns), float(totals[0]) if totals else None
 
     cleaned = f"({sql_for(queries.clean_generated_sql)}) JOIN sql_replies USING (reply_id)"
@@ -202,9 +204,8 @@ def test_composed_statements_agree_with_logged_replies_they_never_saw(spark, med
     composed = translate_questions(log, orders).selectExpr("reply_id", "sql_text AS composed")
     pairs = bag(logged.join(composed, "reply_id"), "sql_text", "composed")
     run = flat_console(orders).query
-
-    def figures(text):
-        return sorted(str(row[-1]) for row in run(text).collect())
-
-    assert all(figures(theirs) == figures(ours) for theirs, ours in pairs if ours and "*" not in ours[:9])
+    for theirs, ours in ((run(theirs), run(ours)) for theirs, ours in pairs if ours):
+        figure = theirs.columns[-1]
+        own_figure = figure if figure in ours.columns else ours.columns[-1]
+        assert bag(ours, own_figure) == bag(theirs, figure)
     assert sum(count for (_, ours), count in pairs.items() if ours) > 0.75 * pairs.total()

@@ -7,8 +7,8 @@ from orderloom import Store
 from orderloom.cli import build_parser, execute
 from orderloom.schemas import EXPORT_RECORDS
 from orderloom.streaming.feed import ValidatedFeed
+from tests.example import EXAMPLE, FAULTY, write_export
 from tests.support import arrow_table, record
-from tests.test_loads import EXAMPLE, FAULTY, write_export
 
 
 @pytest.fixture
@@ -22,7 +22,8 @@ def command(spark, capsys):
 
 
 def test_from_export_files_to_reports(spark, command, tmp_path, awkward_dir):
-    export, store = write_export(tmp_path / "data.tsv", EXAMPLE + FAULTY), ["--store", tmp_path / "s"]
+    export = write_export(tmp_path / "data.tsv", EXAMPLE + FAULTY)
+    store = ["--store", tmp_path / "store"]
     assert "hasnotable" in command("audit", *store, status=1)
     assert "bad_date" in command("normalize", "--input", export, *store, "--strict", status=1)
     assert "|OrderDetail|6|6|1|" in command("normalize", "--input", export, *store)
@@ -47,7 +48,8 @@ def test_from_export_files_to_reports(spark, command, tmp_path, awkward_dir):
 
 
 def test_from_export_files_through_a_database_to_an_answer(spark, command, tmp_path, small_dir):
-    export, store = write_export(tmp_path / "data.tsv", EXAMPLE), ["--store", tmp_path / "s"]
+    export = write_export(tmp_path / "data.tsv", EXAMPLE)
+    store = ["--store", tmp_path / "store"]
     assert "7rowswritten" in command("flatten", "--input", export, *store)
     assert "7rowsloaded" in command("load-flat", *store)
     settings = tmp_path / "database.json"

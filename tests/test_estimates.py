@@ -62,7 +62,8 @@ def test_best_sellers_stand_out_of_a_long_tail(spark):
         "CASE WHEN id < 500 THEN -1 WHEN id < 999 THEN -2 WHEN id % 100 = 0 THEN -3 ELSE id END"
         " AS product_id"
     )
-    assert sorted(rows_of(estimates.best_sellers(lines))) == [(-3, 990, 100_000), (-1, 500, 100_000)]
+    found = estimates.best_sellers(lines)
+    assert sorted(rows_of(found)) == [(-3, 990, 100_000), (-1, 500, 100_000)]
 
 
 def test_affinity_is_the_pagerank_of_the_listed_links(spark, data_dir):
@@ -77,6 +78,7 @@ def test_affinity_is_the_pagerank_of_the_listed_links(spark, data_dir):
     weights = links.df().pivot(index="a", columns="b", values="weight").fillna(0).astype(float)
     flow = np.eye(len(weights)) - 0.85 * (weights / weights.sum()).to_numpy()
     exact = np.linalg.solve(flow, np.full(len(weights), 0.15))
-    products, partners, scores = zip(*sorted(rows_of(queries.product_affinity_rank(spark, data_dir))))
+    found = queries.product_affinity_rank(spark, data_dir)
+    products, partners, scores = zip(*sorted(rows_of(found)))
     assert list(zip(products, partners)) == list((weights > 0).sum().items())
     assert scores == pytest.approx(exact, rel=0.01)

@@ -29,8 +29,8 @@ def test_lines_keep_their_numbers_across_many_splits(spark, tmp_path, ending):
     for name, lines in files.items():
         (tmp_path / name).write_bytes(ending.join(lines).encode())
     (tmp_path / "empty.tsv").touch()
-    small_splits = {"spark.sql.files.maxPartitionBytes": "256", "spark.sql.files.openCostInBytes": "0"}
-    with session_settings(spark, small_splits):
+    splits = {"spark.sql.files.maxPartitionBytes": "256", "spark.sql.files.openCostInBytes": "0"}
+    with session_settings(spark, splits):
         found = bag(read_data_lines(spark, str(tmp_path)))
     assert found == Counter(row for file in files.items() for row in numbered(*file))
 
@@ -41,7 +41,8 @@ def test_files_are_named_relative_to_the_path(spark, tmp_path):
         (tmp_path / month / "data.gz").write_bytes(gzip.compress(f"head\n{month}\n".encode()))
 
     def names(path):
-        return sorted(rows_of(read_data_lines(spark, f"{tmp_path}/{path}"), "file_name", "line_text"))
+        lines = read_data_lines(spark, f"{tmp_path}/{path}")
+        return sorted(rows_of(lines, "file_name", "line_text"))
 
     assert names("") == names("*/data.gz") == [("feb/data.gz", "feb"), ("jan/data.gz", "jan")]
     assert names("jan/data.gz") == [("data.gz", "jan")]
@@ -86,7 +87,8 @@ def test_typed_csv_replaces_its_view_and_quarantines_bad_lines(spark, store, tmp
     path.write_text("any header\nQ1, 2020 ,7,-1.5\n\nQ2,2020,7\nQ3,20x0,7,1\n,1,2,3\nQ4,1,2,1e3\n")
     for _ in range(2):
         load_typed_csv(str(path), QUARTERLY_FIGURES, "figures", store)
-    assert sorted(rows_of(spark.table("figures"))) == [("", 1, 2, 3), ("Q1", 2020, 7, Decimal("-1.5"))]
+    loaded = spark.table("figures")
+    assert sorted(rows_of(loaded)) == [("", 1, 2, 3), ("Q1", 2020, 7, Decimal("-1.5"))]
     assert sorted(rows_of(store.read("figures_quarantine"), "line_no", "reason")) == [
         (4, "wrong_field_count"),
         (5, "bad_Year"),

@@ -61,7 +61,8 @@ def test_equal_customers_form_one_segment(spark, customers):
 
 def test_offers_are_new_ranked_and_beat_the_best_sellers(spark, data_dir, medium_dir):
     owned, bought_later = defaultdict(set), set()
-    purchases = "SELECT customer_id, product_id, order_date FROM order_details WHERE quantity_ordered > 0"
+    purchases = """
+        SELECT customer_id, product_id, order_date FROM order_details WHERE quantity_ordered > 0"""
     for customer, product, day in duck(data_dir).sql(purchases).fetchall():
         if day < SECOND_HALF:
             owned[customer].add(product)
@@ -85,8 +86,8 @@ def test_offers_are_new_ranked_and_beat_the_best_sellers(spark, data_dir, medium
         naive_hits += sum((customer, product) in bought_later for product in eligible[:10])
     if data_dir == medium_dir:
         assert hits > 1.15 * naive_hits
-        blind = recommend(model_before(spark, data_dir, SECOND_HALF).lines.repartition(3), SECOND_HALF)
-        assert sorted(rows_of(blind)) == result
+        earlier = model_before(spark, data_dir, SECOND_HALF).lines.repartition(3)
+        assert sorted(rows_of(recommend(earlier, SECOND_HALF))) == result
 
 
 def test_forecast_beats_the_mean_of_the_last_year(spark, data_dir, medium_dir):
@@ -96,7 +97,8 @@ def test_forecast_beats_the_mean_of_the_last_year(spark, data_dir, medium_dir):
                coalesce(sum(quantity_ordered) FILTER (date_trunc('month', order_date) = month), 0)
                    AS actual_units,
                coalesce(sum(quantity_ordered)
-                   FILTER (order_date BETWEEN '2022-07-01' AND '2023-06-30'), 0) / 12 AS baseline_units
+                   FILTER (order_date BETWEEN '2022-07-01' AND '2023-06-30'), 0) / 12
+                   AS baseline_units
         FROM order_details JOIN model_products USING (product_id),
              range(DATE '2023-07-01', DATE '2024-01-01', INTERVAL 1 MONTH) months (month)
         GROUP BY product_category_id, month
@@ -111,7 +113,8 @@ def test_forecast_beats_the_mean_of_the_last_year(spark, data_dir, medium_dir):
 
 
 @pytest.mark.parametrize(
-    "history, expected", [([10, 20, 30], [40, 50]), ([5], [5, 5]), ([9, 5, 1], [0, 0]), ([-4], [0, 0])]
+    "history, expected",
+    [([10, 20, 30], [40, 50]), ([5], [5, 5]), ([9, 5, 1], [0, 0]), ([-4], [0, 0])],
 )
 def test_forecast_continues_a_straight_line_down_to_zero(spark, history, expected):
     first = 13 - len(history)
@@ -125,7 +128,8 @@ def test_lapse_risk_separates_those_who_lapsed(spark, data_dir, medium_dir):
     result = queries.customer_lapse_risk(spark, data_dir)
     statement = """
         SELECT customer_id,
-               DATE '2023-10-01' - max(order_date) FILTER (order_date < '2023-10-01') AS days_silent,
+               DATE '2023-10-01' - max(order_date) FILTER (order_date < '2023-10-01')
+                   AS days_silent,
                NOT bool_or(order_date BETWEEN '2023-10-01' AND '2023-12-29') AS lapsed
         FROM order_details
         GROUP BY customer_id

@@ -14,28 +14,12 @@ from orderloom.plans.report_pack import publish_report_pack
 from orderloom.quality.faults import RejectedInput
 from orderloom.quality.integrity import IntegrityError, audit_model
 from orderloom.reports.sales import SalesReports
-from orderloom.schemas import COUNTRY, CUSTOMER, EXPORT_HEADERS, EXPORT_RECORDS, MODEL_TABLES, REGION
+from orderloom.schemas import COUNTRY, CUSTOMER, EXPORT_RECORDS, MODEL_TABLES, REGION
 from orderloom.sources.folder import read_model
 from orderloom.sources.stored_model import open_model
+from tests.example import EXAMPLE, FAULTY, write_export
 from tests.support import bag, frame, model_of, record, rows_of
 
-# A repeated name, conflicting region, price and description, tied totals and exact halves.
-EXAMPLE = [
-    "Zoe de Vries|1 Canal St|Leeds|UK|British Isles|Tea;Jam;Tea|Drinks;Spreads;Drinks"
-    "|Hot;Sweet;Cold|2.5;1.15;9|1;50;1|20200105;20200115;20200125",
-    "Al Ng|2 Main St|Austin|USA|North America|Jam|Spreads|Sweet|1.15|2|20200401",
-    "Bo Li|3 Quay Rd|Cork|Ireland|British Isles|Tea;Tea|Drinks;Drinks|Hot;Hot|2.5;2.5|12;13"
-    "|20210110;20210110",
-    "Al Ng|4 Oak Ave|Boise|USA|Americas|Tea|Drinks|Hot|2.5|4|20200331",
-]
-# Made up to be faulty.
-FAULTY = ["Mono|5 Elm|Cork|Ireland|Isles|Tea|Drinks|Hot|2.5|x|20200230", '"Cy Do|6 Elm']
-
-
-def write_export(path, lines):
-    path.write_text("\n".join(["|".join(EXPORT_HEADERS.values()), *lines]).replace("|", "\t"))
-    return str(path)
-
 
 def example_records(spark, lines=EXAMPLE):
     rows = [(number, *line.split("|")) for number, line in enumerate(lines)]
@@ -118,7 +102,7 @@ def test_report_files_are_in_report_order(example, store):
     files = [file.read_text().splitlines() for file in sorted(Path(folder).glob("*.csv"))]
     assert {lines[0] for lines in files} == {"Name,Total"}
     rows = [line for lines in files for line in lines[1:]]
-    assert rows == ["Bo Li,62.5", "Zoe de Vries,62.5", "Al Ng,10.0"]
+    assert rows == ["Bo Li,62.50", "Zoe de Vries,62.50", "Al Ng,10.00"]
 
 
 @pytest.mark.parametrize("load", [normalize.normalize_export_files, flatten.flatten_export_files])
@@ -149,7 +133,8 @@ def test_a_load_that_fails_is_resumed_without_touching_finished_tables(
     folders = set(Path(store.root).glob("*/*/"))
 
     normalize.build_model(example_records(spark), store)
-    assert {new.parent.name for new in set(Path(store.root).glob("*/*/")) - folders} == {"OrderDetail"}
+    [written_now] = set(Path(store.root).glob("*/*/")) - folders
+    assert written_now.parent.name == "OrderDetail"
     for table in MODEL_TABLES:
         assert bag(store.read(table.name)) == bag(example.read(table.name))
 
@@ -223,7 +208,8 @@ def test_flattening_again_replaces_the_files(spark, store, tmp_path):
     text = "".join(file.read_text() for file in Path(folder).glob("*.csv"))
     assert "Al Ng,4 Oak Ave,Boise,USA,Americas,Tea,Drinks,Hot,2.5000,4,2020-03-31\n" in text
     orders = flatten.load_flat_files([folder], store)
-    assert orders.selectExpr("sum(product_unit_price * quantity_ordered)").first()[0] == Decimal("143.8")
+    [total] = orders.selectExpr("sum(product_unit_price * quantity_ordered)").first()
+    assert total == Decimal("143.8")
 
 
 def test_unresolved_lines_are_kept_and_quarantined(spark, store, example):

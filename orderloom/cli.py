@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schemas
@@ -15,14 +16,14 @@ from orderloom.assistant.answers import answer_replies
 from orderloom.assistant.console import SqlConsole, StatementRefused, flat_console
 from orderloom.assistant.translate import translate_questions
 from orderloom.catalog import QUERIES
-from orderloom.plans import denormalize, flatten, merge_feed, normalize
-from orderloom.plans.merge_customers import merge_customers
+from orderloom.plans import denormalize, flatten, merge_customers, merge_feed, normalize
 from orderloom.plans.report_pack import publish_report_pack
 from orderloom.quality.faults import RejectedInput
 from orderloom.quality.integrity import IntegrityError, require_integrity
 from orderloom.scratch import release_scratch
 from orderloom.session import build_session
 from orderloom.sources.database import Database
+from orderloom.sources.folder import stream_files
 from orderloom.sources.store import MissingTable, Store
 from orderloom.sources.stored_model import QUARTERLY_SALES, open_model
 from orderloom.streaming import runner
@@ -32,6 +33,8 @@ from orderloom.streaming.records import CustomerOrders, FlatOrders
 
 SHOWN_ROWS = 50
 
+_INPUT_ERRORS = (RejectedInput, IntegrityError, StatementRefused, MissingTable, AnalysisException)
+
 # Each streaming job with the columns of its input, and whether it looks things up in the model.
 _STREAMS = {
     "flat-orders": (FlatOrders, schemas.EXPORT_RECORDS, False),
@@ -61,15 +64,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         return execute(spark, args)
     finally:
-        release_scratch(spark)
+        release_scratch()
 
 
 def execute(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a parsed command. Problems with the input are reported briefly, with exit status 1."""
     try:
         args.command(spark, args)
-    except (RejectedInput, IntegrityError, StatementRefused, MissingTable) as error:
-        print(f"error: {error}", file=sys.stderr)
+    except _INPUT_ERRORS as error:
+        print("error:", str(error).strip().partition("\n")[0], file=sys.stderr)
         return 1
     return 0
 
@@ -118,13 +121,17 @@ def build_parser() -> argparse.ArgumentParser:
 def _normalize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load packed export files into the six tables of the model."""
     normalize.normalize_export_files(spark, args.input, args.store, strict=args.strict)
-    _present(normalize.summarize_build(Store(spark, args.store)))
+    store = Store(spark, args.store)
+    _present(normalize.summarize_build(store))
+    _mention_quarantine(store, normalize.QUARANTINE)
 
 
 def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write packed export files as CSV files with one row per order line."""
     rows = flatten.flatten_export_files(spark, args.input, args.store, strict=args.strict)
-    print(f"{rows} rows written to", *Store(spark, args.store).folders(flatten.FLAT_FILES))
+    store = Store(spark, args.store)
+    print(f"{rows} rows written to", *store.folders(flatten.FLAT_FILES))
+    _mention_quarantine(store, flatten.QUARANTINE)
 
 
 def _load_flat(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -160,8 +167,9 @@ def _from_database(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge_customers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the customers of Parquet export records, keeping existing ids."""
-    records = _parquet(spark, args.input, schemas.EXPORT_RECORDS)
-    _present(merge_customers(records, Store(spark, args.store)).groupBy("outcome").count())
+    records, store = _parquet(spark, args.input, schemas.EXPORT_RECORDS), Store(spark, args.store)
+    _present(merge_customers.merge_customers(records, store).groupBy("outcome").count())
+    _mention_quarantine(store, merge_customers.QUARANTINE)
 
 
 def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -171,6 +179,7 @@ def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:
         merge_feed.store_quarterly_sales(store)
     merged = merge_feed.merge_feed(_parquet(spark, args.input, schemas.ORDER_FEED), store)
     print(f"{merged.changed_lines.count()} lines and {merged.moved_totals.count()} totals changed")
+    _mention_quarantine(store, merge_feed.QUARANTINE)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -199,10 +208,9 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one read-only query on the model's tables and on orders."""
+    """Run one read-only query on the tables of a store, quarantines included."""
     store = Store(spark, args.store)
-    names = [flatten.FLAT_TABLE, *(table.name for table in schemas.MODEL_TABLES)]
-    tables = {name: store.read(name) for name in names if name in store}
+    tables = {name: store.read(name) for name in store.tables if name.isidentifier()}
     if not tables:
         raise MissingTable(store.root, "to query")
     _present(SqlConsole(tables).query(args.text), args.save)
@@ -229,7 +237,7 @@ def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Catch a streaming job up with a folder of Parquet files, or keep it running."""
     job, columns, needs_model = _STREAMS[args.job]
-    inputs = [spark.readStream.schema(schemas.ddl(columns)).parquet(args.input)]
+    inputs = [stream_files(spark, args.input, columns)]
     if needs_model:
         if not args.store:
             raise SystemExit(f"error: {args.job} needs --store")
@@ -250,6 +258,11 @@ def _database(settings: str) -> Database:
     return Database(**json.loads(Path(settings).read_text(encoding="utf-8")))
 
 
+def _mention_quarantine(store: Store, name: str) -> None:
+    if rows := store.read(name).count():
+        print(f"{rows} set aside in the table {name}")
+
+
 def _present(rows: DataFrame, folder: str | None = None) -> None:
     if folder:
         rows.write.parquet(folder)

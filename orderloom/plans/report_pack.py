@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import shown
 from orderloom.model import SalesModel
 from orderloom.operators.combine import union_all
 from orderloom.reports.sales import SalesReports
@@ -30,7 +31,7 @@ def publish_report_pack(model: SalesModel, store: Store, customers: Sequence[str
     written = store.stage_together(writes)
     manifest = union_all(_entry(name, store.load(version)) for name, version in written.items())
     store.publish(written | {MANIFEST: store.stage(MANIFEST, manifest.repartition(1), "csv")})
-    return store.read(MANIFEST)
+    return store.read(MANIFEST).withColumn("value_sum", shown("value_sum"))
 
 
 def _stage(store: Store, name: str, report: DataFrame) -> Version:
@@ -46,5 +47,5 @@ def _stage(store: Store, name: str, report: DataFrame) -> Version:
 def _entry(name: str, report: DataFrame) -> DataFrame:
     [value] = set(_VALUE_COLUMNS) & set(report.columns)
     return report.selectExpr(
-        f"'{name}' AS report", "count(*) AS row_count", f"double(sum({value})) AS value_sum"
+        f"'{name}' AS report", "count(*) AS row_count", f"sum({value}) AS value_sum"
     )

@@ -13,12 +13,13 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from orderloom.sources.filesystem import FileSystem
+from orderloom.sources.filesystem import OwnFolder
 from orderloom.sources.store import Store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"orderloom-{uuid4().hex}"
+# This process's folder under each shared folder that it has used.
+_run_folders: dict[str, OwnFolder] = {}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -48,13 +49,14 @@ def materialize_with(
     return materialize(rows.observe(observation, *named), label), observation.get
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the one folder that this process made for its intermediate tables.
+def release_scratch() -> None:
+    """Remove the folder that this process made for its intermediate tables.
 
     DataFrames that still read from it stop working, so call this once results are stored.
     """
-    root = _run_root(spark)
-    FileSystem(spark, root).remove_tree(root)
+    while _run_folders:
+        _, folder = _run_folders.popitem()
+        folder.remove()
 
 
 def _run_root(spark: SparkSession) -> str:
@@ -64,7 +66,7 @@ def _run_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         shared = _single_machine_folder().name
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    return _run_folders.setdefault(shared, OwnFolder(spark, shared)).path
 
 
 @cache

@@ -44,5 +44,13 @@ class FileSystem:
         if self.exists(path) or not self._files.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
-    def remove_tree(self, path: str) -> None:
-        self._files.delete(self._path(path), True)
+
+class OwnFolder(FileSystem):
+    """A new, uniquely named folder under `parent`: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/orderloom-{uuid4().hex}"
+
+    def remove(self) -> None:
+        self._files.delete(self._path(self.path), True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schemas
@@ -52,7 +54,13 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Read a table as a stream: the files it has now, then those that arrive."""
-    reader = spark.readStream.schema(schemas.ddl(TABLES[name]))
     # A file stream takes a directory or a pattern; the braces let a single file match too.
-    pattern = f"{data_dir}/{{{name}}}.parquet"
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return stream_files(spark, f"{data_dir}/{{{name}}}.parquet", TABLES[name], batch_bytes)
+
+
+def stream_files(
+    spark: SparkSession, path: str, columns: Mapping[str, str], batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Read the Parquet files that arrive in a folder as a stream with declared columns."""
+    reader = spark.readStream.schema(schemas.ddl(columns))
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)

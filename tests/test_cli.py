@@ -26,7 +26,10 @@ def test_from_export_files_to_reports(spark, command, tmp_path, awkward_dir):
     store = ["--store", tmp_path / "store"]
     assert "hasnotable" in command("audit", *store, status=1)
     assert "bad_date" in command("normalize", "--input", export, *store, "--strict", status=1)
-    assert "|OrderDetail|6|6|1|" in command("normalize", "--input", export, *store)
+    loaded = command("normalize", "--input", export, *store)
+    assert "|OrderDetail|6|6|1|" in loaded and "2setaside" in loaded
+    assert "|Mono|" in command("sql", *store, "SELECT customer_name FROM model_quarantine")
+    assert "UNRESOLVED_COLUMN" in command("sql", *store, "SELECT Profit FROM Product", status=1)
     manifest = command("reports", *store, "--output", tmp_path / "pack", "--customer", "Bo Li")
     assert "|customer_total|1|62.5|" in manifest
     assert "export_tsv" in command("export", *store, "--output", tmp_path / "export")

@@ -119,7 +119,8 @@ def test_basket_counts_equal_those_of_all_pairs(spark, contents, tile_size):
     baskets = baskets_of(spark, contents, tile_size)
     shared = Counter(pair for items in contents for pair in combinations(sorted(items), 2))
     assert baskets.count == len(contents)
-    assert dict(rows_of(baskets.partner_counts())) == Counter(item for pair in shared for item in pair)
+    partners = Counter(item for pair in shared for item in pair)
+    assert dict(rows_of(baskets.partner_counts())) == partners
     for least in (1, 3):
         expected = [(*pair, count) for pair, count in shared.items() if count >= least]
         assert bag(baskets.frequent_pairs(least)) == Counter(expected)

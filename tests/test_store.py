@@ -98,7 +98,7 @@ def test_scratch_space_is_in_the_shared_folder_and_only_it_is_released(spark):
     own = Path(scratch_folder(spark, "any")).parent
     assert rows_of(materialize(spark.range(1), "numbers")) == [(0,)]
     assert own.parent == shared and own.exists()
-    release_scratch(spark)
+    release_scratch()
     assert (shared / "theirs").exists() and not own.exists()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.evaluation import once
 from orderloom.scratch import materialize_with
 
+_WORD = r"-[0-9]+|[\p{L}\p{M}\p{N}]+|[<>=%]|!="
 _REVENUE = "SUM(product_unit_price * quantity_ordered) AS total_sales"
 _NUMBERS = "one two three four five six seven eight nine ten eleven twelve".split()
 _MONTHS = "january|february|march|april|may|june|july|august|september|october|november|december"
@@ -68,7 +69,7 @@ _PHRASES = {
 
 def request_of(question: Column | str) -> Column:
     """A question reduced to what it asks: lower case, without courtesies and punctuation."""
-    words = F.regexp_extract_all(F.lower(question), F.lit(r"(-?[\p{L}\p{M}\p{N}]+|[<>=%]|!=)"))
+    words = F.regexp_extract_all(F.lower(question), F.lit(_WORD), 0)
     text = F.regexp_replace(F.array_join(words, " "), f"(?<![^ ])(?:{_COURTESY})(?: |$)", "")
     return F.trim(text)
 

@@ -14,6 +14,7 @@ from orderloom.assistant.replies import ID_COLUMNS, clean_sql
 from orderloom.assistant.statements import statement_id, try_statements
 from orderloom.functions.evaluation import once
 from orderloom.operators.combine import union_all
+from orderloom.operators.partitioning import spread
 from orderloom.operators.picking import keep_first, keep_last
 from orderloom.schemas import FLAT_ORDERS
 from orderloom.scratch import materialize
@@ -80,8 +81,7 @@ def _ask(requests: DataFrame, model: LanguageModel) -> DataFrame:
             yield batch[["request"]].assign(reply=list(model(batch["prompt"].tolist())))
 
     prompts = requests.select("request", F.concat(F.lit(INSTRUCTIONS), "question").alias("prompt"))
-    spread = prompts.repartition(requests.sparkSession.sparkContext.defaultParallelism)
-    replies = spread.mapInPandas(complete, "request string, reply string")
+    replies = spread(prompts, "request").mapInPandas(complete, "request string, reply string")
     return replies.select("request", clean_sql("reply").alias("sql_text"))
 
 

@@ -18,6 +18,8 @@ from orderloom.scratch import materialize, materialize_with
 from orderloom.session import run_together
 
 _LIST = ["general", "taste"]
+# A customer who has to read far down a list does so in pages, which different tasks take.
+_PAGE = 256
 
 
 def recommend(lines: DataFrame, before: date, offers: int = 10) -> DataFrame:
@@ -65,8 +67,8 @@ def _tastes(
     expected = F.expr("double(customer_lines) * product_lines") / F.lit(all_lines)
     excess = F.col("lines") * F.log(F.col("lines") / expected)
     champions = (
-        purchases.join(customers, "customer_id")
-        .join(products, "product_id")
+        purchases.join(products, "product_id")
+        .join(customers, "customer_id")
         .groupBy("product_id", "product_reach")
         .agg(F.max(F.struct(excess, "customer_id")).customer_id.alias("taste"))
     )
@@ -113,7 +115,9 @@ def _candidates(tastes: DataFrame, lists: DataFrame, offers: int) -> DataFrame:
         .toDF("customer_id", "owned", "length", *_LIST)
         .where(f"NOT general OR length < owned + {offers}")
     )
-    places = readers.withColumn("place", F.expr(f"explode(sequence(1, owned + {offers}))"))
+    pages = readers.withColumn("page", F.expr(f"explode(sequence(1, owned + {offers}, {_PAGE}))"))
+    on_page = F.expr(f"explode(sequence(page, least(page + {_PAGE - 1}, owned + {offers})))")
+    places = spread(pages, "customer_id", "page").withColumn("place", on_page)
     return (
         places.join(lists.hint("shuffle_hash"), [*_LIST, "place"])
         .groupBy("customer_id", "product_id")

@@ -1,41 +1,68 @@
 """Exact co-occurrence counts over baskets of any size.
 
-Two things keep a wide basket from costing the square of its size in one task. It is cut into
-tiles of bounded size, which meet each other in different tasks. And an item's widest baskets are
-not expanded for it at all, only probed: a pair that shares k baskets must also meet outside any
-k - 1 of them (the prefix filter of Chaudhuri, Ganti and Kaushik, ICDE 2006).
+In a narrow basket an item meets a bounded number of others, so listing those meetings is linear
+in the input. The pairs of a wide basket are never listed or shuffled. Items are hashed into
+blocks instead, and each cell of the block grid gets the two slices of every wide basket that it
+needs and counts its own pairs in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from math import ceil, sqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from orderloom.operators import basket_cells
+from orderloom.operators.joins import join_summary
+from orderloom.operators.partitioning import spread
 from orderloom.scratch import materialize, materialize_with
 
-TILE_SIZE = 64
+NARROW_SIZE = 32
+# The grid is made fine enough for a cell to have about this much work.
+MEETINGS_PER_CELL = 4_000_000
+
+# Tasks get the module itself, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(basket_cells)
 
 
 class Baskets:
-    """The distinct values of the column `item` per `key`, stored as arrays of about `tile_size`."""
+    """The distinct values of the id column `item` per `key`.
+
+    `tiles` holds them as arrays: one for a basket of up to `narrow_size` items, and several of
+    about that size for a wider one.
+    """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], item: str, tile_size: int = TILE_SIZE):
+    def __init__(
+        self, rows: DataFrame, key: Sequence[str], item: str, narrow_size: int = NARROW_SIZE
+    ):
         self.key = list(key)
         rows = rows.select(*key, F.col(item).alias("item"))
-        wide, wide_count = _wide_baskets(rows, self.key, tile_size)
+        wide, self._wide_count = _wide_baskets(rows, self.key, narrow_size)
+        tile = F.expr(f"pmod(xxhash64(item), ceil(wide_size / {narrow_size}))")
         tiles = (
             rows.join(wide, self.key, "left")
-            .withColumn("tiles", F.expr(f"coalesce(ceil(wide_size / {tile_size}), 1)"))
-            .groupBy(*key, "wide_size", "tiles", F.expr("pmod(xxhash64(item), tiles) AS tile"))
+            .groupBy(*key, "wide_size", tile)
             .agg(F.collect_set("item").alias("items"))
-            .selectExpr(*key, "coalesce(wide_size, size(items)) AS size", "tiles", "tile", "items")
+            .selectExpr(
+                *key,
+                "wide_size IS NOT NULL AS is_wide",
+                "coalesce(wide_size, size(items)) AS size",
+                "items",
+            )
+        )
+        self.tiles, seen = materialize_with(
+            tiles,
+            "tiles",
+            narrow=F.expr("count_if(NOT is_wide)"),
+            meetings=F.expr("sum(double(size) * size(items))"),
+            widest=F.max("size"),
         )
-        self.tiles, seen = materialize_with(tiles, "tiles", narrow=F.expr("count_if(tiles = 1)"))
-        self.count = seen["narrow"] + wide_count
-        self._has_wide = wide_count > 0
+        self.count = seen["narrow"] + self._wide_count
+        self._meetings, self._widest = seen["meetings"], seen["widest"]
 
     @property
     def members(self) -> DataFrame:
@@ -48,75 +75,83 @@ class Baskets:
         totals = F.count("*").alias("baskets"), F.expr("sum(size - 1) AS meetings")
         return materialize(self.members.groupBy("item").agg(*totals), "items")
 
+    def pooled(self, values: DataFrame) -> DataFrame:
+        """Sum each item's `value` per basket, then those sums per `item` over its baskets."""
+        valued = self.members.join(values, "item")
+        pools = valued.groupBy(*self.key).agg(F.sum("value").alias("pool"))
+        join = join_summary if self._wide_count else DataFrame.join
+        shares = join(self.tiles, pools, self.key).select(F.explode("items").alias("item"), "pool")
+        return shares.groupBy("item").agg(F.sum("pool").alias("pooled"))
+
     def frequent_pairs(self, min_shared: int) -> DataFrame:
         """Items `a` < `b` that have `shared` at least `min_shared` baskets."""
-        probed = self._widest(min_shared - 1)
-        meetings = self._meetings(probed).where("a < b")
-        met = meetings.groupBy("a", "b").agg(F.count("*").alias("shared"))
-        if probed is not None:
-            spare = probed.groupBy("a").agg(F.count("*").alias("spare"))
-            hopeful = met.join(materialize(spare, "spare"), "a", "left").where(
-                f"shared + coalesce(spare, 0) >= {min_shared}"
-            )
-            met = materialize(hopeful.drop("spare"), "pairs")
-            found = self._probe(met, probed).selectExpr("a", "b", "1L AS shared")
-            met = met.unionByName(found).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-        return met.where(F.col("shared") >= min_shared)
+        pairs = self._narrow_pairs()
+        if not self._wide_count:
+            return pairs.where(F.col("shared") >= min_shared)
+        # A cell and its mirror image hold the same pairs, so half of the grid is enough.
+        cells = self._grid(pairs, probing=min_shared > 1).where("x <= y")
+        return _by_cell(cells).applyInArrow(
+            lambda cell: basket_cells.frequent_pairs(cell, min_shared),
+            "a bigint, b bigint, shared bigint",
+        )
 
     def partner_counts(self) -> DataFrame:
-        """Per `item` that shares a basket: the number of its distinct `partners`.
-
-        An item's widest basket counts by its size; other partners count unless they are in it.
-        """
-        probed = self._widest(1)
-        met = self._meetings(probed).where("a != b").distinct()
-        counts = met.selectExpr("a", "1L AS partners")
-        if probed is not None:
-            counts = counts.union(probed.selectExpr("a", "size - 1")).union(
-                self._probe(met, probed).selectExpr("a", "-1L")
-            )
-        return counts.groupBy("a").sum("partners").toDF("item", "partners")
-
-    def _widest(self, count: int) -> DataFrame | None:
-        """For each item `a`, its `count` widest baskets of several tiles; None without any."""
-        if not (self._has_wide and count):
-            return None
-        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), *self.key))
-        placed = self.members.where("tiles > 1").withColumn("place", place)
-        widest = placed.where(F.col("place") <= count).selectExpr(*self.key, "item AS a", "size")
-        return materialize(widest, "widest")
-
-    def _meetings(self, probed: DataFrame | None) -> DataFrame:
-        """Items `a` and `b` once per basket with both, except the baskets `probed` for `a`."""
-        facing = self.tiles.where("tiles = 1 AND size > 1").selectExpr("items AS own", "items")
-        if self._has_wide:
-            facing = facing.unionByName(self._facing_tiles(probed))
-        return facing.withColumn("a", F.explode("own")).selectExpr("a", "explode(items) AS b")
-
-    def _facing_tiles(self, probed: DataFrame | None) -> DataFrame:
-        """What is to be expanded of each tile of a wide basket, beside each of its tiles."""
-        expanded = self.members.where("tiles > 1").withColumnRenamed("item", "a")
-        if probed is not None:
-            expanded = expanded.join(probed, [*self.key, "a"], "anti")
-        # These rows are small but expand a lot, so their spread is fixed, not left to their size.
-        tasks = int(self.tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        """Per `item` that shares a basket: the number of its distinct `partners`."""
+        pairs = self._narrow_pairs()
+        if not self._wide_count:
+            ends = pairs.selectExpr("stack(2, a, b) AS item")
+            return ends.groupBy("item").agg(F.count("*").alias("partners"))
+        # An item meets itself in a wide basket, so all are made to, and one is taken off.
+        selves = self.items.where("meetings > 0").selectExpr("item AS a", "item AS b", "1L")
+        cells = self._grid(pairs.union(selves), probing=True)
+        reach = _by_cell(cells).applyInArrow(basket_cells.item_reach, "item bigint, reach bigint")
+        return reach.groupBy("item").agg(F.expr("sum(reach) - 1 AS partners"))
+
+    def _narrow_pairs(self) -> DataFrame:
+        """Items `a` < `b` with the number of narrow baskets they have `shared`."""
         return (
-            expanded.groupBy(*self.key, "tiles", F.col("tile").alias("own_tile"))
-            .agg(F.collect_list("a").alias("own"))
-            .withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-            .join(self.tiles, [*self.key, "tile"])
-            .repartition(tasks, *self.key, "own_tile", "tile")
-            .select("own", "items")
+            self.tiles.where("NOT is_wide AND size > 1")
+            .withColumn("a", F.explode("items"))
+            .withColumn("b", F.explode("items"))
+            .where("a < b")
+            .groupBy("a", "b")
+            .agg(F.count("*").alias("shared"))
         )
 
-    def _probe(self, pairs: DataFrame, probed: DataFrame) -> DataFrame:
-        """Each of `pairs` once per basket that was `probed` for `a` and holds `b`."""
-        holders = self.members.where("tiles > 1").withColumnRenamed("item", "b")
-        return pairs.join(probed, "a").join(holders, [*self.key, "b"], "semi")
+    def _grid(self, pairs: DataFrame, *, probing: bool) -> DataFrame:
+        """The wide baskets and the counted `pairs` as rows of the cells `x`, `y` that need them."""
+        work = self._meetings - (self._widest**2 if probing else 0)
+        cells = max(work / MEETINGS_PER_CELL, pairs.sparkSession.sparkContext.defaultParallelism)
+        blocks = ceil(max(sqrt(cells), self._widest / MEETINGS_PER_CELL))
+
+        def block(item: str) -> Column:
+            return F.pmod(F.xxhash64(item), F.lit(blocks))
+
+        sliced = self.members.where("is_wide").groupBy(*self.key, block("item").alias("block"))
+        in_order = F.sort_array(F.collect_list("item")).alias("items")
+        slices = materialize(sliced.agg(in_order), "slices")
+        own, other = slices.toDF(*self.key, "x", "own"), slices.toDF(*self.key, "y", "other")
+        # Blocks are paired before their items are attached, so one basket's copies are spread.
+        wide = (
+            own.drop("own")
+            .join(other.drop("other"), self.key)
+            .join(own, [*self.key, "x"])
+            .join(other, [*self.key, "y"])
+            .selectExpr("x", "y", "own", "other", "1L AS weight")
+        )
+        links = pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared")
+        single = links.select(block("a"), block("b"), F.array("a"), F.array("b"), "shared")
+        return wide.union(single)
+
+
+def _by_cell(rows: DataFrame) -> GroupedData:
+    """Equal rows are merged first, so that an item or pair in most baskets cannot flood a cell."""
+    merged = rows.groupBy("x", "y", "own", "other").agg(F.sum("weight").alias("weight"))
+    return spread(merged, "x", "y").groupBy("x", "y")
 
 
-def _wide_baskets(rows: DataFrame, key: list[str], tile_size: int) -> tuple[DataFrame, int]:
-    """The baskets that need several tiles with their `wide_size`, and how many there are.
+def _wide_baskets(rows: DataFrame, key: list[str], narrow_size: int) -> tuple[DataFrame, int]:
+    """The baskets with more than `narrow_size` items, as `wide_size`, and how many there are.
 
     Counting rows is much cheaper than counting distinct items, and rules out nearly all baskets.
     """
@@ -124,7 +159,7 @@ def _wide_baskets(rows: DataFrame, key: list[str], tile_size: int) -> tuple[Data
     def above_limit(candidates: DataFrame, size: Column) -> tuple[DataFrame, int]:
         sizes = candidates.groupBy(*key).agg(size.alias("wide_size"))
         found, seen = materialize_with(
-            sizes.where(F.col("wide_size") > tile_size), "wide-baskets", count=F.count("*")
+            sizes.where(F.col("wide_size") > narrow_size), "wide-baskets", count=F.count("*")
         )
         return found, seen["count"]
 

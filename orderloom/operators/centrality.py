@@ -53,15 +53,7 @@ def _with_effect(state: DataFrame, baskets: Baskets, damping: float) -> DataFram
     Links are never listed. Each basket sums what its items send, and an item receives the sums of
     its baskets less its own part, so a pass costs as much as the baskets have items.
     """
-    sent = state.selectExpr("item", "direction / meetings AS sent")
-    sending = baskets.members.join(sent, "item")
-    pools = sending.groupBy(*baskets.key).agg(F.sum("sent").alias("pool"))
-    pooled = (
-        baskets.tiles.join(pools, baskets.key)
-        .select(F.explode("items").alias("item"), "pool")
-        .groupBy("item")
-        .agg(F.sum("pool").alias("pooled"))
-    )
+    pooled = baskets.pooled(state.selectExpr("item", "direction / meetings AS value"))
     received = F.expr("pooled - baskets * direction / meetings")
     effect = F.col("direction") - damping * received
     return state.join(pooled, "item").withColumn("effect", effect).drop("pooled")

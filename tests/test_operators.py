@@ -103,25 +103,25 @@ def test_components_of_a_chain_a_star_and_a_ring(spark):
 
 @pytest.fixture
 def contents():
-    """Baskets of all sizes, a chain of pairs hanging off them, and an item without partners."""
+    """Baskets of all sizes, some repeated; a chain of pairs; and an item without partners."""
     random = Random(3)
     mixed = [random.sample(range(60), size) for size in [55, 40, 40, 17, 9, 9, *[1, 2, 3, 4] * 15]]
-    return [*mixed, *([item, item + 1] for item in range(59, 66)), [99]]
+    return [*mixed, *mixed[1:5], mixed[4], *([item, item + 1] for item in range(59, 66)), [99]]
 
 
-def baskets_of(spark, contents, tile_size):
+def baskets_of(spark, contents, narrow_size):
     rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
-    return Baskets(frame(spark, PAIR, rows + rows[::3]), ["key"], "value", tile_size)
+    return Baskets(frame(spark, PAIR, rows + rows[::3]), ["key"], "value", narrow_size)
 
 
-@pytest.mark.parametrize("tile_size", [4, 1000])
-def test_basket_counts_equal_those_of_all_pairs(spark, contents, tile_size):
-    baskets = baskets_of(spark, contents, tile_size)
+@pytest.mark.parametrize("narrow_size", [4, 1000])
+def test_basket_counts_equal_those_of_all_pairs(spark, contents, narrow_size):
+    baskets = baskets_of(spark, contents, narrow_size)
     shared = Counter(pair for items in contents for pair in combinations(sorted(items), 2))
     assert baskets.count == len(contents)
     partners = Counter(item for pair in shared for item in pair)
     assert dict(rows_of(baskets.partner_counts())) == partners
-    for least in (1, 3):
+    for least in (1, 3, 5):
         expected = [(*pair, count) for pair, count in shared.items() if count >= least]
         assert bag(baskets.frequent_pairs(least)) == Counter(expected)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -34,8 +34,9 @@ def publish_report_pack(model: SalesModel, store: Store, customers: Sequence[str
     return store.read(MANIFEST).withColumn("value_sum", shown("value_sum"))
 
 
-def _stage(store: Store, name: str, report: DataFrame) -> Version:
+def _stage(store: Store, name: str, make_report: Callable[[], DataFrame]) -> Version:
     """Write figures as plain decimals; a large double would be written with an exponent."""
+    report = make_report()
     figures = {
         column: F.col(column).cast("decimal(38,2)" if column in _VALUE_COLUMNS else PRICE)
         for column, kind in report.dtypes

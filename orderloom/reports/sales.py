@@ -6,8 +6,9 @@ and ranks are always taken before rounding. Entities without order lines never a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,21 +33,23 @@ class SalesReports:
     def __init__(self, model: SalesModel, *, share_totals: bool = False):
         self._model = model
         self._share_totals = share_totals
+        self._written: dict[str, DataFrame] = {}
+        self._lock = Lock()
 
-    def all(self, customers: Sequence[str]) -> dict[str, DataFrame]:
-        """Every report by name; `customers` goes to the two that take customer names."""
+    def all(self, customers: Sequence[str]) -> dict[str, Callable[[], DataFrame]]:
+        """A function for every report, by name; `customers` goes to the two that take names."""
         return {
-            "customer_order_lines": self.customer_order_lines(*customers),
-            "customer_total": self.customer_total(*customers),
-            "sales_by_customer": self.sales_by_customer(),
-            "sales_by_region": self.sales_by_region(),
-            "sales_by_country": self.sales_by_country(),
-            "country_rank_in_region": self.country_rank_in_region(),
-            "top_country_per_region": self.top_country_per_region(),
-            "quarterly_customer_sales": self.quarterly_customer_sales(),
-            "top_customers_per_quarter": self.top_customers_per_quarter(),
-            "month_sales_rank": self.month_sales_rank(),
-            "longest_order_gap": self.longest_order_gap(),
+            "customer_order_lines": partial(self.customer_order_lines, *customers),
+            "customer_total": partial(self.customer_total, *customers),
+            "sales_by_customer": self.sales_by_customer,
+            "sales_by_region": self.sales_by_region,
+            "sales_by_country": self.sales_by_country,
+            "country_rank_in_region": self.country_rank_in_region,
+            "top_country_per_region": self.top_country_per_region,
+            "quarterly_customer_sales": self.quarterly_customer_sales,
+            "top_customers_per_quarter": self.top_customers_per_quarter,
+            "month_sales_rank": self.month_sales_rank,
+            "longest_order_gap": self.longest_order_gap,
         }
 
     def customer_order_lines(self, *names: str) -> DataFrame:
@@ -144,7 +147,7 @@ class SalesReports:
         """The exact `amount` per `customer_id` and `quarter_start`."""
         return _sum_by(self._sales, "customer_id", quarter_start("order_date"))
 
-    @cached_property
+    @property
     def _sales(self) -> DataFrame:
         """Amounts by customer and date: single lines, or their monthly sums when shared."""
         lines = self._model.priced_lines.withColumn("rounded_amount", F.round("amount"))
@@ -152,13 +155,20 @@ class SalesReports:
             return lines
         months = lines.groupBy("customer_id", month_start("order_date").alias("order_date"))
         sums = [F.sum(name).alias(name) for name in ("amount", "rounded_amount")]
-        return materialize(months.agg(*sums), "monthly-sales")
+        return self._shared(months.agg(*sums), "monthly-sales")
 
-    @cached_property
+    @property
     def _countries(self) -> DataFrame:
         customers = _sum_by(self._sales, "customer_id").join(self._model.customers, "customer_id")
         countries = _sum_by(customers, "country_id").join(self._model.countries, "country_id")
-        return materialize(countries, "country-sales") if self._share_totals else countries
+        return self._shared(countries, "country-sales") if self._share_totals else countries
+
+    def _shared(self, totals: DataFrame, label: str) -> DataFrame:
+        """`totals`, written by whichever report asks first, even if several ask at once."""
+        with self._lock:
+            if label not in self._written:
+                self._written[label] = materialize(totals, label)
+            return self._written[label]
 
     def _lines_of(self, names: Sequence[str]) -> DataFrame:
         """Priced lines with their customer's `Name`; of namesakes, only the highest id counts.

@@ -68,7 +68,7 @@ def test_reports_of_the_worked_example(example):
         ("British Isles", "UK", 63, 1),
         ("North America", "USA", 10, 1),
     ]
-    assert {name: rows_of(report) for name, report in reports.items()} == {
+    assert {name: rows_of(report()) for name, report in reports.items()} == {
         "customer_order_lines": [
             ("Zoe de Vries", "Tea", date(2020, 1, 5), 2.5, 1, 2.5),
             ("Zoe de Vries", "Jam", date(2020, 1, 15), 1.15, 50, 57.5),

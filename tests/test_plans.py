@@ -108,4 +108,4 @@ def test_each_list_is_validated_once(spark, small_dir):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_reports_force_no_broadcast_and_run_no_python(spark, small_dir):
     for report in SalesReports(read_model(spark, small_dir)).all(["Orvane Teskwholt"]).values():
-        assert not re.search("Broadcast|Cartesian|Python", plan_of(report))
+        assert not re.search("Broadcast|Cartesian|Python", plan_of(report()))

@@ -1,4 +1,4 @@
-"""The learned models over a data folder, with cut-offs that leave later orders to judge them by."""
+"""The learned models over a data folder, with cut-offs that leave later orders to test them on."""
 
 from __future__ import annotations
 

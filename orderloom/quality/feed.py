@@ -15,7 +15,7 @@ ACCEPTED = "accepted"
 MESSAGE_ORDER = ("sent_at", "message_id")
 
 
-def judge_messages(feed: DataFrame, model: SalesModel) -> DataFrame:
+def with_verdict(feed: DataFrame, model: SalesModel) -> DataFrame:
     """Add `verdict`: the first rule of the fact table that a message breaks, or `accepted`."""
     missing = " OR ".join(f"{column} IS NULL" for column in ORDER_DETAIL.columns)
     verdict = F.expr(f"""CASE
@@ -34,12 +34,12 @@ def judge_messages(feed: DataFrame, model: SalesModel) -> DataFrame:
 
 def invalid_messages(feed: DataFrame, model: SalesModel) -> DataFrame:
     """The messages that are not accepted, with their `verdict`."""
-    return judge_messages(feed, model).where(F.col("verdict") != ACCEPTED)
+    return with_verdict(feed, model).where(F.col("verdict") != ACCEPTED)
 
 
 def winning_messages(feed: DataFrame, model: SalesModel) -> DataFrame:
     """Per `order_id`, the latest accepted message. A later message that is invalid is ignored."""
-    valid = judge_messages(feed, model).where(F.col("verdict") == ACCEPTED).drop("verdict")
+    valid = with_verdict(feed, model).where(F.col("verdict") == ACCEPTED).drop("verdict")
     return keep_last(valid, ["order_id"], MESSAGE_ORDER)
 
 

@@ -13,13 +13,13 @@ mentions AS (
     FROM places
     WHERE product_category IS NOT NULL AND description IS NOT NULL
 ),
-judged AS (
+checked AS (
     SELECT *, first_value(said) OVER (
                   PARTITION BY conflict_kind, natural_key ORDER BY record_no, place) AS kept_value
     FROM mentions SEMI JOIN loadable USING (record_no)
 )
 SELECT conflict_kind, natural_key, kept_value, count(DISTINCT said) AS distinct_values,
        count(*) AS occurrences, count(*) FILTER (said <> kept_value) AS overridden
-FROM judged
+FROM checked
 GROUP BY ALL
 HAVING distinct_values > 1

@@ -38,7 +38,7 @@ def load_typed_csv(path: str, columns: Mapping[str, str], view: str, store: Stor
     number and reason, to the table `<view>_quarantine` of `store`.
     """
     lines = parse_typed_lines(read_data_lines(store.spark, path), columns)
-    judged = lines.select("file_name", "line_no", "line_text", "reason")
-    store.write(f"{view}_quarantine", judged.where("reason IS NOT NULL"))
+    checked = lines.select("file_name", "line_no", "line_text", "reason")
+    store.write(f"{view}_quarantine", checked.where("reason IS NOT NULL"))
     lines.where("reason IS NULL").select(*columns).createOrReplaceTempView(view)
     return store.spark.table(view)

@@ -38,7 +38,7 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ValidatedFeed:
-    """Judge every message once, and append it to the table `accepted` or to `quarantine`."""
+    """Check every message once, and append it to the table `accepted` or to `quarantine`."""
 
     location: str
 

@@ -16,6 +16,8 @@ from orderloom.operators.combine import union_all
 from orderloom.schemas import MODEL_TABLES
 from orderloom.sources.stored_model import to_stored
 
+NOT_A_QUERY = "not a single query"
+
 _RESTRICTIONS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
 # Built-in functions that call arbitrary Java methods.
 _DISABLED_FUNCTIONS = ("reflect", "try_reflect", "java_method")
@@ -60,11 +62,11 @@ class SqlConsole:
         try:
             self._session.sql(f"DESCRIBE QUERY {text}", values)
         except ParseException as error:
-            raise StatementRefused(f"not a single query: {error.getMessage()}") from error
+            raise StatementRefused(f"{NOT_A_QUERY}: {error.getMessage()}") from error
         except AnalysisException as error:
             # A lone word is read as a column of a table called QUERY.
             if (error.getMessageParameters() or {}).get("relationName") == "`QUERY`":
-                raise StatementRefused("not a single query") from None
+                raise StatementRefused(NOT_A_QUERY) from None
             raise
 
 

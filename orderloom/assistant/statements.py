@@ -1,7 +1,8 @@
 """Trying every distinct statement of a table.
 
-Only the process that owns the session can submit SQL, so statement texts have to reach it. They
-are made distinct by Spark and fetched a chunk at a time; no log and no result is ever collected.
+Only the process that owns the session can submit SQL, so statement texts have to reach it. Spark
+first drops repeats and what cannot be a query, and the rest is fetched a chunk at a time. No log
+and no result is ever collected.
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.assistant.console import StatementRefused
+from orderloom.assistant.console import NOT_A_QUERY, StatementRefused
 from orderloom.scratch import scratch_folder
 from orderloom.session import run_together
 
 CHUNK_SIZE = 500
 
+# A query starts with one of these words, or else with a comment or a parenthesis.
+_MAY_BE_QUERY = r"(?i)\A(?:select|with|from|values|table|map|reduce|[^a-z])"
+
 
 def statement_id(text: Column | str) -> Column:
     return F.sha2(text, 256).alias("statement_id")
@@ -41,14 +45,16 @@ def try_statements(
     """
     spark = rows.sparkSession
     schema = pa.schema({"statement_id": pa.string(), "error": pa.string(), **findings})
-    statements = rows.select("sql_text").dropna().distinct()
-    pending = statements.select(statement_id("sql_text"), "sql_text").toLocalIterator()
+    texts = rows.select("sql_text").dropna().distinct()
+    identifier, may_be_query = statement_id("sql_text"), F.col("sql_text").rlike(_MAY_BE_QUERY)
+    refused = texts.where(~may_be_query).select(identifier, F.lit(NOT_A_QUERY).alias("error"))
+    pending = texts.where(may_be_query).select(identifier, "sql_text").toLocalIterator()
 
-    def outcome(identifier: str, text: str) -> dict[str, Any]:
+    def outcome(key: str, text: str) -> dict[str, Any]:
         try:
-            return {"statement_id": identifier, **attempt(text)}
+            return {"statement_id": key, **attempt(text)}
         except (StatementRefused, PySparkException, Py4JJavaError) as error:
-            return {"statement_id": identifier, "error": str(error).strip()}
+            return {"statement_id": key, "error": str(error).strip()}
 
     folder = scratch_folder(spark, "statements")
     while True:
@@ -56,4 +62,5 @@ def try_statements(
         outcomes = spark.createDataFrame(pa.Table.from_pylist(run_together(spark, chunk), schema))
         outcomes.coalesce(1).write.mode("append").parquet(folder)
         if len(chunk) < chunk_size:
-            return spark.read.schema(outcomes.schema).parquet(folder)
+            tried = spark.read.schema(outcomes.schema).parquet(folder)
+            return tried.unionByName(refused, allowMissingColumns=True)

@@ -104,6 +104,8 @@ def test_outcome_of_each_kind_of_reply(spark, store, orders):
         ("q", "```sql\nSELECT city, COUNT(id) FROM orders GROUP BY city;```"): ("ok", 2, 2, 4),
         ("q", f"SELECT {hard_to_store} FROM orders"): ("ok", 4, 5, 6),
         ("q", "SELECT 4611686018427387904 FROM orders ORDER BY city"): ("ok", 4, 1, 2.0**64),
+        ("q", "/* two */ (VALUES (1), (2))"): ("ok", 2, 1, 3),
+        ("q", "from orders select quantity_ordered"): ("ok", 4, 1, 15),
         ("q", "SELECT * FROM orders WHERE false"): ("ok", 0, 11, None),
         ("q", "SELECT city FROM orders ORDER BY city LIMIT 3"): ("ok", 3, 1, None),
         ("q", "SELECT 1 / (quantity_ordered - 2) FROM orders"): ("failed", *nothing),

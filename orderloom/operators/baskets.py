@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderloom.operators import basket_cells
-from orderloom.operators.joins import join_summary
+from orderloom.operators.joins import join_for_grouping, join_summary
 from orderloom.operators.partitioning import spread
 from orderloom.scratch import materialize, materialize_with
 
@@ -44,7 +44,7 @@ class Baskets:
         wide, self._wide_count = _wide_baskets(rows, self.key, narrow_size)
         tile = F.expr(f"pmod(xxhash64(item), ceil(wide_size / {narrow_size}))")
         tiles = (
-            rows.join(wide, self.key, "left")
+            join_for_grouping(rows, wide, key, "left")
             .groupBy(*key, "wide_size", tile)
             .agg(F.collect_set("item").alias("items"))
             .selectExpr(
@@ -166,4 +166,4 @@ def _wide_baskets(rows: DataFrame, key: list[str], narrow_size: int) -> tuple[Da
     crowded, count = above_limit(rows, F.count("*"))
     if not count:
         return crowded, 0
-    return above_limit(rows.join(crowded, key, "semi"), F.count_distinct("item"))
+    return above_limit(join_for_grouping(rows, crowded, key, "semi"), F.count_distinct("item"))

@@ -1,10 +1,15 @@
-"""Joining rows to a per-key summary without sending a hot key to a single task."""
+"""Joins next to an aggregation on the same key.
+
+Adaptive execution splits a hot join key among tasks, but not where the join shares its
+partitioning with an aggregation before or after it. These two joins keep the split.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_summary(
@@ -12,8 +17,16 @@ def join_summary(
 ) -> DataFrame:
     """Join `rows` to a `summary` that was aggregated by the same `key`.
 
-    Adaptive execution splits a hot key among tasks only if both sides of the join come straight
-    from a shuffle. An aggregate is already partitioned by its key, so it would be joined in place
-    and the hot key would stay whole. Rebalancing it, one row per key, restores the split.
+    The summary, one row per key, is rebalanced so that it is not joined where it was computed.
     """
     return rows.join(summary.hint("rebalance"), list(key), how)
+
+
+def join_for_grouping(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join on a `key` that the result will be grouped by. Nulls in the key match each other.
+
+    The key is joined as one struct, which Spark does not take for the grouping columns.
+    """
+    whole = F.struct(*key).alias("_key")
+    joined = rows.select("*", whole).join(other.select("*", whole).drop(*key), "_key", how)
+    return joined.drop("_key")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom import SalesModel
 from orderloom.catalog import QUERIES
-from orderloom.operators.joins import join_summary
+from orderloom.operators.joins import join_for_grouping, join_summary
 from orderloom.operators.numbering import number_rows
 from orderloom.plans.denormalize import denormalize
 from orderloom.quality import faults
@@ -69,6 +69,14 @@ def test_a_hot_key_is_split_against_its_own_summary(hot_model):
     assert split_joins(join_summary(hot_model.lines, counts, ["customer_id"]))
 
 
+@pytest.mark.usefixtures("small_tasks")
+def test_a_hot_key_is_split_before_it_is_grouped_by(hot_model):
+    lines, customers, key = hot_model.lines, hot_model.customers, ["customer_id"]
+    assert not split_joins(lines.join(customers, key).groupBy(*key).sum("order_id"))
+    joined = join_for_grouping(lines, customers, key, "inner")
+    assert split_joins(joined.groupBy(*key).sum("order_id"))
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_a_hot_key_is_split_in_a_batch_of_a_stateful_stream(spark, hot_model, tmp_path):
     hot_model.lines.write.parquet(f"{tmp_path}/order_details.parquet")

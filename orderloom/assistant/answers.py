@@ -16,6 +16,7 @@ from orderloom.assistant.replies import clean_sql
 from orderloom.assistant.statements import statement_id, try_statements
 from orderloom.functions.text import strip_space
 from orderloom.scratch import materialize
+from orderloom.session import cancelled_after
 from orderloom.sources.store import Store
 
 OUTCOMES = "reply_outcomes"
@@ -29,32 +30,36 @@ _FINDINGS = {
 }
 
 
-def answer_replies(replies: DataFrame, orders: DataFrame, store: Store) -> DataFrame:
+def answer_replies(
+    replies: DataFrame, orders: DataFrame, store: Store, time_limit: float | None = None
+) -> DataFrame:
     """Replace the table `reply_outcomes` by one row per reply, and return it.
 
     `status` is `skipped` without a question or reply, `ok` if the cleaned reply is one read-only
     query that runs, and otherwise `failed`, with the message in `error`. A statement runs once
     however often it recurs, and its whole result is stored as Parquet at `result_path`.
     `measure_sum` adds up the first numeric column, the one a chart of the result would show.
+    With a `time_limit` in seconds, a statement that runs longer is cancelled and has failed.
     """
     has_question = strip_space("question") != ""
     texts = replies.select("reply_id", F.when(has_question, clean_sql("reply")).alias("sql_text"))
     texts = materialize(texts, "cleaned")
-    tried = try_statements(texts, partial(_run, flat_console(orders), store), _FINDINGS)
+    tried = try_statements(texts, partial(_run, flat_console(orders), store, time_limit), _FINDINGS)
     status = """CASE WHEN sql_text IS NULL THEN 'skipped'
         WHEN error IS NULL THEN 'ok' ELSE 'failed' END AS status"""
     outcomes = texts.select("*", statement_id("sql_text")).join(tried, "statement_id", "left")
     return store.write(OUTCOMES, outcomes.selectExpr("reply_id", status, *_FINDINGS, "error"))
 
 
-def _run(console: SqlConsole, store: Store, text: str) -> dict[str, Any]:
+def _run(console: SqlConsole, store: Store, time_limit: float | None, text: str) -> dict[str, Any]:
     """Store the result of a statement, measuring it while it is written."""
     result, measured = _storable(console.query(text)), Observation()
     measures = [field for field in result.schema if isinstance(field.dataType, NumericType)]
     total = _total(measures[0]) if measures else F.lit(None)
     figures = F.count("*").alias("row_count"), total.cast("double").alias("measure_sum")
     path = f"{store.root}/{RESULTS}/result-{uuid4().hex}"
-    result.observe(measured, *figures).write.parquet(path)
+    with cancelled_after(store.spark, time_limit):
+        result.observe(measured, *figures).write.parquet(path)
     return {**measured.get, "column_count": len(result.columns), "result_path": path}
 
 

@@ -89,7 +89,9 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     add("normalize", _normalize, "--input", "--store", "--strict")
-    add("flatten", _flatten, "--input", "--store", "--strict")
+    add("flatten", _flatten, "--input", "--store", "--strict").add_argument(
+        "--quoted-header", action="store_true", help="header names may be in quotes"
+    )
     add("load-flat", _load_flat, "--store").add_argument("--input", help="default: from flatten")
     add("denormalize", _denormalize, "--store")
     add("export", _export, "--store", "--output")
@@ -107,7 +109,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add("sql", _sql, "--store", "--save").add_argument("text")
     add("ask", _ask, "--store", "--save").add_argument("question")
-    add("answer", _answer, "--input", "--store", "--output")
+    add("answer", _answer, "--input", "--store", "--output").add_argument(
+        "--time-limit", type=float, help="seconds after which a statement counts as failed"
+    )
     stream = add("stream", _stream, "--input", "--output")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--store", help="store with the model, for jobs that look things up")
@@ -128,7 +132,9 @@ def _normalize(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write packed export files as CSV files with one row per order line."""
-    rows = flatten.flatten_export_files(spark, args.input, args.store, strict=args.strict)
+    rows = flatten.flatten_export_files(
+        spark, args.input, args.store, strict=args.strict, quoted_header=args.quoted_header
+    )
     store = Store(spark, args.store)
     print(f"{rows} rows written to", *store.folders(flatten.FLAT_FILES))
     _mention_quarantine(store, flatten.QUARANTINE)
@@ -231,7 +237,8 @@ def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Parquet log of machine-written SQL replies on orders."""
     replies = _parquet(spark, args.input, schemas.SQL_REPLIES)
     orders = Store(spark, args.store).read(flatten.FLAT_TABLE)
-    _present(answer_replies(replies, orders, Store(spark, args.output)).groupBy("status").count())
+    outcomes = answer_replies(replies, orders, Store(spark, args.output), args.time_limit)
+    _present(outcomes.groupBy("status").count())
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -43,14 +43,20 @@ def flatten_records(records: DataFrame, store: Store, *, strict: bool = False) -
 
 
 def flatten_export_files(
-    spark: SparkSession, input_path: str, store_path: str, *, strict: bool = False
+    spark: SparkSession,
+    input_path: str,
+    store_path: str,
+    *,
+    strict: bool = False,
+    quoted_header: bool = False,
 ) -> int:
     """Replace the CSV files `orders_csv` by the lines of the export files; return their number.
 
     Malformed lines and records that are not complete go to `orders_quarantine` with their file,
     line number and reason, or with `strict` fail the job.
     """
-    screened = faults.screen(read_quoted_export(spark, input_path), faults.FLAT_FAULTS)
+    records = read_quoted_export(spark, input_path, quoted_header=quoted_header)
+    screened = faults.screen(records, faults.FLAT_FAULTS)
     screened = screened.withColumn("reason", F.expr("IF(malformed, 'malformed_quoting', reason)"))
     if strict:
         faults.require_no_rejects(screened, FILE_ORDER)

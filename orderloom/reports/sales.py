@@ -22,6 +22,9 @@ from orderloom.scratch import materialize
 
 TOP_CUSTOMERS = 5
 
+# An id, or a full name. Of namesakes, a name means the one with the highest id.
+Customer = int | str
+
 
 class SalesReports:
     """Reports on one model. Lines are summed per customer before any name is joined.
@@ -36,8 +39,8 @@ class SalesReports:
         self._written: dict[str, DataFrame] = {}
         self._lock = Lock()
 
-    def all(self, customers: Sequence[str]) -> dict[str, Callable[[], DataFrame]]:
-        """A function for every report, by name; `customers` goes to the two that take names."""
+    def all(self, customers: Sequence[Customer]) -> dict[str, Callable[[], DataFrame]]:
+        """A function for every report, by name; `customers` goes to the two that take any."""
         return {
             "customer_order_lines": partial(self.customer_order_lines, *customers),
             "customer_total": partial(self.customer_total, *customers),
@@ -52,11 +55,11 @@ class SalesReports:
             "longest_order_gap": self.longest_order_gap,
         }
 
-    def customer_order_lines(self, *names: str) -> DataFrame:
-        """The lines of the named customers in booking order, each rounded to cents."""
+    def customer_order_lines(self, *customers: Customer) -> DataFrame:
+        """The lines of the given customers in booking order, each rounded to cents."""
         return (
-            self._lines_of(names)
-            .orderBy("Name", "order_id")
+            self._lines_of(customers)
+            .orderBy("Name", "customer_id", "order_id")
             .select(
                 "Name",
                 F.col("product_name").alias("ProductName"),
@@ -67,9 +70,10 @@ class SalesReports:
             )
         )
 
-    def customer_total(self, *names: str) -> DataFrame:
-        """The total of each named customer, rounded to cents."""
-        return self._lines_of(names).groupBy("Name").agg(shown(F.sum("amount"), 2).alias("Total"))
+    def customer_total(self, *customers: Customer) -> DataFrame:
+        """The total of each given customer, rounded to cents."""
+        totals = _sum_by(self._lines_of(customers), "customer_id", "Name")
+        return totals.select("Name", shown("amount", 2).alias("Total"))
 
     def sales_by_customer(self) -> DataFrame:
         """Every customer's total in cents, largest first. Namesakes stay apart."""
@@ -170,19 +174,22 @@ class SalesReports:
                 self._written[label] = materialize(totals, label)
             return self._written[label]
 
-    def _lines_of(self, names: Sequence[str]) -> DataFrame:
-        """Priced lines with their customer's `Name`; of namesakes, only the highest id counts.
+    def _lines_of(self, customers: Sequence[Customer]) -> DataFrame:
+        """The priced lines of `customers`, with their `Name`.
 
-        The ids, one per name at most, are fetched first so that they filter the Parquet scan.
+        The ids, one per customer asked for, are fetched first so that they filter the Parquet scan.
         """
-        named = self._model.named_customers.where(F.col("customer_name").isin(list(names)))
-        found = named.groupBy("customer_name").max("customer_id").collect()
-        ids = [customer_id for _, customer_id in found]
+        names = [customer for customer in customers if isinstance(customer, str)]
+        ids = [customer for customer in customers if not isinstance(customer, str)]
+        known = self._model.named_customers.select("customer_name", "customer_id")
+        by_name = known.where(F.col("customer_name").isin(names)).groupBy("customer_name").max()
+        by_id = known.where(F.col("customer_id").isin(ids))
+        found = {customer_id: name for name, customer_id in by_name.union(by_id).collect()}
         name_of = F.map_from_arrays(
-            F.lit(ids).cast("array<bigint>"),
-            F.lit([name for name, _ in found]).cast("array<string>"),
+            F.lit(list(found)).cast("array<bigint>"),
+            F.lit(list(found.values())).cast("array<string>"),
         )
-        lines = self._model.lines.where(F.col("customer_id").isin(ids))
+        lines = self._model.lines.where(F.col("customer_id").isin(list(found)))
         return self._model.price(lines).withColumn("Name", name_of[F.col("customer_id")])
 
 

@@ -1,11 +1,13 @@
-"""Spark session settings and running independent jobs side by side."""
+"""Spark session settings, and control over the jobs that run in a session."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event, Thread
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -55,6 +57,27 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def cancelled_after(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Cancel the Spark jobs of a `with` block once `seconds` have passed; never for None."""
+    context, tag, finished = spark.sparkContext, uuid4().hex, Event()
+
+    def watch() -> None:
+        wait = seconds
+        # A query is a series of jobs, and the deadline may fall between two of them.
+        while not finished.wait(wait):
+            context.cancelJobsWithTag(tag)
+            wait = 1
+
+    context.addJobTag(tag)
+    Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    finally:
+        finished.set()
+        context.removeJobTag(tag)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs at once, so that one's tail does not idle the cluster.
 

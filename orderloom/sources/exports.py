@@ -30,19 +30,24 @@ def read_literal_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_quoted_export(spark: SparkSession, path: str) -> DataFrame:
+def read_quoted_export(spark: SparkSession, path: str, *, quoted_header: bool = False) -> DataFrame:
     """Read with CSV quoting: within a quoted field a tab is text and two quotes mean one.
 
     Empty and missing fields are null. A line with an unclosed quote, or with text after a
     closing quote, is `malformed`: it has only null fields and is kept whole in `malformed_line`.
     A record never spans lines, so one stray quote cannot swallow the records after it.
+
+    With `quoted_header`, quotes are not part of the header names either.
     """
     terminated = F.concat("line_text", F.lit("\t"))
     fields = F.when(~F.contains("line_text", F.lit('"')), F.split("line_text", "\t")).when(
         terminated.rlike(rf"\A(?:(?:{_QUOTED_FIELD})\t)*+\z"),
         F.regexp_extract_all(terminated, F.lit(rf"({_QUOTED_FIELD})\t")),
     )
-    return _bind(read_data_lines(spark, path), fields).selectExpr(
+    lines = read_data_lines(spark, path)
+    if quoted_header:
+        lines = lines.withColumn("header", F.replace("header", F.lit('"')))
+    return _bind(lines, fields).selectExpr(
         *_PLACE,
         "fields IS NULL AS malformed",
         "IF(fields IS NULL, line_text, NULL) AS malformed_line",

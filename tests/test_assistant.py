@@ -124,6 +124,14 @@ def test_outcome_of_each_kind_of_reply(spark, store, orders):
     assert sorted(rows_of(stored)) == [("Bath", 2), ("Cork", 2)]
 
 
+def test_an_endless_statement_fails_alone(spark, store, orders):
+    endless = "SELECT MAX(xxhash64(id)) FROM range(0, 1000000000000000, 1, 1)"
+    log = log_of(spark, [("q", endless), ("q", "SELECT 1")])
+    outcomes = answer_replies(log, orders, store, time_limit=8).orderBy("reply_id").collect()
+    assert [outcome.status for outcome in outcomes] == ["failed", "ok"]
+    assert "cancelled" in outcomes[0].error
+
+
 def test_logged_replies_fare_as_in_another_engine(spark, small_dir):
     other = duck(small_dir)
     other.sql("CREATE VIEW orders AS SELECT * FROM flat_orders")

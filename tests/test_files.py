@@ -82,6 +82,13 @@ def test_quoted_lines_are_read_like_a_strict_csv_reader_does(spark, tmp_path):
     assert found == [parsed(line) for line in lines]
 
 
+def test_quotes_in_a_header_are_dropped_only_on_request(spark, tmp_path):
+    (tmp_path / "export").write_text('"Name"\tCity\n"Al Ng"\tCork\n')
+    for quoted_header, name in ((False, None), (True, "Al Ng")):
+        records = read_quoted_export(spark, str(tmp_path), quoted_header=quoted_header)
+        assert rows_of(records, "customer_name", "city") == [(name, "Cork")]
+
+
 def test_typed_csv_replaces_its_view_and_quarantines_bad_lines(spark, store, tmp_path):
     path = tmp_path / "figures.csv"
     path.write_text("any header\nQ1, 2020 ,7,-1.5\n\nQ2,2020,7\nQ3,20x0,7,1\n,1,2,3\nQ4,1,2,1e3\n")

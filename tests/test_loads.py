@@ -94,6 +94,11 @@ def test_reports_of_the_worked_example(example):
     }
 
 
+def test_a_customer_can_be_given_by_id_or_name_and_counts_once(example):
+    totals = SalesReports(open_model(example)).customer_total(1, 3, "Bo Li", 4, 2**40)
+    assert sorted(rows_of(totals)) == [("Bo Li", 62.5), ("Zoe de Vries", 62.5)]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_report_files_are_in_report_order(example, store):
     manifest = publish_report_pack(open_model(example), store, [])

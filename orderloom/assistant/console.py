@@ -88,6 +88,7 @@ def preview(rows: DataFrame, key: str, count: int = 1000) -> DataFrame:
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `row_count` of each table, by `table_name`."""
     return union_all(
         rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, rows in tables.items()

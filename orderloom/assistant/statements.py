@@ -29,6 +29,7 @@ _MAY_BE_QUERY = r"(?i)\A(?:select|with|from|values|table|map|reduce|[^a-z])"
 
 
 def statement_id(text: Column | str) -> Column:
+    """A short key for a statement of any length."""
     return F.sha2(text, 256).alias("statement_id")
 
 

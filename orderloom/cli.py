@@ -78,6 +78,7 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each command's help is the docstring of its function."""
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 

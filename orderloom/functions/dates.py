@@ -14,10 +14,12 @@ def date_literal(day: date | None) -> Column:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of the month, as `month_start`."""
     return F.trunc(day, "month").alias("month_start")
 
 
 def quarter_start(day: Column | str) -> Column:
+    """The first day of the calendar quarter, as `quarter_start`."""
     return F.trunc(day, "quarter").alias("quarter_start")
 
 
@@ -27,6 +29,7 @@ def quarter_label(day: Column | str) -> Column:
 
 
 def year_number(day: Column | str) -> Column:
+    """The year as a bigint, like every whole number in a report."""
     return F.year(day).cast("bigint")
 
 

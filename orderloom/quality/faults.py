@@ -76,10 +76,12 @@ def screen(records: DataFrame, faults: Sequence[Fault] = FAULTS) -> DataFrame:
 
 
 def accepted(screened: DataFrame) -> DataFrame:
+    """The records in which `screen` found no fault."""
     return screened.where("reason IS NULL").drop("reason")
 
 
 def rejected(screened: DataFrame) -> DataFrame:
+    """The records in which `screen` found a fault, with their `reason`."""
     return screened.where("reason IS NOT NULL")
 
 

@@ -105,6 +105,21 @@ def reconcile_flat_and_model(records: DataFrame) -> DataFrame:
     `kept_total` keeps each name's last record, `repriced_total` also charges each product's first
     price, and `model_total` also moves each country to its first region.
     """
+    by_country = _sales_by_place(records)
+    first_regions = records.groupBy("country").agg(F.expr("min_by(region, record_no) AS home"))
+    totals = ["flat_total", "kept_total", "repriced_total", "model_total"]
+    bookings = join_summary(by_country, first_regions, ["country"]).selectExpr(
+        "stack(2, region, flat, kept, repriced, NULL, home, NULL, NULL, NULL, repriced)"
+    )
+    return (
+        bookings.toDF("region", *totals)
+        .groupBy("region")
+        .agg(*(shown(F.expr(f"coalesce(sum({total}), 0)")).alias(total) for total in totals))
+    )
+
+
+def _sales_by_place(records: DataFrame) -> DataFrame:
+    """Per stated region and country: `flat`, `kept` and `repriced` sales."""
     latest = records.groupBy("customer_name").agg(F.max("record_no").alias("record_no"))
     marked = records.join(latest.selectExpr("record_no", "true AS kept"), "record_no", "left")
     lists = ["product_name", "product_unit_price", "quantity_ordered"]
@@ -120,7 +135,7 @@ def reconcile_flat_and_model(records: DataFrame) -> DataFrame:
     )
     prices = unnest_typed(records, lists[:2], ["record_no"])
     first_prices = keep_first(prices, ["product_name"], _FIRST_MENTION)
-    by_country = (
+    return (
         join_summary(sold, first_prices, ["product_name"])
         .groupBy("region", "country")
         .agg(
@@ -129,13 +144,3 @@ def reconcile_flat_and_model(records: DataFrame) -> DataFrame:
             F.sum(line_amount()).alias("repriced"),
         )
     )
-    first_regions = records.groupBy("country").agg(F.expr("min_by(region, record_no) AS home"))
-    totals = ["flat_total", "kept_total", "repriced_total", "model_total"]
-    bookings = join_summary(by_country, first_regions, ["country"]).selectExpr(
-        "stack(2, region, flat, kept, repriced, NULL, home, NULL, NULL, NULL, repriced)"
-    )
-    return (
-        bookings.toDF("region", *totals)
-        .groupBy("region")
-        .agg(*(shown(F.expr(f"coalesce(sum({total}), 0)")).alias(total) for total in totals))
-    )

@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from orderloom.sources.filesystem import OwnFolder
+from orderloom.sources.parquet_files import write_parquet
 from orderloom.sources.store import Store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,7 +37,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and return the written table."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

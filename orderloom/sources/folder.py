@@ -40,6 +40,7 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_model(spark: SparkSession, data_dir: str) -> SalesModel:
+    """The model whose six tables lie in a data folder."""
     return SalesModel(lambda table: read_table(spark, data_dir, table.source))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from orderloom.session import run_together
 from orderloom.sources.csv_files import read_csv, write_csv
 from orderloom.sources.filesystem import FileSystem
+from orderloom.sources.parquet_files import write_parquet
 
 _SEPARATORS = {"csv": ",", "tsv": "\t"}
 
@@ -92,7 +93,7 @@ class Store:
         version = Version([f"{name}/{uuid4().hex}"], rows.schema.jsonValue(), format)
         [path] = self.locate(version)
         if format == "parquet":
-            rows.write.parquet(path)
+            write_parquet(rows, path)
         else:
             write_csv(rows, path, _SEPARATORS[format])
         return version

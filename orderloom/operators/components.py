@@ -8,25 +8,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.scratch import materialize, materialize_with
+from orderloom.scratch import discard, materialize, materialize_with
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component` for every node linked to another; `links` has two id columns.
 
-    A component is named after one of its nodes. In each pass every node moves to the neighbour,
-    or itself, with the lowest hash, and only links between different targets remain. The hash
-    changes with each pass, so the graph shrinks by a constant factor whatever its shape: a chain
-    of n nodes takes about log n passes, and finished components cost nothing further.
+    A component is named after one of its nodes. In each pass every node moves to the first of its
+    neighbours and itself, and only links between different targets remain. The first two passes go
+    by id, which finishes stars of any size. Later ones go by a hash that changes with each pass,
+    so the graph shrinks by a constant factor whatever its shape: a chain of n nodes takes about
+    log n passes, and finished components cost nothing further.
     """
     edges = links.toDF("a", "b").where("a != b")
     passes: list[DataFrame] = []
     remaining = True
     while remaining:
         moves = materialize(_moves(edges, seed=len(passes)), "moves")
+        contracted, seen = materialize_with(_contract(edges, moves), "edges", edges=F.count("*"))
+        if passes:
+            discard(edges)
         passes.append(moves)
-        edges, seen = materialize_with(_contract(edges, moves), "edges", edges=F.count("*"))
-        remaining = seen["edges"] > 0
+        edges, remaining = contracted, seen["edges"] > 0
     components = passes.pop()
     for moves in reversed(passes):
         onward = components.toDF("component", "later")
@@ -38,9 +41,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, target)")
-    return choices.groupBy("node").agg(
-        F.expr(f"min_by(target, xxhash64({seed}, target)) AS component")
-    )
+    order = "target" if seed < 2 else f"xxhash64({seed}, target)"
+    return choices.groupBy("node").agg(F.expr(f"min_by(target, {order}) AS component"))
 
 
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:

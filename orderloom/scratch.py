@@ -10,6 +10,7 @@ import tempfile
 from functools import cache
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # This process's folder under each shared folder that it has used.
 _run_folders: dict[str, OwnFolder] = {}
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -36,9 +38,11 @@ def scratch_store(spark: SparkSession, name: str | None = None) -> Store:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and return the written table."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(spark, _run_root(spark), label)
+    write_parquet(rows, folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
 
 
 def materialize_with(
@@ -50,6 +54,12 @@ def materialize_with(
     return materialize(rows.observe(observation, *named), label), observation.get
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
+
+
 def release_scratch() -> None:
     """Remove the folder that this process made for its intermediate tables.
 

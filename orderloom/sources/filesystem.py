@@ -48,9 +48,9 @@ class FileSystem:
 class OwnFolder(FileSystem):
     """A new, uniquely named folder under `parent`: the only kind that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, label: str = "orderloom"):
         super().__init__(spark, parent)
-        self.path = f"{parent.rstrip('/')}/orderloom-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
 
     def remove(self) -> None:
         self._files.delete(self._path(self.path), True)

@@ -17,8 +17,7 @@ Value = TypeVar("Value")
 
 SLICE_BYTES = 2**19
 
-_IN_WORD = ~np.isin(np.arange(256), list(WHITE_SPACE.encode()))
-_BASE = 0x9E3779B97F4A7C15
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 class Shared(Generic[Value]):
@@ -91,6 +90,11 @@ def pack(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def is_any(data: np.ndarray, members: bytes) -> np.ndarray:
+    """Which bytes of `data` are among `members`."""
+    return np.frombuffer(data.tobytes().translate(bytes(n in members for n in range(256))), bool)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, with the finalizer of SplitMix64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
@@ -106,7 +110,7 @@ class Words:
 
     def __init__(self, texts: pa.Array):
         self.data, text_bounds = unpack(texts)
-        inside = _IN_WORD.take(self.data)
+        inside = ~is_any(self.data, WHITE_SPACE.encode())
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[text_bounds] = False
@@ -115,9 +119,13 @@ class Words:
         self.bounds = np.searchsorted(self.starts, text_bounds)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word: a polynomial in its bytes, from one running sum."""
-        powers = np.full(len(self.data) + 1, _BASE, np.uint64).cumprod()
-        sums = np.zeros_like(powers)
-        np.cumsum(powers[:-1] * (self.data + np.uint64(1)), out=sums[1:])
-        undo = np.uint64(pow(_BASE, -len(powers), 2**64))
-        return mix((sums[self.ends] - sums[self.starts]) * powers[::-1][self.starts] * undo)
+        """A 64-bit hash of each word: a sum over its blocks of eight bytes, each with its place."""
+        blocks = (self.ends - self.starts + 7) >> 3
+        bounds = bounds_of(blocks)
+        places = np.repeat(self.starts - 8 * bounds[:-1], blocks) + np.arange(0, 8 * bounds[-1], 8)
+        left = (np.repeat(self.ends, blocks) - places).view(np.uint64)
+        eights = np.ndarray(len(self.data), "<u8", self.data.tobytes() + bytes(8), strides=(1,))
+        content = eights[places] << (8 * (8 - np.minimum(left, 8)))
+        sums = np.zeros(len(places) + 1, np.uint64)
+        np.cumsum(mix(mix(content) + left * _GOLDEN_RATIO), out=sums[1:])
+        return np.diff(sums[bounds])

@@ -7,18 +7,24 @@ digests, so that results stay small and can be compared between runs.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.decontamination import find_contamination
-from orderloom.llm.documents import doc_id, text
+from orderloom.llm.documents import doc_id, identified, in_fold, text
 from orderloom.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from orderloom.llm.lm_scoring import encode_words, score_encoded, train_language_model
 from orderloom.llm.near_dedup import Similarity, find_near_duplicates
 from orderloom.llm.packing import cut_pieces, digest_ids, place_pieces
+from orderloom.llm.quality_classifier import score_quality, train_quality
 from orderloom.llm.quality_rules import BASE, apply_policy, build_ledger
 from orderloom.llm.sharding import HashTree, assign_shards
 from orderloom.llm.token_counts import length_histogram
 from orderloom.llm.tokenizer import Tokenizer
+from orderloom.llm.toxicity import score_toxicity, train_toxicity
+from orderloom.llm.unigram import unigram_scores
 
 SHARDS = 40
 
@@ -35,11 +41,27 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a scorer that heuristics taught on the corpus itself."""
+    docs = read_table(spark, data_dir)
+    return score_quality(docs, train_quality(docs))
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2,048 tokens."""
     return place_pieces(digest_ids(cut_pieces(read_table(spark, data_dir), Tokenizer())))
 
 
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability by word counts and by self-attention, with a fifth held out."""
+    docs, held_out = identified(read_table(spark, data_dir)), in_fold(1)
+    encoded = encode_words(docs, Tokenizer())
+    model = train_language_model(replace(encoded, table=encoded.table.where(~held_out)))
+    scores = unigram_scores(docs, ~held_out).join(score_encoded(encoded, model), "doc_id")
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"]
+    return scores.select("doc_id", held_out.alias("held_out"), *figures)
+
+
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 40 shards, decided by its id, and its shard if one is added."""
     sized = read_table(spark, data_dir).select(
@@ -82,3 +104,12 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of encoded lengths, with the corpus's size when cut at each of them."""
     return length_histogram(read_table(spark, data_dir), Tokenizer()).drop("subset")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels outside a held-out fifth of the ids."""
+    docs, held_out = read_table(spark, data_dir), in_fold(0)
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )

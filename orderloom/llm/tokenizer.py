@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
 
-from orderloom.llm.batches import bounds_of, pack, unpack
+from orderloom.llm.batches import bounds_of, is_any, pack, unpack
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = "<u4"
@@ -21,12 +21,9 @@ ENCODE_BYTES = 2**21
 REMEMBERED_CHUNKS = 600_000
 REMEMBERED_CHUNK_BYTES = 24
 
-_BYTES = np.arange(256)
-_IS_GAP = np.isin(_BYTES, list(b" \n"))
-_IS_STOP = np.isin(_BYTES, list(b".,"))
-_IS_ALPHANUMERIC = np.isin(_BYTES, list((ascii_letters + digits).encode()))
+_ALPHANUMERIC = (ascii_letters + digits).encode()
 # The first UTF-8 bytes of all white space beyond ASCII.
-_MAY_OPEN_SPACE = np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+_MAY_OPEN_SPACE = b"\xc2\xe1\xe2\xe3"
 
 
 class Tokenizer:
@@ -114,11 +111,11 @@ def _splits_at_words(definition: dict) -> bool:
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Places that no token spans: text bounds, and gaps or stops that directly follow a word."""
     after_word = data[:-1] > 0x20
-    doubtful = _MAY_OPEN_SPACE.take(data)
+    doubtful = is_any(data, _MAY_OPEN_SPACE)
     after_word[1:] &= ~doubtful[:-2]
     after_word[2:] &= ~doubtful[:-3]
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = _IS_GAP.take(data[1:]) & after_word
-    cut[1:-1] |= _IS_STOP.take(data[1:]) & _IS_ALPHANUMERIC.take(data[:-1])
+    cut[1:-1] = is_any(data[1:], b" \n") & after_word
+    cut[1:-1] |= is_any(data[1:], b".,") & is_any(data[:-1], _ALPHANUMERIC)
     cut[bounds] = True
     return np.flatnonzero(cut)

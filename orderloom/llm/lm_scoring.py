@@ -25,8 +25,6 @@ from orderloom.scratch import materialize
 
 SHUFFLE_BYTES = 2**21
 BATCH_WINDOWS = 384
-WARM_UP_RATE = 0.02
-EPOCH_RATE = 0.005
 MOST_WARM_UP_EPOCHS = 10
 
 
@@ -78,7 +76,8 @@ def train_language_model(
     sample = corpus.table.where(in_sample(share)).repartition(1).sortWithinPartitions("doc_id")
     model = LanguageModel(network, network.initial_parameters())
     epochs = int(np.clip(share, 1, MOST_WARM_UP_EPOCHS))
-    return _descend(_descend(model, sample, epochs, WARM_UP_RATE), corpus.table, 1, EPOCH_RATE)
+    model = _descend(model, sample, epochs, BATCH_WINDOWS // 4, rate=0.015)
+    return _descend(model, corpus.table, 1, BATCH_WINDOWS, rate=0.005)
 
 
 def score_encoded(corpus: Encoded, model: LanguageModel) -> DataFrame:
@@ -99,7 +98,9 @@ def score_encoded(corpus: Encoded, model: LanguageModel) -> DataFrame:
     return map_slices(corpus.table, score, "doc_id long, n_subwords long, score double", "ids")
 
 
-def _descend(model: LanguageModel, table: DataFrame, epochs: int, rate: float) -> LanguageModel:
+def _descend(
+    model: LanguageModel, table: DataFrame, epochs: int, batch_size: int, rate: float
+) -> LanguageModel:
     shared, id_type = Shared(table.sparkSession, model), _id_type(len(model.network.row_of) - 1)
 
     def fit(batches: Batches) -> tuple[np.ndarray, int]:
@@ -110,7 +111,7 @@ def _descend(model: LanguageModel, table: DataFrame, epochs: int, rate: float) -
         )
         optimizer, shuffler, seen = Adam(parameters), np.random.default_rng(0), 0
         for windows in parts if epochs == 1 else list(parts) * epochs:
-            for batch in windows.batches(BATCH_WINDOWS, shuffler.permutation(len(windows.owners))):
+            for batch in windows.batches(batch_size, shuffler.permutation(len(windows.owners))):
                 optimizer.step(network.gradient(parameters, batch), rate)
             seen += len(windows.owners)
         return parameters, seen

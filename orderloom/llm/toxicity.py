@@ -25,6 +25,8 @@ from orderloom.llm.training import Adam, Bags, Batches, Examples, average_fits,
 GRAM_SIZES = range(3, 7)
 BUCKET_BITS = 21
 WIDTH = 8
+# Every average also counts this many zero vectors, so that no single n-gram decides a short text.
+NEUTRAL_GRAMS = 500
 BATCH_BYTES = 2**18
 EMBEDDING_RATE = 6.0
 OUTPUT_RATE = 0.03
@@ -44,7 +46,7 @@ class ToxicityModel:
         """The share that each embedding has in each text's average."""
         owners, buckets = _grams(values)
         rows = self.row_of.take(buckets)
-        sizes = np.bincount(owners, minlength=len(values))
+        sizes = np.bincount(owners, minlength=len(values)) + NEUTRAL_GRAMS
         return Bags.of(owners[rows >= 0], rows[rows >= 0], sizes)
 
     def probabilities(self, bags: Bags) -> np.ndarray:

@@ -56,6 +56,8 @@ def slices(
 
     This bounds a task's work arrays, which are many times larger than the text they describe.
     """
+    # Once glibc has freed one large block, it reuses memory instead of mapping it anew each time.
+    np.empty(31 * 2**20, np.uint8)
     for batch in filter(len, batches):
         lengths = pc.binary_length(batch[column]).to_numpy()
         starts = np.flatnonzero(np.diff(bounds_of(lengths)[:-1] // size, prepend=-1))

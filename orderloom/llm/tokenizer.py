@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 from string import ascii_letters, digits
@@ -11,27 +12,35 @@ from string import ascii_letters, digits
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 import tokenizers
 
 from orderloom.llm.batches import bounds_of, is_any, pack, unpack
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = "<u4"
-ENCODE_BYTES = 2**21
-REMEMBERED_CHUNKS = 600_000
-REMEMBERED_CHUNK_BYTES = 24
+ENCODE_BYTES = 2**23
+
+# How byte-level BPE splits plain words before it merges, and the bytes that it spells as themselves.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 _ALPHANUMERIC = (ascii_letters + digits).encode()
 # The first UTF-8 bytes of all white space beyond ASCII.
 _MAY_OPEN_SPACE = b"\xc2\xe1\xe2\xe3"
+# A gap and a short word in the alphabets below U+0800, on which all versions of Unicode agree.
+_PLAIN_WORD = r"\A[ \n][!-~\x{A1}-\x{7FF}]{1,64}\z"
 
 
 class Tokenizer:
-    """Gives the ids that the library gives without adding special tokens.
+    """Gives the ids that the `tokenizers` library gives without adding special tokens.
 
     `path` is read where the application runs; it defaults to `DEFAULT_FILE` in the folder that the
-    environment variable TOKENIZER_DIR names. Byte-level BPE never merges across a word's end, so
-    with such a vocabulary texts are cut there, and a recurring word is encoded only once.
+    environment variable TOKENIZER_DIR names.
+
+    Byte-level BPE never merges across a word's end. With such a vocabulary texts are cut there, and
+    each distinct chunk is encoded once: plain words by `tiktoken` with the same merges, which is
+    several times faster, and all others by the library itself.
     """
 
     def __init__(self, path: str | None = None):
@@ -39,73 +48,79 @@ class Tokenizer:
             raise ValueError("pass a tokenizer file, or set TOKENIZER_DIR to the folder of one")
         file = Path(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_FILE}")
         self._definition = file.read_text(encoding="utf-8")
-        self._by_words = _splits_at_words(json.loads(self._definition))
-        self._remembered: dict[bytes, bytes] = {}
+        definition = json.loads(self._definition)
+        self._added = [token["content"] for token in definition["added_tokens"]]
+        self._by_words = _is_byte_level_bpe(definition)
         self.size = tokenizers.Tokenizer.from_str(self._definition).get_vocab_size()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null `texts` in one array, and the bounds of each text's ids."""
         if not self._by_words:
-            encoded = self._library.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            ids = [np.array(text.ids, ID_TYPE) for text in encoded]
-            return np.concatenate(ids), bounds_of([len(text) for text in ids])
+            return unpack(self._encode_each(texts), ID_TYPE)
         data, bounds = unpack(texts)
         cuts = _cuts(data, bounds)
         chunks = pc.dictionary_encode(pack(data, cuts))
-        ids, id_bounds = unpack(self._recall(chunks.dictionary).take(chunks.indices), ID_TYPE)
+        distinct = chunks.dictionary.cast(pa.string())
+        plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+        if self._added:
+            special = pc.match_substring_regex(distinct, "|".join(map(re.escape, self._added)))
+            plain = pc.and_not(plain, special)
+        plain = plain.to_numpy(zero_copy_only=False)
+        words, others = distinct.filter(plain), distinct.filter(~plain)
+        encoded = pa.concat_arrays([self._encode_words(words), self._encode_each(others)])
+        places = np.where(plain, np.cumsum(plain), len(words) + np.cumsum(~plain)) - 1
+        ids, id_bounds = unpack(encoded.take(places).take(chunks.indices), ID_TYPE)
         return ids, id_bounds[np.searchsorted(cuts, bounds)]
 
-    def _recall(self, distinct: pa.Array) -> pa.Array:
-        """The packed ids of each chunk, from memory where possible."""
-        chunks = distinct.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._remembered.get, chunks)), pa.binary())
-        missing = chunks[known.is_null().to_numpy(zero_copy_only=False)]
-        if not len(missing):
-            return known
-        encoded = self._encode_chunks(missing)
-        if len(self._remembered) < REMEMBERED_CHUNKS:
-            pairs = zip(missing, encoded.to_numpy(zero_copy_only=False))
-            self._remembered.update(p for p in pairs if len(p[0]) <= REMEMBERED_CHUNK_BYTES)
-        return pc.replace_with_mask(known, known.is_null(), encoded)
-
-    def _encode_chunks(self, chunks: np.ndarray) -> pa.Array:
-        """Encode in few calls; as tokens cover all bytes, their widths tell where chunks end."""
-        words = [chunk.decode() for chunk in chunks]
-        groups = [words[at : at + 256] for at in range(0, len(words), 256)]
-        encoded = self._library.encode_batch_fast(
-            groups, is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.concatenate([np.array(group.ids, ID_TYPE) for group in encoded])
-        chunk_bounds = bounds_of([len(chunk) for chunk in chunks])
-        return pack(ids, np.searchsorted(bounds_of(self._widths[ids]), chunk_bounds))
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        each = (self._library.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([np.array(text.ids, ID_TYPE).tobytes() for text in each], pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode all at once; as tokens cover all bytes, their widths tell where words end."""
+        merger, widths = self._merger
+        data, bounds = unpack(words)
+        ids = np.array(merger.encode_ordinary(data.tobytes().decode()), ID_TYPE)
+        return pack(ids, np.searchsorted(bounds_of(widths[ids]), bounds))
 
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         library = tokenizers.Tokenizer.from_str(self._definition)
         library.no_truncation()
         library.no_padding()
         return library
 
     @cached_property
-    def _widths(self) -> np.ndarray:
-        return np.array([len(self._library.id_to_token(token)) for token in range(self.size)])
-
-
-def _splits_at_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and all(
-            token["content"].isascii()
-            and not (token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,"))
-            for token in definition.get("added_tokens", ())
-        )
+    def _merger(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+        """The vocabulary as merge ranks, and the width of each token in bytes."""
+        escaped = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256))
+        ranks = {
+            token.translate(escaped).encode("latin-1"): rank
+            for token, rank in self._library.get_vocab().items()
+            if token not in self._added
+        }
+        widths = np.zeros(self.size, np.int64)
+        widths[list(ranks.values())] = list(map(len, ranks))
+        settings = {"pat_str": _SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+        return tiktoken.Encoding("words", **settings), widths
+
+
+def _is_byte_level_bpe(definition: dict) -> bool:
+    """Whether texts are split in the usual way only, and ids follow the order of the merges."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel":
+        return False
+    merged = [model["vocab"].get("".join(pair).replace(" ", ""), -1) for pair in model["merges"]]
+    unusual = (
+        definition.get("normalizer"),
+        splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")
+            for token in definition["added_tokens"]
+        ),
     )
+    return not any(unusual) and merged == sorted(set(merged))
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.baskets import Baskets
-from orderloom.scratch import materialize_with
+from orderloom.scratch import discard, materialize_with
 
 _MAX_PASSES = 200
 
@@ -24,7 +24,7 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
     # Scores in proportion to link weight flow back unchanged, so their residual needs no pass.
     share = F.col("meetings") / items.agg(F.avg("meetings")).scalar()
     state = items.withColumn("score", share).withColumn("residual", base * (1 - F.col("score")))
-    direction, previous_norm = F.lit(0.0), 1.0
+    direction, previous_norm, earlier = F.lit(0.0), 1.0, []
     for _ in range(_MAX_PASSES):
         norm, worst = state.selectExpr(
             "sum(residual * residual / meetings)", "max(abs(residual))"
@@ -37,6 +37,8 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
             "pagerank",
             curvature=F.expr("sum(direction * effect / meetings)"),
         )
+        discard(*earlier)
+        earlier = [state]
         step, direction, previous_norm = norm / seen["curvature"], F.col("direction"), norm
         state = state.withColumns(
             {

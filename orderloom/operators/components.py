@@ -30,12 +30,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             discard(edges)
         passes.append(moves)
         edges, remaining = contracted, seen["edges"] > 0
-    components = passes.pop()
-    for moves in reversed(passes):
+    discard(edges)
+    if len(passes) == 1:
+        return passes[0]
+    components = passes[-1]
+    for moves in reversed(passes[:-1]):
         onward = components.toDF("component", "later")
         components = moves.join(onward, "component", "left").selectExpr(
             "node", "coalesce(later, component) AS component"
         )
+    components = materialize(components, "components")
+    discard(*passes)
     return components
 
 

@@ -1,7 +1,7 @@
-"""Joins next to an aggregation on the same key.
+"""Joins where Spark's own choice is not enough.
 
 Adaptive execution splits a hot join key among tasks, but not where the join shares its
-partitioning with an aggregation before or after it. These two joins keep the split.
+partitioning with an aggregation before or after it. Two of these joins keep the split.
 """
 
 from __future__ import annotations
@@ -11,6 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 128 * 2**20
+# A row of a few numbers in a hash table.
+ROW_BYTES = 64
+
+
+def sized(rows: DataFrame, count: int, text_bytes: int | None = 0) -> DataFrame:
+    """A measured join side: broadcast if it fits `BROADCAST_BYTES`, and sorted and merged if not."""
+    fits = count * ROW_BYTES + (text_bytes or 0) <= BROADCAST_BYTES
+    return rows.hint("broadcast" if fits else "merge")
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"

@@ -7,22 +7,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import sized
 from orderloom.scratch import materialize_with
 
-BROADCAST_BYTES = 32 * 2**20
-ROW_BYTES = 48
 FILTER_BLOCKS = 2**20
 
 
 def broadcast_if_small(rows: DataFrame, label: str, payload_bytes: Column | int = 0) -> DataFrame:
-    """Store and measure `rows`, and mark them for broadcast if they fit `BROADCAST_BYTES`.
+    """Store and measure `rows`, and mark them for broadcast if they are small enough.
 
     Otherwise the join shuffles. Left alone, Spark would have shuffled the corpus by the time it
     learned the size of the other side. `payload_bytes` sizes a row's columns of variable length.
     """
-    row_bytes = F.lit(ROW_BYTES).cast("long") + payload_bytes
-    stored, seen = materialize_with(rows, label, size=F.sum(row_bytes))
-    return F.broadcast(stored) if (seen["size"] or 0) <= BROADCAST_BYTES else stored
+    size = F.sum(F.lit(payload_bytes))
+    stored, seen = materialize_with(rows, label, count=F.count("*"), size=size)
+    return sized(stored, seen["count"], seen["size"])
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

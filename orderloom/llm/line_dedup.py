@@ -101,7 +101,8 @@ def _scan_range(
         frequent = np.add.reduceat(first_in_document, starts)[run] >= min_documents
         still_open = (run == run[-1]) & ~surplus
         unsettled = (high == border[0]) & (low == border[1]) & ~surplus & ~still_open
-        yield _marked(rows.filter(frequent & ~still_open & ~unsettled & ~(first & keep_first)), True)
+        dropped = frequent & ~still_open & ~unsettled & ~(first & keep_first)
+        yield _marked(rows.filter(dropped), True)
         yield _marked(rows.filter(unsettled), False)
         held = rows.filter(still_open)
     if held is not None:

@@ -43,7 +43,7 @@ class LanguageModel:
 
 
 def encode_words(docs: DataFrame, tokenizer: Tokenizer) -> Encoded:
-    """Store the subword ids of every row: of its words, A to Z lower-cased, each after one space."""
+    """Store the subword ids of every row's words, A to Z lower-cased, each after one space."""
     shared, id_type = Shared(docs.sparkSession, tokenizer), _id_type(tokenizer.size)
 
     def encode(batch: pa.RecordBatch) -> dict:

@@ -29,9 +29,9 @@ def cut_pieces(
 ) -> DataFrame:
     """Encode each document, append `end_id`, and cut it only if it is longer than `context`.
 
-    Returns `doc_id`, `piece` (from 0), `start` (ids before it), `length`, and `ids` as little-endian
-    32-bit integers. Only a document's first piece can be shorter than `context`. A null or empty
-    text is one piece of one token. Documents are taken as `identified` defines.
+    Returns `doc_id`, `piece` (from 0), `start` (ids before it), `length`, and `ids` as 32-bit
+    little-endian integers. Only a document's first piece can be shorter than `context`. A null or
+    empty text is one piece of one token. Documents are taken as `identified` defines.
     """
     shared = Shared(docs.sparkSession, tokenizer)
 
@@ -75,9 +75,8 @@ def place_pieces(
         raise ValueError("fan_in must be at least 2")
     numbered = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id())
     length = F.col("row.length")
-    stored, seen = materialize_with(
-        numbered.toDF("row", "item"), "pieces", short=F.count_if(length < context), top=F.max(length)
-    )
+    figures = {"short": F.count_if(length < context), "top": F.max(length)}
+    stored, seen = materialize_with(numbered.toDF("row", "item"), "pieces", **figures)
     if (seen["top"] or 0) > context:
         raise ValueError(f"a piece of {seen['top']} tokens does not fit a context of {context}")
 

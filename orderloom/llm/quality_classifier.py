@@ -87,7 +87,8 @@ def cast_votes(docs: DataFrame, labellers: Mapping[str, tuple[str, str]] = LABEL
         F.when(F.expr(bad), BAD).when(F.expr(good), GOOD).otherwise(SILENT)
         for bad, good in labellers.values()
     )
-    return measure(docs, doc_id(), needed).select("carried", F.array(*votes)).toDF("doc_id", "votes")
+    measured = measure(docs, doc_id(), needed)
+    return measured.select("carried", F.array(*votes)).toDF("doc_id", "votes")
 
 
 def fit_label_model(votes: DataFrame, names: tuple[str, ...], passes: int = 200) -> LabelModel:
@@ -144,7 +145,7 @@ def train_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Per row: `doc_id`, the `score` from 0 to 1 of its whole text, and `kept`, true from 0.5 on.
 
-    A null text, or one without words, scores 0. Repeated rows and null ids are scored like any other.
+    A null or wordless text scores 0. Repeated rows and null ids are scored like any other.
     """
     shared = Shared(docs.sparkSession, model.weights)
 
@@ -164,7 +165,7 @@ def _probabilities(bags: Bags, weights: np.ndarray) -> np.ndarray:
 def _bags(words: Words) -> Bags:
     """Three hashed features per word: itself, its shape, and whether its pair occurred before.
 
-    A shape is the kind of the first and of the last character. A pair is a word with the one before.
+    A shape is the kind of the first and last character. A pair is a word with the one before.
     """
     sizes, hashes = np.diff(words.bounds), words.hashes()
     owners = np.repeat(np.arange(len(sizes)), sizes)

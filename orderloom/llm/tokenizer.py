@@ -21,7 +21,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = "<u4"
 ENCODE_BYTES = 2**23
 
-# How byte-level BPE splits plain words before it merges, and the bytes that it spells as themselves.
+# How byte-level BPE splits plain words before it merges, and the bytes it spells as themselves.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 

@@ -77,7 +77,7 @@ def documents(spark, rows, partitions=3):
 
 
 def hostile(spark, rows):
-    """`rows` with the first repeated, a lesser text under its id, a null id and clashing columns."""
+    """`rows` with the first repeated, a lesser text under its id, a null id and clashing names."""
     extra = [rows[0], (rows[0][0], " lesser text"), (None, "no id")]
     values = {name: F.when(F.col("doc_id") % 2 == 0, "clash") for name in CLASHING}
     return documents(spark, [*rows, *extra]).withColumns(values)
@@ -90,7 +90,8 @@ def write_folder(folder, rows, items=(), labels=()):
         "labels": (labels, {"doc_id": pa.int64(), "toxic": pa.int32()}),
     }
     for name, (values, columns) in tables.items():
-        table = pa.Table.from_pylist([dict(zip(columns, row)) for row in values], pa.schema(columns))
+        records = [dict(zip(columns, row)) for row in values]
+        table = pa.Table.from_pylist(records, pa.schema(columns))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 

@@ -73,7 +73,8 @@ def test_toxicity_gradient_equals_finite_differences():
 
     steps = np.eye(parameters.size) * 1e-6
     slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in steps]
-    assert ToxicityModel(row_of, parameters).gradient(bags, labels) == pytest.approx(slopes, abs=1e-6)
+    gradient = ToxicityModel(row_of, parameters).gradient(bags, labels)
+    assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
 def test_unseen_misspellings_and_odd_rows(spark, monkeypatch):
@@ -101,4 +102,5 @@ def test_toxicity_query_ranks_held_out_texts_without_their_labels(spark, medium_
 
 def test_examples_are_bounded(spark):
     docs = spark.range(5000).selectExpr("id AS doc_id", "'text' AS text")
-    assert Examples.choose(docs, docs.selectExpr("doc_id", "1.0D AS label"), 500).count in range(420, 580)
+    examples = Examples.choose(docs, docs.selectExpr("doc_id", "1.0D AS label"), 500)
+    assert examples.count in range(420, 580)

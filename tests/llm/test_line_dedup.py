@@ -73,7 +73,7 @@ def test_odd_rows_and_clashing_columns(spark):
 
 
 def test_bitmaps_too_large_to_broadcast_give_the_same_texts(spark, monkeypatch, as_on_a_cluster):
-    monkeypatch.setattr("orderloom.llm.joins.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("orderloom.operators.joins.BROADCAST_BYTES", 0)
     rows = shared_lines()
     assert deduplicated(documents(spark, rows)) == list(brute_force(rows, 10, False))
 

@@ -47,7 +47,7 @@ def test_overlapping_windows_score_each_token_and_the_end_once():
 def test_a_token_depends_on_earlier_ones_only():
     text = [0, 2, 3, 4, 6, 7, 8, 0, 2, 3]
     changed = [*text[:6], 0, *text[7:]]
-    one, other = (NETWORK.log_probabilities(PARAMETERS, windows_of(t)).ravel() for t in (text, changed))
+    one, other = NETWORK.log_probabilities(PARAMETERS, windows_of(text, changed)).reshape(2, -1)
     assert one[:6] == pytest.approx(other[:6])
     assert (abs(one - other)[6:11] > 1e-9).all()
 
@@ -66,7 +66,8 @@ def test_gradient_equals_finite_differences():
         [-NETWORK.log_probabilities(PARAMETERS + step, batch).sum() for step in sign * steps]
         for sign in (1, -1)
     ]
-    assert NETWORK.gradient(PARAMETERS, batch) == pytest.approx(np.subtract(*losses) / 2e-6, abs=1e-6)
+    slopes = np.subtract(*losses) / 2e-6
+    assert NETWORK.gradient(PARAMETERS, batch) == pytest.approx(slopes, abs=1e-6)
 
 
 def test_the_model_learns_word_order_and_scores_odd_rows(spark):

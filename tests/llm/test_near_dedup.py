@@ -32,7 +32,7 @@ def brute_force(rows, width, percent):
         shared = len(one & other)
         if shared and 100 * shared >= percent * (len(one) + len(other) - shared):
             groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
-    return sorted((doc, len(sets[doc]), min(group), doc == min(group)) for doc, group in groups.items())
+    return sorted((doc, len(sets[doc]), min(ids), doc == min(ids)) for doc, ids in groups.items())
 
 
 def crowded_rows():

@@ -36,7 +36,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     for (name, stage), removed in zip(corpus_pipeline.STAGES, removals):
         kept = materialize(stage(spark, docs, folder), name)
         assert kept.dtypes == docs.dtypes
-        assert {doc for (doc,) in set(rows_of(docs, "doc_id")) - set(rows_of(kept, "doc_id"))} == removed
+        gone = set(rows_of(docs, "doc_id")) - set(rows_of(kept, "doc_id"))
+        assert {doc for (doc,) in gone} == removed
         docs = kept
     assert rows_of(docs.where(F.col("text").contains(FOOTER)), "doc_id") == [(0,)]
     assert docs.where("n_chars != length(text)").isEmpty()

@@ -9,14 +9,14 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, NumericType, StructField
+from pyspark.sql import types as T
 
 from orderloom.assistant.console import SqlConsole, flat_console
 from orderloom.assistant.replies import clean_sql
 from orderloom.assistant.statements import statement_id, try_statements
 from orderloom.functions.text import strip_space
 from orderloom.scratch import materialize
-from orderloom.session import cancelled_after
+from orderloom.session import deadline
 from orderloom.sources.store import Store
 
 OUTCOMES = "reply_outcomes"
@@ -39,7 +39,8 @@ def answer_replies(
     query that runs, and otherwise `failed`, with the message in `error`. A statement runs once
     however often it recurs, and its whole result is stored as Parquet at `result_path`.
     `measure_sum` adds up the first numeric column, the one a chart of the result would show.
-    With a `time_limit` in seconds, a statement that runs longer is cancelled and has failed.
+    With a `time_limit` in seconds, a statement that runs longer raises `TimeoutError` and
+    nothing is published: being slow says nothing about whether a statement is right.
     """
     has_question = strip_space("question") != ""
     texts = replies.select("reply_id", F.when(has_question, clean_sql("reply")).alias("sql_text"))
@@ -54,17 +55,17 @@ def answer_replies(
 def _run(console: SqlConsole, store: Store, time_limit: float | None, text: str) -> dict[str, Any]:
     """Store the result of a statement, measuring it while it is written."""
     result, measured = _storable(console.query(text)), Observation()
-    measures = [field for field in result.schema if isinstance(field.dataType, NumericType)]
+    measures = [field for field in result.schema if isinstance(field.dataType, T.NumericType)]
     total = _total(measures[0]) if measures else F.lit(None)
     figures = F.count("*").alias("row_count"), total.cast("double").alias("measure_sum")
     path = f"{store.root}/{RESULTS}/result-{uuid4().hex}"
-    with cancelled_after(store.spark, time_limit):
+    with deadline(store.spark, time_limit):
         result.observe(measured, *figures).write.parquet(path)
     return {**measured.get, "column_count": len(result.columns), "result_path": path}
 
 
 def _storable(result: DataFrame) -> DataFrame:
-    """Parquet takes neither repeated column names nor untyped nulls and calendar intervals."""
+    """With distinct column names, and as text wherever Parquet has no type for a column."""
     names: dict[str, str] = {}
     for name in result.columns:
         while name.lower() in names:
@@ -74,20 +75,31 @@ def _storable(result: DataFrame) -> DataFrame:
     as_text = {
         field.name: _column(field).cast("string")
         for field in result.schema
-        if '"void"' in field.dataType.json() or '"interval"' in field.dataType.json()
+        if not _fits_parquet(field.dataType)
     }
     return result.withColumns(as_text)
 
 
-def _total(field: StructField) -> Column:
+def _fits_parquet(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        names = {name.lower() for name in kind.names}
+        return 0 < len(names) == len(kind) and all(_fits_parquet(field.dataType) for field in kind)
+    if isinstance(kind, T.ArrayType):
+        return _fits_parquet(kind.elementType)
+    if isinstance(kind, T.MapType):
+        return _fits_parquet(kind.keyType) and _fits_parquet(kind.valueType)
+    return not isinstance(kind, (T.NullType, T.CalendarIntervalType, T.SpatialType))
+
+
+def _total(field: T.StructField) -> Column:
     """An exact sum where the type has one and it fits, else a floating-point sum."""
     values, kind = _column(field), field.dataType
     rough = F.sum(values.cast("double"))
-    if not isinstance(kind, (IntegralType, DecimalType)):
+    if not isinstance(kind, (T.IntegralType, T.DecimalType)):
         return rough
-    exact = F.try_sum(values.cast(DecimalType(38, getattr(kind, "scale", 0))))
+    exact = F.try_sum(values.cast(T.DecimalType(38, getattr(kind, "scale", 0))))
     return F.coalesce(exact.cast("double"), rough)
 
 
-def _column(field: StructField) -> Column:
+def _column(field: T.StructField) -> Column:
     return F.col("`" + field.name.replace("`", "``") + "`")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from typing import Any
 from uuid import uuid4
@@ -21,7 +20,6 @@ NOT_A_QUERY = "not a single query"
 _RESTRICTIONS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
 # Built-in functions that call arbitrary Java methods.
 _DISABLED_FUNCTIONS = ("reflect", "try_reflect", "java_method")
-_CATALOG_TABLE = re.compile(r"^[ :+|-]*SubqueryAlias ((?:\w+|`[^`]+`)\..+)$", re.MULTILINE)
 
 
 class StatementRefused(ValueError):
@@ -119,5 +117,15 @@ def _move(rows: DataFrame, session: SparkSession) -> DataFrame:
 
 
 def _catalog_tables(rows: DataFrame) -> set[str]:
-    """The catalog tables and global views in a resolved plan: their names alone have a dot."""
-    return set(_CATALOG_TABLE.findall(rows._jdf.queryExecution().analyzed().treeString()))
+    """The catalog tables and global views anywhere in a resolved plan, subqueries included.
+
+    Theirs are the only aliases that have a qualifier.
+    """
+    names, waiting = set(), [rows._jdf.queryExecution().analyzed()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "SubqueryAlias" and node.identifier().qualifier().nonEmpty():
+            names.add(node.identifier().toString())
+        for plans in (node.children(), node.subqueries()):
+            waiting += [plans.apply(place) for place in range(plans.size())]
+    return names

@@ -58,14 +58,15 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
 
 
 @contextmanager
-def cancelled_after(spark: SparkSession, seconds: float | None) -> Iterator[None]:
-    """Cancel the Spark jobs of a `with` block once `seconds` have passed; never for None."""
-    context, tag, finished = spark.sparkContext, uuid4().hex, Event()
+def deadline(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """After `seconds`, cancel the Spark jobs of a `with` block and raise `TimeoutError`."""
+    context, tag, finished, expired = spark.sparkContext, uuid4().hex, Event(), Event()
 
     def watch() -> None:
         wait = seconds
         # A query is a series of jobs, and the deadline may fall between two of them.
         while not finished.wait(wait):
+            expired.set()
             context.cancelJobsWithTag(tag)
             wait = 1
 
@@ -73,6 +74,10 @@ def cancelled_after(spark: SparkSession, seconds: float | None) -> Iterator[None
     Thread(target=watch, daemon=True).start()
     try:
         yield
+    except Exception as error:
+        if expired.is_set():
+            raise TimeoutError(f"cancelled after {seconds} seconds") from error
+        raise
     finally:
         finished.set()
         context.removeJobTag(tag)

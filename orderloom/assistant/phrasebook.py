@@ -1,7 +1,10 @@
-"""SELECT statements for common sales questions, composed from known phrases without a model.
+"""SELECT statements for sales questions, composed from known phrases without a model.
 
-A question is answered only if every word of it is accounted for, by a phrase below or by a name
-that occurs in the flat table. Declining is better than answering a different question.
+A question is answered only if every word of it is a phrase of the vocabulary or a name in the flat
+table, and the phrases stand in a known order. Declining is better than answering another question.
+
+A figure has one row per group, the measure last. A ranking keeps ties, and leaves out null groups
+and measures. Several values of one column are pooled; conditions on different columns all apply.
 """
 
 from __future__ import annotations
@@ -9,180 +12,127 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.assistant import vocabulary
+from orderloom.assistant.names import link_names
+from orderloom.assistant.vocabulary import PHRASES, SHAPES
 from orderloom.functions.evaluation import once
-from orderloom.scratch import materialize_with
-
-_WORD = r"-[0-9]+|[\p{L}\p{M}\p{N}]+|[<>=%]|!="
-_REVENUE = "SUM(product_unit_price * quantity_ordered) AS total_sales"
-_NUMBERS = "one two three four five six seven eight nine ten eleven twelve".split()
-_MONTHS = "january|february|march|april|may|june|july|august|september|october|november|december"
-_BEST = "(?:biggest|largest|best selling|best)"
-_COURTESY = "show|list|give|tell|me|what about|what is|what are|i need|i want|please|the|our|its"
-_NAMED_COLUMNS = ("region", "country", "city", "product_category", "product_name", "customer_name")
-
-# What each phrase contributes to which part of the statement. Earlier phrases match first.
-_PHRASES = {
-    "measure": {
-        "(?:total )?(?:revenue|sales|turnover|spend)": _REVENUE,
-        "(?:total |how many )?(?:units|quantity)": "SUM(quantity_ordered) AS units",
-        "(?:number of|how many) (?:order lines|orders|lines)": "COUNT(*) AS order_lines",
-        "(?:order lines|orders|lines) (?:per|by|for each)": "COUNT(*) AS order_lines",
-        "(?:number of|how many) (?:customers|buyers)": "COUNT(DISTINCT customer_name) AS buyers",
-        "(?:customers|buyers) (?:per|for each)": "COUNT(DISTINCT customer_name) AS buyers",
-        "(?:number of|how many) products": "COUNT(DISTINCT product_name) AS products",
-        "(?:highest|maximum) price": "MAX(product_unit_price) AS highest_price",
-        "(?:lowest|minimum) price": "MIN(product_unit_price) AS lowest_price",
-        "(?:average|mean) price": "AVG(product_unit_price) AS average_price",
-    },
-    "dimension": {
-        "regions?": "region",
-        "country|countries": "country",
-        "city|cities": "city",
-        "(?:product )?(?:category|categories)": "product_category",
-        "products?": "product_name",
-        "customers?|buyers?": "customer_name",
-        "years?|yearly": "YEAR(order_date) AS order_year",
-        "quarters?|quarterly": "TRUNC(order_date, 'quarter') AS order_quarter",
-        "months?|monthly": "TRUNC(order_date, 'month') AS order_month",
-        "weekdays?": "DATE_FORMAT(order_date, 'EEEE') AS weekday",
-        "days?|daily": "order_date",
-    },
-    "condition": {
-        "(?:in|for|during) ([0-9]{4})": "order_date BETWEEN DATE '$1-01-01' AND DATE '$1-12-31'",
-        "since ([0-9]{4})": "order_date >= DATE '$1-01-01'",
-        "before ([0-9]{4})": "order_date < DATE '$1-01-01'",
-        f"since ((?:{_MONTHS}) [0-9]{{4}})": "order_date >= TO_DATE('$1', 'MMMM yyyy')",
-        f"in ((?:{_MONTHS}) [0-9]{{4}})": "TRUNC(order_date, 'month') = TO_DATE('$1', 'MMMM yyyy')",
-        "without returns": "quantity_ordered >= 0",
-        "returns": "quantity_ordered < 0",
-    },
-    "limit": {
-        f"top ([0-9]{{1,9}})|([0-9]{{1,9}}) {_BEST}": "$1$2",
-        **{f"top {word}|{word} {_BEST}": str(count) for count, word in enumerate(_NUMBERS, 1)},
-    },
-    "glue": {
-        "order lines|orders|lines|table|for|each|every|all|per|by|and|in|of|from": "",
-        "placed|sold|ordered|we ship to|we sell": "",
-    },
-}
-
-
-def request_of(question: Column | str) -> Column:
-    """A question reduced to what it asks: lower case, without courtesies and punctuation."""
-    words = F.regexp_extract_all(F.lower(question), F.lit(_WORD), 0)
-    text = F.regexp_replace(F.array_join(words, " "), f"(?<![^ ])(?:{_COURTESY})(?: |$)", "")
-    return F.trim(text)
-
-
-def compose_statements(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """`request` and `sql_text` for those distinct `requests` that are understood completely."""
-    any_phrase = "|".join(phrase for phrases in _PHRASES.values() for phrase in phrases)
-    terms = F.regexp_extract_all("rest", F.lit(f"(?:{any_phrase})(?![^ ])|[^ ]+"), 0)
-    meanings = F.expr(f"transform(terms, term -> {_meaning('term')})")
-    slots = ", ".join(
-        f"array_distinct(filter(parts, part -> part.slot = '{slot}').text) AS {slot}s"
-        for slot in ("measure", "dimension", "condition", "limit")
-    )
+
+_ANY_PHRASE = "|".join(phrase for phrases in PHRASES.values() for phrase in phrases)
+
+
+def compose_statements(questions: DataFrame, orders: DataFrame) -> DataFrame:
+    """`question` and `sql_text` for those distinct `questions` whose `request` is understood."""
+    rest = F.col("rest")
+    for phrase, plain in vocabulary.REWRITES.items():
+        rest = F.regexp_replace(rest, f"(?<![^ ]){phrase}(?![^ ])", plain)
+    terms = F.regexp_extract_all(rest, F.lit(f"(?:{_ANY_PHRASE})(?![^ ])|[^ ]+"), 0)
+    shape = F.regexp_replace(F.concat_ws("", "parts.kind"), vocabulary.CONDITIONS, "")
+    forms = (F.when(shape.rlike(f"^(?:{known})$"), form) for form, known in SHAPES.items())
     return (
-        _link_names(requests, orders)
-        .withColumn("terms", terms)
-        .withColumn("parts", once(meanings))
-        .where("forall(parts, part -> part IS NOT NULL)")
-        .withColumn("slots", once(F.expr(f"struct(named, {slots})")))
-        .select("request", "slots.*")
-        .select("request", once(_statement()).alias("sql_text"))
-        .dropna()
+        link_names(questions, orders, reserved=_ANY_PHRASE)
+        .withColumn("terms", once(terms))
+        .withColumn("parts", once(F.expr(f"transform(terms, term -> {_meaning('term')})")))
+        .withColumn("form", once(F.coalesce(*forms)))
+        .where("form IS NOT NULL")
+        .withColumn("slots", once(_slots()))
+        .select("question", "form", "slots.*")
+        .select("question", _statement().alias("sql_text"))
     )
 
 
 def _meaning(term: str) -> str:
-    """SQL for the `slot` and `text` of the first phrase that is the whole term; else null."""
+    """SQL for the `kind` and `text` of a term. An unknown term has a kind that no shape allows."""
     cases = " ".join(
         f"""WHEN {term} RLIKE '^(?:{phrase})$' THEN named_struct(
-            'slot', '{slot}', 'text', regexp_replace({term}, '^(?:{phrase})$', {_quoted(text)}))"""
-        for slot, phrases in _PHRASES.items()
+            'kind', '{kind}', 'text', regexp_replace({term}, '^(?:{phrase})$', {_quoted(text)}))"""
+        for kind, phrases in PHRASES.items()
         for phrase, text in phrases.items()
     )
-    return f"CASE {cases} END"
+    name = f"names[int(substr({term}, 2))]"
+    return f"""CASE
+        WHEN startswith({term}, '@') THEN named_struct(
+            'kind', string({name}.place),
+            'text', {name}.field || ' IN (' || {name}.spellings || ')')
+        {cases}
+        ELSE named_struct('kind', '?', 'text', '') END"""
 
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("'", r"\'") + "'"
 
 
-def _statement() -> Column:
-    """The statement for the filled slots; null if they are empty or do not fit together."""
-    dimensions, limit = F.col("dimensions"), F.get("limits", 0)
-    grouped, ranked = F.size(dimensions) > 0, limit.isNotNull()
-    unmeasured = ranked & (F.size("measures") == 0)
-    measures = F.when(unmeasured, F.array(F.lit(_REVENUE))).otherwise(F.col("measures"))
-    conditions = F.concat("named", "conditions")
-    measured, filtered = F.size(measures) > 0, F.size(conditions) > 0
-    columns = F.array_join(F.concat(dimensions, measures), ", ")
-    statement = F.concat_ws(
-        " ",
-        F.when(grouped & ~measured, "SELECT DISTINCT").otherwise("SELECT"),
-        F.when(grouped | measured, columns).otherwise("*"),
-        F.lit("FROM orders"),
-        F.when(filtered, F.concat(F.lit("WHERE "), F.array_join(conditions, " AND "))),
-        F.when(grouped & measured, "GROUP BY ALL"),
-        F.concat(F.lit("ORDER BY 2 DESC NULLS LAST, 1 LIMIT "), limit),
+def _texts(kinds: str) -> Column:
+    return F.array_distinct(F.filter("parts", lambda part: part["kind"].isin(*kinds))["text"])
+
+
+def _says(words: str) -> Column:
+    return F.col("rest").rlike(rf"\b(?:{words})\b")
+
+
+def _slots() -> Column:
+    """The pieces of the statement."""
+    unnamed_measure = (
+        F.when(F.size(_texts("X")) > 0, "COUNT(*) AS returned_lines")
+        .when(_says("cheapest"), vocabulary.LOWEST_PRICE)
+        .when(_says(vocabulary.DEAREST), vocabulary.HIGHEST_PRICE)
+        .otherwise(vocabulary.SALES)
     )
-    one_ranking = (F.size(dimensions) == 1) & (F.size("limits") == 1)
-    return F.when((grouped | measured | filtered) & (~ranked | one_ranking), statement)
-
-
-def _link_names(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add `named`, conditions for the table's names in a request, and the `rest` of its words.
-
-    Longer names are taken out first, so that a country's is not found again inside its region's.
-    """
-    taken = F.expr("""aggregate(
-        found,
-        named_struct('rest', ' ' || request || ' ', 'used', slice(found, 1, 0)),
-        (so_far, name) -> IF(
-            contains(so_far.rest, ' ' || name.phrase || ' '),
-            named_struct(
-                'rest', replace(so_far.rest, ' ' || name.phrase || ' ', ' '),
-                'used', array_append(so_far.used, name)),
-            so_far))""")
-    conditions = """transform(array_distinct(taken.used.field), field -> format_string(
-        '%s IN (%s)',
-        field,
-        array_join(filter(taken.used, name -> name.field = field).spellings, ', '))) AS named"""
-    return (
-        requests.join(_mentions(requests, orders), "request", "left")
-        .withColumn("found", F.expr("sort_array(coalesce(found, array()))"))
-        .withColumn("taken", once(taken))
-        .selectExpr("request", "taken.rest", conditions)
+    measures = F.nullif(F.array_join(_texts("MY"), ", "), F.lit(""))
+    conditions = F.nullif(F.array_join(_conditions(), " AND "), F.lit(""))
+    return F.struct(
+        F.coalesce(measures, unnamed_measure).alias("measures"),
+        _texts("DK").alias("groups"),
+        F.concat_ws(" WHERE ", F.lit("FROM orders"), conditions).alias("source"),
+        F.get(_texts("U"), 0).alias("bound"),
+        F.coalesce(F.get(_texts("#"), 0), F.lit("1")).alias("places"),
+        F.when(_says(vocabulary.LOWEST_FIRST), "ASC").otherwise("DESC").alias("direction"),
     )
 
 
-def _mentions(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """The names `found` in each request, by joining its runs of words to the table's names."""
-    names, seen = materialize_with(_names(orders), "names", words=F.max("words"))
-    runs = f"""flatten(transform(words, (word, start) -> transform(
-        sequence(1, least({seen["words"] or 1}, size(words) - start)),
-        count -> array_join(slice(words, start + 1, count), ' '))))"""
-    mention = F.struct(F.expr("-words AS longest_first"), "place", "phrase", "field", "spellings")
-    return (
-        requests.withColumn("words", F.split("request", " "))
-        .selectExpr("request", f"explode(array_distinct({runs})) AS phrase")
-        .join(names, "phrase")
-        .groupBy("request")
-        .agg(F.collect_list(mention).alias("found"))
-    )
+def _conditions() -> Column:
+    """Periods make one pool, and so do the wanted and the excluded names of each column."""
+    marked = r"""filter(
+        transform(parts, (part, at) -> named_struct(
+            'pool',
+            IF(concat_ws('', slice(parts.kind, 1, at + 1)) RLIKE r'O(\d)(?:[AV]?\1)*$', 'NOT ', '')
+                || part.kind,
+            'text',
+            part.text)),
+        part -> part.pool RLIKE '[0-9W]$')"""
+    pooled = f"""transform(array_distinct({marked}.pool), pool -> format_string(
+        '%s(%s)',
+        left(pool, length(pool) - 1),
+        array_join(filter({marked}, part -> part.pool = pool).text, ' OR ')))"""
+    return F.sort_array(F.concat(F.expr(pooled), _texts("CXR")))
 
 
-def _names(orders: DataFrame) -> DataFrame:
-    """Each name in the flat table as a request would have it, with its spellings as SQL."""
-    values = orders.unpivot([], list(_NAMED_COLUMNS), "field", "value").distinct()
-    literal = F.concat(F.lit("'"), F.regexp_replace("value", r"['\\]", r"\\$0"), F.lit("'"))
+def _statement() -> Column:
+    form, source, groups = F.col("form"), F.col("source"), F.col("groups")
+    columns = F.array_append(groups, F.col("measures"))
+    names = F.transform(columns, lambda column: F.substring_index(column, " ", -1))
+    measure = F.element_at(names, -1)
+    figure = F.concat_ws(
+        " ",
+        F.lit("SELECT"),
+        F.array_join(columns, ", "),
+        source,
+        F.when(F.size(groups) > 0, "GROUP BY ALL"),
+        F.concat(F.lit("HAVING "), measure, F.lit(" "), "bound"),
+    )
+    ranking = F.format_string(
+        "SELECT %s FROM (SELECT *, RANK() OVER (%sORDER BY %s %s) AS place FROM (%s)"
+        " WHERE %s IS NOT NULL) WHERE place <= %s ORDER BY place",
+        F.array_join(names, ", "),
+        F.when(F.size(groups) > 1, F.format_string("PARTITION BY %s ", names[1])).otherwise(""),
+        measure,
+        "direction",
+        figure,
+        F.array_join(names, " IS NOT NULL AND "),
+        "places",
+    )
     return (
-        values.withColumn("phrase", once(request_of("value")))
-        .where("phrase != ''")
-        .groupBy("field", "phrase")
-        .agg(F.array_join(F.sort_array(F.collect_list(literal)), ", ").alias("spellings"))
-        .withColumn("words", F.size(F.split("phrase", " ")))
-        .withColumn("place", F.array_position(F.lit(list(_NAMED_COLUMNS)), F.col("field")))
+        F.when(form == "ranking", ranking)
+        .when(form == "values", F.concat_ws(" ", F.lit("SELECT DISTINCT"), groups, source))
+        .when(form == "rows", F.concat(F.lit("SELECT * "), source))
+        .otherwise(figure)
     )

@@ -67,10 +67,15 @@ def answer_generated_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def english_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A checked SELECT statement for every logged question that the flat table can answer."""
-    log = read_table(spark, data_dir, "sql_replies")
-    orders = read_table(spark, data_dir, "flat_orders")
-    return translate_questions(log.select("reply_id", "question"), orders, history=log)
+    """A checked SELECT statement for each logged question, or none. No logged reply is read."""
+    questions = read_table(spark, data_dir, "sql_replies").select("reply_id", "question")
+    return translate_questions(questions, read_table(spark, data_dir, "flat_orders"))
+
+
+def translate_sales_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A checked SELECT statement for each question that has had no reply yet, or none."""
+    questions = read_table(spark, data_dir, "sales_questions")
+    return translate_questions(questions, read_table(spark, data_dir, "flat_orders"))
 
 
 def preview_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:

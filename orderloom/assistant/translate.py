@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.assistant.console import flat_console
-from orderloom.assistant.phrasebook import compose_statements, request_of
+from orderloom.assistant.names import request_of
+from orderloom.assistant.phrasebook import compose_statements
 from orderloom.assistant.replies import ID_COLUMNS, clean_sql
 from orderloom.assistant.statements import statement_id, try_statements
 from orderloom.functions.evaluation import once
@@ -40,27 +41,31 @@ def translate_questions(
 ) -> DataFrame:
     """Add `sql_text` and its `origin` to rows with a `question`; both are null if unanswered.
 
-    Questions that differ only in wording around the request are translated once. Three sources
-    are asked in turn, each for what is still open: the statement most often given in `history`
-    (a log of `question` and `reply`), the `phrasebook`, and the `model`. Statements from the log
-    or the model are used only if they are one query that fits the table's columns.
+    Three sources are asked in turn, each for what is still open: the `phrasebook`, the statement
+    most often given in `history` (an earlier log of `question` and `reply`), and the `model`.
+    The last two get each request once, however it is worded. A statement of any source is used only
+    if it is one query that fits the table's columns.
     """
     wordings = questions.select("question").distinct().withColumn("request", request_of("question"))
-    wordings = materialize(wordings, "wordings")
-    requests = keep_first(wordings.where("request != ''"), ["request"], ["question"])
-    sources: dict[str, Callable[[DataFrame], DataFrame]] = {}
+    wordings = materialize(wordings, "wordings").where("request != ''")
+
+    def by_request(source: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+        return lambda wanted: wanted.join(
+            source(keep_first(wanted, ["request"], ["question"])), "request"
+        )
+
+    sources = {"phrasebook": lambda wanted: _valid(compose_statements(wanted, orders), orders)}
     if history is not None:
-        sources["history"] = lambda wanted: _recall(wanted, history, orders)
-    sources["phrasebook"] = lambda wanted: compose_statements(wanted, orders)
+        sources["history"] = by_request(lambda requests: _recall(requests, history, orders))
     if model is not None:
-        sources["model"] = lambda wanted: _valid(_ask(wanted, model), orders)
+        sources["model"] = by_request(lambda requests: _valid(_ask(requests, model), orders))
     answers = []
     for origin, source in sources.items():
-        found = source(requests).select("request", "sql_text", F.lit(origin).alias("origin"))
+        found = source(wordings).select("question", "sql_text", F.lit(origin).alias("origin"))
         answers.append(materialize(found, origin))
-        requests = requests.join(answers[-1], "request", "anti")
-    answered = wordings.join(union_all(answers), "request")
-    return questions.join(answered, "question", "left").select(*questions.columns, *_ANSWER)
+        wordings = wordings.join(answers[-1], "question", "anti")
+    answered = questions.join(union_all(answers), "question", "left")
+    return answered.select(*questions.columns, *_ANSWER)
 
 
 def _recall(requests: DataFrame, history: DataFrame, orders: DataFrame) -> DataFrame:

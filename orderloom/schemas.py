@@ -135,4 +135,5 @@ SQL_REPLIES = {
     "question": "string",
     "reply": "string",
 }
+SALES_QUESTIONS = {"question_id": "bigint", "question": "string"}
 QUARTERLY_FIGURES = {"Quarter": "string", "Year": "bigint", "CustomerID": "bigint", "Total": PRICE}

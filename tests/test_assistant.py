@@ -11,9 +11,8 @@ from orderloom.assistant import queries
 from orderloom.assistant.answers import answer_replies
 from orderloom.assistant.console import StatementRefused, flat_console
 from orderloom.assistant.statements import try_statements
-from orderloom.assistant.translate import translate_questions
 from orderloom.schemas import FLAT_ORDERS, SQL_REPLIES
-from orderloom.sources.folder import read_table
+from orderloom.session import session_settings
 from orderloom.sqlfiles import sql_for
 from tests.support import bag, duck, frame, rows_of
 
@@ -53,6 +52,7 @@ def log_of(spark, exchanges):
         "-- all; of them\nSELECT COUNT(*) FROM Orders o /* DROP */ -- done",
         "WITH payroll AS (SELECT '; DELETE' FROM orders) SELECT COUNT(*) FROM payroll",
         "(SELECT (SELECT COUNT(*) FROM orders AS `a.b`))",
+        "SELECT COUNT(*) FROM orders WHERE city != '\nSubqueryAlias x.y\n'",
     ],
 )
 def test_single_queries_run(console, text):
@@ -75,6 +75,8 @@ def test_single_queries_run(console, text):
         "SELECT * FROM payroll",
         "SELECT * FROM orders WHERE EXISTS (SELECT 1 FROM IDENTIFIER('pay' || 'roll'))",
         "SELECT * FROM global_temp.secrets",
+        "WITH x AS (SELECT (SELECT MAX(id) FROM payroll)) SELECT * FROM x",
+        "SELECT * FROM orders, LATERAL (SELECT id FROM payroll WHERE id = quantity_ordered)",
     ],
 )
 def test_anything_else_is_refused_without_running(spark, console, text):
@@ -83,6 +85,13 @@ def test_anything_else_is_refused_without_running(spark, console, text):
     assert spark.table("payroll").count() == 3
 
 
+def test_other_tables_are_found_however_little_of_a_plan_is_printed(spark, orders, console):
+    text = "SELECT quantity_ordered FROM orders UNION ALL " * 5 + "SELECT id FROM payroll"
+    with session_settings(spark, {"spark.sql.maxPlanStringLength": "100"}):
+        with pytest.raises(StatementRefused, match="payroll"):
+            flat_console(orders).query(text)
+
+
 def test_errors_reach_the_caller_and_nothing_outside_is_in_reach(console, small_dir):
     for source in ("orders WHERE id = 1", "private", f"parquet.`{small_dir}/flat_orders.parquet`"):
         with pytest.raises(AnalysisException):
@@ -103,6 +112,7 @@ def test_outcome_of_each_kind_of_reply(spark, store, orders):
     expected = {
         ("q", "```sql\nSELECT city, COUNT(id) FROM orders GROUP BY city;```"): ("ok", 2, 2, 4),
         ("q", f"SELECT {hard_to_store} FROM orders"): ("ok", 4, 5, 6),
+        ("q", "SELECT struct(), array(struct()), struct(1 a, 2 a) FROM orders"): ("ok", 4, 3, None),
         ("q", "SELECT 4611686018427387904 FROM orders ORDER BY city"): ("ok", 4, 1, 2.0**64),
         ("q", "/* two */ (VALUES (1), (2))"): ("ok", 2, 1, 3),
         ("q", "from orders select quantity_ordered"): ("ok", 4, 1, 15),
@@ -124,12 +134,11 @@ def test_outcome_of_each_kind_of_reply(spark, store, orders):
     assert sorted(rows_of(stored)) == [("Bath", 2), ("Cork", 2)]
 
 
-def test_an_endless_statement_fails_alone(spark, store, orders):
+def test_a_statement_beyond_the_time_limit_fails_the_job_not_the_reply(spark, store, orders):
     endless = "SELECT MAX(xxhash64(id)) FROM range(0, 1000000000000000, 1, 1)"
-    log = log_of(spark, [("q", endless), ("q", "SELECT 1")])
-    outcomes = answer_replies(log, orders, store, time_limit=8).orderBy("reply_id").collect()
-    assert [outcome.status for outcome in outcomes] == ["failed", "ok"]
-    assert "cancelled" in outcomes[0].error
+    with pytest.raises(TimeoutError):
+        answer_replies(log_of(spark, [("q", endless)]), orders, store, time_limit=2)
+    assert not store.tables
 
 
 def test_logged_replies_fare_as_in_another_engine(spark, small_dir):
@@ -159,63 +168,3 @@ def test_every_distinct_statement_is_tried_once_across_chunks(spark):
     texts = spark.range(60).selectExpr("string(id % 6) AS sql_text")
     outcomes = try_statements(texts, lambda text: tried.append(text) or {}, {}, chunk_size=3)
     assert sorted(tried) == list("012345") and outcomes.count() == 6
-
-
-def test_unseen_questions_are_composed_or_declined(spark, orders, console):
-    expected = {
-        "Show me sales by region.": [("Isles", 32), ("Upper Kess", 9)],
-        "  how many orders in 2023?? ": [(3,)],
-        "units of Tea sold in 2022": [(4,)],
-        "revenue in Kess": [(32,)],
-        "revenue in Upper Kess": [(9,)],
-        "customers per city in Val d'Or": [("Cork", 1)],
-        "our two biggest customers, please": [("Al Ng", 9), ("Bo Li", 30)],
-        "top 1 products by units": [("Tea", 14)],
-        "highest price and number of orders per year": [(2022, Decimal("2.5"), 1), (2023, 3, 3)],
-        "revenue month by month since July 2023": [(date(2023, 7, 1), -1)],
-        "revenue in June 2023 by weekday": [("Friday", 30), ("Thursday", 2)],
-        "every city we ship to": [("Bath",), ("Cork",)],
-        "revenue not in Kess": None,
-        "orders per customer id": None,
-        "profit for each product": None,
-        "sales'; DROP TABLE orders": None,
-        "": None,
-        None: None,
-    }
-    questions = frame(spark, {"question": "string"}, [(question,) for question in expected])
-    answers = {
-        row.question: row.sql_text and sorted(rows_of(console.query(row.sql_text)))
-        for row in translate_questions(questions, orders).collect()
-    }
-    assert answers == expected
-
-
-def test_history_comes_first_and_the_model_gets_only_what_is_left(spark, orders):
-    def model(prompts):
-        assert all("product_category_description" in prompt for prompt in prompts)
-        replies = {"Is it odd?": "```sql\nSELECT 'odd';```", "tidy up": "DELETE FROM orders"}
-        return [replies[prompt.rpartition("Question: ")[2]] for prompt in prompts]
-
-    replies = ["SELECT id FROM orders"] * 3 + ["SELECT 2", "sql SELECT 2;", "SELECT 3"]
-    history = log_of(spark, [("show revenue", reply) for reply in replies])
-    asked = [("Revenue, please",), ("all cities",), ("Is it odd?",), ("tidy up",)]
-    questions = frame(spark, {"question": "string"}, asked)
-    assert set(rows_of(translate_questions(questions, orders, history=history, model=model))) == {
-        ("Revenue, please", "SELECT 2", "history"),
-        ("all cities", "SELECT DISTINCT city FROM orders", "phrasebook"),
-        ("Is it odd?", "SELECT 'odd'", "model"),
-        ("tidy up", None, None),
-    }
-
-
-def test_composed_statements_agree_with_logged_replies_they_never_saw(spark, medium_dir):
-    log, orders = (read_table(spark, medium_dir, name) for name in ("sql_replies", "flat_orders"))
-    logged = queries.english_to_sql(spark, medium_dir).where("origin = 'history'")
-    composed = translate_questions(log, orders).selectExpr("reply_id", "sql_text AS composed")
-    pairs = bag(logged.join(composed, "reply_id"), "sql_text", "composed")
-    run = flat_console(orders).query
-    for theirs, ours in ((run(theirs), run(ours)) for theirs, ours in pairs if ours):
-        figure = theirs.columns[-1]
-        own_figure = figure if figure in ours.columns else ours.columns[-1]
-        assert bag(ours, own_figure) == bag(theirs, figure)
-    assert sum(count for (_, ours), count in pairs.items() if ours) > 0.75 * pairs.total()

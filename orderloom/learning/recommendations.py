@@ -120,7 +120,7 @@ def _candidates(tastes: DataFrame, lists: DataFrame, offers: int) -> DataFrame:
     on_page = F.expr(f"explode(sequence(page, least(page + {_PAGE - 1}, owned + {offers})))")
     places = spread(pages, "customer_id", "page").withColumn("place", on_page)
     return (
-        places.join(lists.hint("shuffle_hash"), [*_LIST, "place"])
+        places.join(lists.hint("merge"), [*_LIST, "place"])
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"))
     )

@@ -1,16 +1,16 @@
 """Exact co-occurrence counts over baskets of any size.
 
-In a narrow basket an item meets a bounded number of others, so listing those meetings is linear
-in the input. The pairs of a wide basket are never listed or shuffled. Items are hashed into
-blocks instead, and each cell of the block grid gets the two slices of every wide basket that it
-needs and counts its own pairs in one task.
+The pairs of most baskets are counted on the JVM, each task adding up its own before the shuffle.
+For the widest baskets even that is too much. Their items are hashed into blocks instead, and each
+cell of the block grid gets the two slices of every such basket that it needs and counts its own
+pairs in one task. A basket goes to the grid only if its slices hold several items each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
-from math import ceil, sqrt
+from functools import cached_property, partial
+from math import ceil, inf, sqrt
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -24,6 +24,7 @@ from orderloom.scratch import materialize, materialize_with
 NARROW_SIZE = 32
 # The grid is made fine enough for a cell to have about this much work.
 MEETINGS_PER_CELL = 4_000_000
+LEAST_SLICE_ITEMS = 8
 
 # Tasks get the module itself, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(basket_cells)
@@ -54,15 +55,8 @@ class Baskets:
                 "items",
             )
         )
-        self.tiles, seen = materialize_with(
-            tiles,
-            "tiles",
-            narrow=F.expr("count_if(NOT is_wide)"),
-            meetings=F.expr("sum(double(size) * size(items))"),
-            widest=F.max("size"),
-        )
+        self.tiles, seen = materialize_with(tiles, "tiles", narrow=F.expr("count_if(NOT is_wide)"))
         self.count = seen["narrow"] + self._wide_count
-        self._meetings, self._widest = seen["meetings"], seen["widest"]
 
     @property
     def members(self) -> DataFrame:
@@ -85,51 +79,78 @@ class Baskets:
 
     def frequent_pairs(self, min_shared: int) -> DataFrame:
         """Items `a` < `b` that have `shared` at least `min_shared` baskets."""
-        pairs = self._narrow_pairs()
-        if not self._wide_count:
-            return pairs.where(F.col("shared") >= min_shared)
+        common = self.items.where(F.col("baskets") >= min_shared)
+        wide = self.members.where("is_wide").join(common, "item", "semi")
+        pairs, cells = self._count(wide, probing=min_shared > 1)
+        pairs = pairs.where(F.col("shared") >= min_shared)
+        if cells is None:
+            return pairs
         # A cell and its mirror image hold the same pairs, so half of the grid is enough.
-        cells = self._grid(pairs, probing=min_shared > 1).where("x <= y")
-        return _by_cell(cells).applyInArrow(
+        on_grid = _by_cell(cells.where("x <= y")).applyInArrow(
             lambda cell: basket_cells.frequent_pairs(cell, min_shared),
             "a bigint, b bigint, shared bigint",
         )
+        return pairs.unionByName(on_grid)
 
     def partner_counts(self) -> DataFrame:
         """Per `item` that shares a basket: the number of its distinct `partners`."""
-        pairs = self._narrow_pairs()
+        pairs, cells = self._count(self.members.where("is_wide"), probing=True)
+        counts = pairs.selectExpr("stack(2, a, b) AS item", "1L AS partners")
+        if cells is not None:
+            reach = _by_cell(cells).applyInArrow(basket_cells.item_reach, "item long, reach long")
+            # On the grid an item also meets itself.
+            counts = counts.union(reach.groupBy("item").agg(F.expr("sum(reach) - 1")))
+        return counts.groupBy("item").agg(F.sum("partners").alias("partners"))
+
+    def _count(self, wide: DataFrame, *, probing: bool) -> tuple[DataFrame, DataFrame | None]:
+        """The pairs that the JVM counts completely, and the rows of the grid for all others.
+
+        `wide` has the members of wide baskets that matter.
+        """
+        listed = self.tiles.where("NOT is_wide AND size > 1").select("items")
         if not self._wide_count:
-            ends = pairs.selectExpr("stack(2, a, b) AS item")
-            return ends.groupBy("item").agg(F.count("*").alias("partners"))
-        # An item meets itself in a wide basket, so all are made to, and one is taken off.
-        selves = self.items.where("meetings > 0").selectExpr("item AS a", "item AS b", "1L")
-        cells = self._grid(pairs.union(selves), probing=True)
-        reach = _by_cell(cells).applyInArrow(basket_cells.item_reach, "item bigint, reach bigint")
-        return reach.groupBy("item").agg(F.expr("sum(reach) - 1 AS partners"))
-
-    def _narrow_pairs(self) -> DataFrame:
-        """Items `a` < `b` with the number of narrow baskets they have `shared`."""
-        return (
-            self.tiles.where("NOT is_wide AND size > 1")
-            .withColumn("a", F.explode("items"))
-            .withColumn("b", F.explode("items"))
-            .where("a < b")
-            .groupBy("a", "b")
-            .agg(F.count("*").alias("shared"))
+            return _pairs(listed), None
+        least_size, blocks = self._plan_grid(probing)
+        is_gridded = F.col("size") >= least_size
+        others = spread(wide.where(~is_gridded), *self.key).groupBy(*self.key)
+        pairs = _pairs(listed.union(others.agg(F.collect_list("item")).drop(*self.key)))
+        if not blocks:
+            return pairs, None
+        slices = materialize(self._slices(wide.where(is_gridded), blocks), "slices")
+        gridded = materialize(slices.selectExpr("explode(items)", "true").distinct(), "gridded")
+        for end in "ab":
+            pairs = pairs.join(gridded.toDF(end, f"has_{end}"), end, "left")
+        may_meet_there = F.expr("has_a IS NOT NULL AND has_b IS NOT NULL")
+        cells = self._grid(slices, pairs.where(may_meet_there), blocks)
+        return pairs.where(~may_meet_there).select("a", "b", "shared"), cells
+
+    def _plan_grid(self, probing: bool) -> tuple[float, int]:
+        """The least size of a basket on the grid, and the number of blocks; 0 for no grid.
+
+        The narrowest baskets are left to the JVM until the grid for the rest is coarse enough.
+        """
+        classes = (
+            self.tiles.where("is_wide")
+            .groupBy(F.floor(F.log2("size")))
+            .agg(F.min("size"), F.max("size"), F.expr("sum(double(size) * size(items))"))
         )
-
-    def _grid(self, pairs: DataFrame, *, probing: bool) -> DataFrame:
-        """The wide baskets and the counted `pairs` as rows of the cells `x`, `y` that need them."""
-        work = self._meetings - (self._widest**2 if probing else 0)
-        cells = max(work / MEETINGS_PER_CELL, pairs.sparkSession.sparkContext.defaultParallelism)
-        blocks = ceil(max(sqrt(cells), self._widest / MEETINGS_PER_CELL))
-
-        def block(item: str) -> Column:
-            return F.pmod(F.xxhash64(item), F.lit(blocks))
-
-        sliced = self.members.where("is_wide").groupBy(*self.key, block("item").alias("block"))
-        in_order = F.sort_array(F.collect_list("item")).alias("items")
-        slices = materialize(sliced.agg(in_order), "slices")
+        _, narrowest, widest, meetings = zip(*sorted(classes.collect()))
+        cores = self.tiles.sparkSession.sparkContext.defaultParallelism
+        for first, size in enumerate(narrowest):
+            work = sum(meetings[first:]) - (widest[-1] ** 2 if probing else 0)
+            cells = max(work / MEETINGS_PER_CELL, cores)
+            blocks = ceil(max(sqrt(cells), widest[-1] / MEETINGS_PER_CELL))
+            if size >= LEAST_SLICE_ITEMS * blocks:
+                return size, blocks
+        return inf, 0
+
+    def _slices(self, members: DataFrame, blocks: int) -> DataFrame:
+        sliced = members.groupBy(*self.key, _block("item", blocks).alias("block"))
+        return sliced.agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+    def _grid(self, slices: DataFrame, pairs: DataFrame, blocks: int) -> DataFrame:
+        """The sliced baskets and the counted `pairs` as rows of the cells `x`, `y`."""
+        block = partial(_block, blocks=blocks)
         own, other = slices.toDF(*self.key, "x", "own"), slices.toDF(*self.key, "y", "other")
         # Blocks are paired before their items are attached, so one basket's copies are spread.
         wide = (
@@ -144,6 +165,21 @@ class Baskets:
         return wide.union(single)
 
 
+def _pairs(baskets: DataFrame) -> DataFrame:
+    """Items `a` < `b` with the number of arrays `items` that they have `shared`."""
+    return (
+        baskets.withColumn("a", F.explode("items"))
+        .withColumn("b", F.explode("items"))
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def _block(item: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(item), F.lit(blocks))
+
+
 def _by_cell(rows: DataFrame) -> GroupedData:
     """Equal rows are merged first, so that an item or pair in most baskets cannot flood a cell."""
     merged = rows.groupBy("x", "y", "own", "other").agg(F.sum("weight").alias("weight"))

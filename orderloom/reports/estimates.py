@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import quarter_start, year_number
 from orderloom.functions.money import shown
 from orderloom.model import SalesModel
+from orderloom.scratch import materialize_with
 
 # 2^14 registers give a standard error of about 0.8%.
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 5000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_SUMMARIES_PER_CORE = 4
 
 
 def customer_sketches(model: SalesModel) -> DataFrame:
@@ -54,15 +54,9 @@ def line_amount_quantiles(model: SalesModel) -> DataFrame:
 def best_sellers(lines: DataFrame, one_in: int = 200) -> DataFrame:
     """The products on at least one in `one_in` of all lines, with their number of lines.
 
-    A Misra-Gries summary names a few hundred candidates and cannot miss such a product. A second
-    pass counts only those, so nothing shuffled grows with the catalogue.
+    The lines are scanned once, and each task adds up its own before the shuffle. Counts are exact.
     """
-    summaries = _SUMMARIES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
-    [candidates] = lines.coalesce(summaries).freqItems(["product_id"], 0.5 / one_in).first()
-    return (
-        lines.where(F.col("product_id").isin(candidates))
-        .groupBy("product_id")
-        .agg(F.count("*").alias("estimated_lines"))
-        .withColumn("all_lines", lines.agg(F.count("*")).scalar())
-        .where(f"estimated_lines * {one_in} >= all_lines")
-    )
+    counts = lines.groupBy("product_id").agg(F.count("*").alias("estimated_lines"))
+    counts, seen = materialize_with(counts, "product-lines", lines=F.sum("estimated_lines"))
+    with_total = counts.withColumn("all_lines", F.lit(seen["lines"]).cast("bigint"))
+    return with_total.where(f"estimated_lines * {one_in} >= all_lines")

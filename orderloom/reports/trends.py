@@ -14,7 +14,9 @@ from orderloom.reports.sales import SalesReports
 def rolling_country_sales(model: SalesModel, trailing_days: int = 28) -> DataFrame:
     """Per country and day with sales: that day's total, the trailing total and the year to date."""
     days = (
-        model.priced_lines.join(model.customers, "customer_id")
+        model.priced_lines.groupBy("customer_id", "order_date")
+        .agg(F.sum("amount").alias("amount"))
+        .join(model.customers, "customer_id")
         .groupBy("country_id", "order_date")
         .agg(F.sum("amount").alias("amount"))
     )

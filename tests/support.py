@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -62,6 +63,18 @@ def bag(result, *columns):
     return Counter(rows_of(result, *columns))
 
 
+@contextmanager
+def rows_moved(spark):
+    """Counts the rows that the stages of a `with` block `read` from sources and `shuffled`."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def duck(data_dir):
     """A DuckDB connection with the tables of a data folder as views."""
     connection = duckdb.connect()

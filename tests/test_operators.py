@@ -14,7 +14,7 @@ from orderloom.operators.picking import keep_first, keep_last, rank_within
 from orderloom.operators.similar import one_edit_pairs
 from orderloom.operators.unnest import unnest
 from orderloom.session import session_settings
-from tests.support import bag, frame, rows_of
+from tests.support import bag, frame, rows_moved, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -126,6 +126,19 @@ def test_basket_counts_equal_those_of_all_pairs(spark, contents, narrow_size):
         assert bag(baskets.frequent_pairs(least)) == Counter(expected)
 
 
+def test_a_fine_grid_takes_no_basket_that_it_would_cut_into_pairs(spark, monkeypatch):
+    monkeypatch.setattr("orderloom.operators.baskets.MEETINGS_PER_CELL", 100)
+    random = Random(4)
+    contents = [random.sample(range(220), random.randint(40, 200)) for _ in range(300)]
+    contents.append(list(range(100, 1500)))
+    shared = Counter(pair for items in contents for pair in combinations(sorted(items), 2))
+    baskets = baskets_of(spark, contents, 32)
+    with rows_moved(spark) as moved:
+        found = bag(baskets.frequent_pairs(100))
+    assert found == Counter((*pair, count) for pair, count in shared.items() if count >= 100)
+    assert moved["shuffled"] < shared.total() / 10
+
+
 def test_a_basket_with_the_whole_catalogue_is_never_expanded(spark):
     everything = spark.range(200_000).selectExpr("0L AS key", "id AS value")
     others = frame(spark, PAIR, [(1, 5), (1, 6), (2, 5), (2, 6), (2, -1)])

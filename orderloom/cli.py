@@ -10,22 +10,34 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.assistant.answers import answer_replies
 from orderloom.assistant.console import SqlConsole, StatementRefused, flat_console
 from orderloom.assistant.translate import translate_questions
 from orderloom.catalog import QUERIES
-from orderloom.plans import denormalize, flatten, merge_customers, merge_feed, normalize
+from orderloom.plans import (
+    append_export,
+    database_load,
+    denormalize,
+    flatten,
+    merge_customers,
+    merge_feed,
+    normalize,
+)
+from orderloom.plans.customer_reports import serve_reports
 from orderloom.plans.report_pack import publish_report_pack
 from orderloom.quality.faults import RejectedInput
 from orderloom.quality.integrity import IntegrityError, require_integrity
+from orderloom.reports.sales import CUSTOMER_REPORTS
 from orderloom.scratch import release_scratch
 from orderloom.session import build_session
-from orderloom.sources.database import Database
+from orderloom.sources.database import Database, TableExists
 from orderloom.sources.folder import stream_files
 from orderloom.sources.store import MissingTable, Store
 from orderloom.sources.stored_model import QUARTERLY_SALES, open_model
+from orderloom.sources.upsert import compact
 from orderloom.streaming import runner
 from orderloom.streaming.feed import FeedLateness, RegionSales, ValidatedFeed
 from orderloom.streaming.lines import LongestGaps, TopCustomers
@@ -33,7 +45,15 @@ from orderloom.streaming.records import CustomerOrders, FlatOrders
 
 SHOWN_ROWS = 50
 
-_INPUT_ERRORS = (RejectedInput, IntegrityError, StatementRefused, MissingTable, AnalysisException)
+_INPUT_ERRORS = (
+    RejectedInput,
+    IntegrityError,
+    StatementRefused,
+    MissingTable,
+    TableExists,
+    TimeoutError,
+    AnalysisException,
+)
 
 # Each streaming job with the columns of its input, and whether it looks things up in the model.
 _STREAMS = {
@@ -54,6 +74,7 @@ _OPTIONS = {
     "--save": {"metavar": "FOLDER", "help": "write the whole result here instead of showing it"},
     "--settings": {"required": True, "help": "JSON file with url, options and connections"},
     "--table": {"default": flatten.FLAT_TABLE, "help": "name of the table in the database"},
+    "--replace": {"action": "store_true", "help": "drop what an earlier load left in the database"},
 }
 
 
@@ -96,22 +117,32 @@ def build_parser() -> argparse.ArgumentParser:
     add("load-flat", _load_flat, "--store").add_argument("--input", help="default: from flatten")
     add("denormalize", _denormalize, "--store")
     add("export", _export, "--store", "--output")
-    add("to-database", _to_database, "--store", "--settings", "--table")
-    add("from-database", _from_database, "--store", "--settings", "--table").add_argument(
-        "--split-by", default='"order_date"', help="column that divides the read"
+    add("to-database", _to_database, "--store", "--settings", "--table", "--replace")
+    add("model-to-database", _model_to_database, "--store", "--settings", "--replace")
+    read = add("from-database", _from_database, "--store", "--settings", "--table")
+    read.add_argument("--split-by", default='"order_date"', help="column that divides the read")
+    read.add_argument(
+        "--condition", action="append", help="instead, one read per condition; repeatable"
     )
+    add("append", _append, "--input", "--store")
     add("merge-customers", _merge_customers, "--input", "--store")
     add("merge-feed", _merge_feed, "--input", "--store")
     add("audit", _audit, "--store")
     add("tables", _tables, "--store")
     add("unused", _unused, "--store")
+    add("compact", _compact, "--store")
+    report = add("report", _report, "--store", "--output")
+    report.add_argument("report", choices=CUSTOMER_REPORTS)
+    names = report.add_mutually_exclusive_group(required=True)
+    names.add_argument("--customer", help="a full name")
+    names.add_argument("--customers", help="a Parquet table with the column customer_name")
     add("reports", _reports, "--store", "--output").add_argument(
         "--customer", action="append", default=[], help="a full name to report on; repeatable"
     )
     add("sql", _sql, "--store", "--save").add_argument("text")
     add("ask", _ask, "--store", "--save").add_argument("question")
     add("answer", _answer, "--input", "--store", "--output").add_argument(
-        "--time-limit", type=float, help="seconds after which a statement counts as failed"
+        "--time-limit", type=float, help="seconds after which a statement fails the whole job"
     )
     stream = add("stream", _stream, "--input", "--output")
     stream.add_argument("job", choices=_STREAMS)
@@ -162,16 +193,32 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _to_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the table orders into a new table of a relational database."""
-    _database(args.settings).write(Store(spark, args.store).read(flatten.FLAT_TABLE), args.table)
+    """Copy the table orders into a relational database."""
+    database, orders = _database(args.settings), Store(spark, args.store).read(flatten.FLAT_TABLE)
+    (database.replace if args.replace else database.write)(orders, args.table)
+
+
+def _model_to_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the six tables of the model, with their keys, into a relational database."""
+    database, store = _database(args.settings), Store(spark, args.store)
+    database_load.load_model(open_model(store), database, store, replace=args.replace)
+    _present(database_load.database_figures(database, store))
 
 
 def _from_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the table orders by a table of a relational database."""
-    rows = _database(args.settings).read(spark, table=args.table, split_by=args.split_by)
+    division = {"conditions": args.condition} if args.condition else {"split_by": args.split_by}
+    rows = _database(args.settings).read(spark, table=args.table, **division)
     Store(spark, args.store).write(flatten.FLAT_TABLE, rows)
 
 
+def _append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add Parquet export records to all six tables of the model, keeping existing ids."""
+    records, store = _parquet(spark, args.input, schemas.EXPORT_RECORDS), Store(spark, args.store)
+    print(f"{append_export.append_export(records, store).count()} lines come from this export")
+    _mention_quarantine(store, append_export.QUARANTINE)
+
+
 def _merge_customers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the customers of Parquet export records, keeping existing ids."""
     records, store = _parquet(spark, args.input, schemas.EXPORT_RECORDS), Store(spark, args.store)
@@ -199,7 +246,9 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """List a store's tables and where their current files are."""
     store = Store(spark, args.store)
     for name in sorted(store.tables):
-        print(name, *store.folders(name), sep="\n    ")
+        key = ", ".join(store.tables[name].key)
+        title = f"{name} (later folders replace rows by {key}; see compact)" if key else name
+        print(title, *store.folders(name), sep="\n    ")
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -208,6 +257,23 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the tables that merges have changed as one plain folder each."""
+    compact(Store(spark, args.store))
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write one customer report as CSV files, for one name or a table of names."""
+    if args.customers:
+        names = _parquet(spark, args.customers, {"customer_name": "string"})
+    else:
+        names = spark.sql("SELECT :name AS customer_name", {"name": args.customer})
+    requests, output = names.withColumn("report", F.lit(args.report)), Store(spark, args.output)
+    _present(serve_reports(open_model(Store(spark, args.store)), requests, output))
+    if args.report in output:
+        print(*output.folders(args.report))
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the eleven sales reports as CSV files."""
     model = open_model(Store(spark, args.store))

@@ -17,7 +17,7 @@ ROW_BYTES = 64
 
 
 def sized(rows: DataFrame, count: int, text_bytes: int | None = 0) -> DataFrame:
-    """A measured join side: broadcast if it fits `BROADCAST_BYTES`, and sorted and merged if not."""
+    """A measured join side: broadcast if it fits `BROADCAST_BYTES`, else sorted and merged."""
     fits = count * ROW_BYTES + (text_bytes or 0) <= BROADCAST_BYTES
     return rows.hint("broadcast" if fits else "merge")
 

@@ -12,9 +12,11 @@ from orderloom.functions.text import or_null
 from orderloom.operators.unnest import unnest_typed
 from orderloom.quality import faults
 from orderloom.schemas import FLAT_ORDERS, LIST_FIELDS, SCALAR_FIELDS, ddl
+from orderloom.scratch import materialize
 from orderloom.sources.csv_files import read_csv
-from orderloom.sources.exports import FILE_ORDER, read_quoted_export
+from orderloom.sources.exports import FILE_ORDER, quoted_records
 from orderloom.sources.store import Store
+from orderloom.sources.text_lines import open_data_lines
 
 FLAT_TABLE = "orders"
 FLAT_FILES = "orders_csv"
@@ -55,9 +57,11 @@ def flatten_export_files(
     Malformed lines and records that are not complete go to `orders_quarantine` with their file,
     line number and reason, or with `strict` fail the job.
     """
-    records = read_quoted_export(spark, input_path, quoted_header=quoted_header)
-    screened = faults.screen(records, faults.FLAT_FAULTS)
-    screened = screened.withColumn("reason", F.expr("IF(malformed, 'malformed_quoting', reason)"))
+    with open_data_lines(spark, input_path) as lines:
+        records = quoted_records(lines, quoted_header=quoted_header)
+        reason = F.expr("IF(malformed, 'malformed_quoting', reason)")
+        screened = faults.screen(records, faults.FLAT_FAULTS).withColumn("reason", reason)
+        screened = materialize(screened, "screened")
     if strict:
         faults.require_no_rejects(screened, FILE_ORDER)
     return _publish_lines(screened, Store(spark, store_path), FLAT_FILES, "csv")

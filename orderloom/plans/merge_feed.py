@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import quarter_start
 from orderloom.functions.money import shown
 from orderloom.model import SalesModel
+from orderloom.operators.pruning import near_keys
 from orderloom.quality import feed as rules
 from orderloom.schemas import ORDER_DETAIL, ORDER_FEED
 from orderloom.scratch import materialize
@@ -35,12 +36,12 @@ def merge_feed(feed: DataFrame, store: Store) -> FeedMerge:
     """Upsert the latest valid message of each order line, and quarantine invalid messages.
 
     A stored line remembers the message that set it, so feeds may overlap, repeat or come in any
-    order. Lines, totals and quarantine are published in one step. The fact table is scanned but
-    only its files with a corrected line are rewritten.
+    order. Lines, totals and quarantine are published in one step. Of the fact table, only the
+    stretches of ids that the feed touches are read, and only the changed lines are written.
     """
     model = open_model(store)
     winners = materialize(rules.winning_messages(feed, model), "winners")
-    affected = stored_lines(store).join(winners, "order_id", "semi")
+    affected = near_keys(stored_lines(store), winners, "order_id").join(winners, "order_id", "semi")
     changes = materialize(rules.line_changes(winners, affected), "changes")
     invalid = rules.invalid_messages(feed, model).distinct()
     lines = to_stored(changes, ORDER_FEED)
@@ -51,7 +52,7 @@ def merge_feed(feed: DataFrame, store: Store) -> FeedMerge:
     moved = None
     if QUARTERLY_SALES in store:
         revised = materialize(_revise(store.read(QUARTERLY_SALES), changes, model), "revised")
-        totals, has_lines = revised.drop("old_total"), F.expr("order_lines > 0")
+        totals, has_lines = revised.drop("old_total"), "order_lines > 0"
         writes[QUARTERLY_SALES] = partial(
             stage_upsert, store, QUARTERLY_SALES, totals, _TOTAL_KEY, has_lines
         )
@@ -70,7 +71,9 @@ def stored_lines(store: Store) -> DataFrame:
 def store_quarterly_sales(store: Store) -> DataFrame:
     """Compute exact totals per customer and quarter; `merge_feed` keeps them current after."""
     lines = open_model(store).priced_lines.withColumn("sign", F.lit(1))
-    return store.write(QUARTERLY_SALES, _signed_totals(lines))
+    totals = store.stage(QUARTERLY_SALES, _signed_totals(lines), sorted_by=_TOTAL_KEY)
+    store.publish({QUARTERLY_SALES: totals})
+    return store.read(QUARTERLY_SALES)
 
 
 def _signed_totals(lines: DataFrame) -> DataFrame:
@@ -81,8 +84,10 @@ def _signed_totals(lines: DataFrame) -> DataFrame:
 
 def _revise(totals: DataFrame, changes: DataFrame, model: SalesModel) -> DataFrame:
     """The totals that `changes` touch: what they were, plus new lines, minus replaced lines."""
-    deltas = _signed_totals(model.price(rules.signed_lines(changes)))
-    before = totals.selectExpr(*_TOTAL_KEY, "order_lines AS old_lines", "total AS old_total")
+    deltas = materialize(_signed_totals(model.price(rules.signed_lines(changes))), "deltas")
+    before = near_keys(totals, deltas, "customer_id").selectExpr(
+        *_TOTAL_KEY, "order_lines AS old_lines", "total AS old_total"
+    )
     return deltas.join(before, _TOTAL_KEY, "left").selectExpr(
         *_TOTAL_KEY,
         "order_lines + coalesce(old_lines, 0) AS order_lines",

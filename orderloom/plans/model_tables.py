@@ -12,14 +12,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.packed import element_count, typed_element
+from orderloom.functions.packed import SEPARATOR, element_count, typed_element
 from orderloom.functions.text import name_parts
+from orderloom.operators.joins import sized
 from orderloom.operators.numbering import number_rows, total_before
 from orderloom.operators.picking import keep_first, keep_last
-from orderloom.operators.unnest import unnest, unnest_typed
+from orderloom.operators.unnest import unnest_typed, zip_lists
 from orderloom.plans.lookups import NATURAL_KEYS
 from orderloom.schemas import CATEGORY, COUNTRY, CUSTOMER, ORDER_DETAIL, PRODUCT, REGION, ModelTable
 from orderloom.session import run_together
@@ -47,7 +48,8 @@ def finished_rows(
 ) -> DataFrame:
     """The rows of `table` as they are stored, given the result of `number_tables`."""
     if table is ORDER_DETAIL:
-        return to_stored(_order_lines(numbering, records, order), table.columns)
+        starts = with_parent_id(numbering[table], numbering[CUSTOMER], order, CUSTOMER)
+        return to_stored(order_lines(records, starts, numbering[PRODUCT], order), table.columns)
     rows = numbering[table]
     for parent in table.parents:
         rows = with_parent_id(rows, numbering[parent], [NATURAL_KEYS[parent]], parent)
@@ -63,6 +65,39 @@ def with_parent_id(
     return joined.withColumn(parent.key, F.coalesce(parent.key, F.raise_error(unknown)))
 
 
+def first_mentions(table: ModelTable, records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The distinct regions, countries, categories or products, each as it is first described."""
+    distinct = {REGION: _regions, COUNTRY: _countries, CATEGORY: _categories, PRODUCT: _products}
+    return distinct[table](records, order)
+
+
+def line_count() -> Column:
+    """How many order lines a loadable record gives."""
+    return F.least(*map(element_count, LINE_LISTS)).alias("line_count")
+
+
+def order_lines(
+    records: DataFrame, starts: DataFrame, products: DataFrame, order: Sequence[str]
+) -> DataFrame:
+    """The lines of the records in `starts`, which has `customer_id` and `lines_before` for each.
+
+    Ids are dense, so each partition gets its own stretch of them without any sampling. They follow
+    customers, so a filter on either column skips nearly all files.
+    """
+    order_bytes = F.sum(F.octet_length(F.concat_ws("", *order)))
+    figures = starts.agg(F.count("*"), order_bytes, F.min("lines_before"), F.sum("line_count"))
+    count, text_bytes, before, total = (figure or 0 for figure in figures.first())
+    # Packed lists compress so well that Spark might take them for the small side.
+    latest = records.join(sized(starts, count, text_bytes), list(order))
+    lines = unnest_typed(latest, LINE_LISTS, ["customer_id", "lines_before"])
+    keyed = with_parent_id(lines, products, ["product_name"], PRODUCT)
+    identified = keyed.withColumn("order_id", F.expr("lines_before + list_position"))
+    ranges = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretch = F.expr(f"int((order_id - 1 - {before}L) DIV {total // ranges + 1})")
+    narrow = identified.select(*ORDER_DETAIL.columns)
+    return narrow.repartitionById(ranges, stretch).sortWithinPartitions("order_id")
+
+
 def _numbered(table: ModelTable, records: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows of a dimension with their ids, still naming their parents.
 
@@ -75,8 +110,7 @@ def _numbered(table: ModelTable, records: DataFrame, order: Sequence[str]) -> Da
         customers = records.withColumns(name_parts())
         narrow = customers.select(*_NAME_ORDER, *order, "address", "city", "country")
         return number_rows(narrow, [*_NAME_ORDER, *order], table.key)
-    distinct = {REGION: _regions, COUNTRY: _countries, CATEGORY: _categories, PRODUCT: _products}
-    return number_rows(distinct[table](records, order), [NATURAL_KEYS[table]], table.key)
+    return number_rows(first_mentions(table, records, order), [NATURAL_KEYS[table]], table.key)
 
 
 def _regions(records: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -97,27 +131,23 @@ def _products(records: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _first_places(records: DataFrame, lists: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per element of the first list, what the other lists say where it first appears."""
-    mentions = unnest(records, lists, order)
-    return keep_first(mentions, lists[:1], [*order, "list_position"]).select(*lists)
+    """Per element of the first list, what the other lists say where it first appears.
+
+    A record's repeated mentions are dropped before they become rows.
+    """
+    joined = ", ".join(f"place.{name}" for name in lists)
+    distinct = f"array_distinct(transform(places, place -> concat_ws('{SEPARATOR}', {joined})))"
+    mentions = (
+        zip_lists(records, lists, order)
+        .selectExpr(*order, f"posexplode({distinct}) AS (place, mention)")
+        .withColumn("name", F.substring_index("mention", SEPARATOR, 1))
+    )
+    parts = (F.split("mention", SEPARATOR)[at].alias(name) for at, name in enumerate(lists))
+    return keep_first(mentions, ["name"], [*order, "place"]).select(*parts)
 
 
 def _line_offsets(records: DataFrame, order: Sequence[str]) -> DataFrame:
-    line_count = F.least(*map(element_count, LINE_LISTS)).alias("line_count")
-    sized = records.select("customer_name", *order, line_count)
-    latest = keep_last(sized, ["customer_name"], order).withColumns(name_parts())
+    counted = records.select("customer_name", *order, line_count())
+    latest = keep_last(counted, ["customer_name"], order).withColumns(name_parts())
     offsets = total_before(latest.drop("customer_name"), _NAME_ORDER, "line_count", "lines_before")
-    return offsets.select(*order, "lines_before")
-
-
-def _order_lines(
-    numbering: Mapping[ModelTable, DataFrame], records: DataFrame, order: Sequence[str]
-) -> DataFrame:
-    starts = with_parent_id(numbering[ORDER_DETAIL], numbering[CUSTOMER], order, CUSTOMER)
-    # Packed lists compress so well that Spark would take them for the small side.
-    latest = records.join(starts.hint("shuffle_hash"), list(order))
-    lines = unnest_typed(latest, LINE_LISTS, ["customer_id", "lines_before"])
-    keyed = with_parent_id(lines, numbering[PRODUCT], ["product_name"], PRODUCT)
-    # Ids follow customers, so sorted files let a filter on either skip most row groups.
-    identified = keyed.withColumn("order_id", F.expr("lines_before + list_position"))
-    return identified.sortWithinPartitions("order_id")
+    return offsets.select(*order, "line_count", "lines_before")

@@ -22,9 +22,10 @@ from orderloom.quality.integrity import require_integrity
 from orderloom.schemas import MODEL_TABLES, RECORD_FIELDS, ModelTable, with_parents
 from orderloom.scratch import materialize_with
 from orderloom.session import run_together
-from orderloom.sources.exports import FILE_ORDER, read_literal_export
+from orderloom.sources.exports import FILE_ORDER, literal_records
 from orderloom.sources.store import Store, Version
 from orderloom.sources.stored_model import MODEL_ENTRIES, open_model
+from orderloom.sources.text_lines import open_data_lines
 
 QUARANTINE = "model_quarantine"
 
@@ -33,8 +34,9 @@ def normalize_export_files(
     spark: SparkSession, input_path: str, store_path: str, *, strict: bool = False
 ) -> SalesModel:
     """Load the export files at `input_path`, in name order, into the store at `store_path`."""
-    records = read_literal_export(spark, input_path)
-    return build_model(records, Store(spark, store_path), order=FILE_ORDER, strict=strict)
+    store = Store(spark, store_path)
+    with open_data_lines(spark, input_path) as lines:
+        return build_model(literal_records(lines), store, order=FILE_ORDER, strict=strict)
 
 
 def build_model(
@@ -76,7 +78,7 @@ def draft_tables(
     strict: bool = False,
 ) -> None:
     """Write those of `tables` that have no finished draft of these records, publishing none."""
-    screened, fingerprint = _screen(records, order)
+    screened, fingerprint = screen_records(records, order)
     if strict:
         faults.require_no_rejects(screened, order)
     drafts = _drafts(store).items()
@@ -112,7 +114,7 @@ def summarize_build(store: Store) -> DataFrame:
     )
 
 
-def _screen(records: DataFrame, order: Sequence[str]) -> tuple[DataFrame, str]:
+def screen_records(records: DataFrame, order: Sequence[str]) -> tuple[DataFrame, str]:
     """Parse and validate once for all tables, and fingerprint the input on the way."""
     screened, seen = materialize_with(
         faults.screen(records, faults.MODEL_FAULTS),

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.assistant.console import flat_console
 from orderloom.plans import denormalize, flatten, lookups, merge_feed, normalize, report_pack
+from orderloom.plans.append_export import append_export
+from orderloom.plans.customer_reports import serve_reports
+from orderloom.plans.database_load import database_figures, load_model
 from orderloom.plans.merge_customers import merge_customers
 from orderloom.quality import faults
 from orderloom.reports.queries import KEY_ACCOUNTS
-from orderloom.reports.sales import SalesReports
+from orderloom.reports.sales import CUSTOMER_REPORTS, SalesReports
 from orderloom.schemas import CATEGORY, COUNTRY, CUSTOMER, ORDER_DETAIL, PRODUCT, REGION, ModelTable
 from orderloom.scratch import scratch_store
+from orderloom.sources.database import trial_database
 from orderloom.sources.folder import file_stamp, read_model, read_table, read_text_table
 from orderloom.sources.store import Store
 from orderloom.sources.stored_model import save_model
@@ -58,7 +63,7 @@ def fact_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_to_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by region from packed records. The model is built on the first call for an export."""
     records = read_text_table(spark, data_dir, "export_records")
-    store = scratch_store(spark, f"model-of-{file_stamp(records)}")
+    store = scratch_store(spark, "model-of-" + file_stamp(spark, data_dir, "export_records"))
     return SalesReports(normalize.ensure_model(records, store)).sales_by_region()
 
 
@@ -153,6 +158,29 @@ def refresh_quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_feed.merge_feed(read_table(spark, data_dir, "order_feed"), store).moved_totals
 
 
+def append_export_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the export to a stored copy of the whole model, and return the appended lines."""
+    store = scratch_store(spark)
+    save_model(read_model(spark, data_dir), store)
+    return append_export(read_text_table(spark, data_dir, "export_records"), store)
+
+
+def serve_customer_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both customer reports for every name on the flat table, and say how each fared."""
+    names = read_table(spark, data_dir, "flat_orders").select("customer_name")
+    requests = names.withColumn("report", F.explode(F.lit(list(CUSTOMER_REPORTS))))
+    return serve_reports(read_model(spark, data_dir), requests, scratch_store(spark))
+
+
+def load_model_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the model into a trial database, load it again over that, and read control figures."""
+    model, store = read_model(spark, data_dir), scratch_store(spark)
+    database = trial_database(spark)
+    load_model(model, database, store)
+    load_model(model, database, store, replace=True)
+    return database_figures(database, store)
+
+
 def _built(table: ModelTable, spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     normalize.build_model(read_text_table(spark, data_dir, "export_records"), store, tables=[table])

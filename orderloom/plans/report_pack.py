@@ -27,14 +27,14 @@ def publish_report_pack(model: SalesModel, store: Store, customers: Sequence[str
     with its rows in report order. Readers see the earlier pack until all files are finished.
     """
     reports = SalesReports(model, share_totals=True).all(customers)
-    writes = {name: partial(_stage, store, name, report) for name, report in reports.items()}
+    writes = {name: partial(stage_report, store, name, make) for name, make in reports.items()}
     written = store.stage_together(writes)
     manifest = union_all(_entry(name, store.load(version)) for name, version in written.items())
     store.publish(written | {MANIFEST: store.stage(MANIFEST, manifest.repartition(1), "csv")})
     return store.read(MANIFEST).withColumn("value_sum", shown("value_sum"))
 
 
-def _stage(store: Store, name: str, make_report: Callable[[], DataFrame]) -> Version:
+def stage_report(store: Store, name: str, make_report: Callable[[], DataFrame]) -> Version:
     """Write figures as plain decimals; a large double would be written with an exponent."""
     report = make_report()
     figures = {

@@ -57,23 +57,11 @@ class SalesReports:
 
     def customer_order_lines(self, *customers: Customer) -> DataFrame:
         """The lines of the given customers in booking order, each rounded to cents."""
-        return (
-            self._lines_of(customers)
-            .orderBy("Name", "customer_id", "order_id")
-            .select(
-                "Name",
-                F.col("product_name").alias("ProductName"),
-                F.col("order_date").alias("OrderDate"),
-                shown("product_unit_price").alias("ProductUnitPrice"),
-                F.col("quantity_ordered").alias("QuantityOrdered"),
-                shown("amount", 2).alias("Total"),
-            )
-        )
+        return _order_lines(self._lines_of(customers))
 
     def customer_total(self, *customers: Customer) -> DataFrame:
         """The total of each given customer, rounded to cents."""
-        totals = _sum_by(self._lines_of(customers), "customer_id", "Name")
-        return totals.select("Name", shown("amount", 2).alias("Total"))
+        return _customer_totals(self._lines_of(customers))
 
     def sales_by_customer(self) -> DataFrame:
         """Every customer's total in cents, largest first. Namesakes stay apart."""
@@ -199,6 +187,25 @@ def quarterly_ranking(ranked: DataFrame) -> DataFrame:
     return ordered.select(*_quarterly_columns(), F.col("rank").alias("CustomerRank"))
 
 
+def _order_lines(named: DataFrame) -> DataFrame:
+    return named.orderBy("Name", "customer_id", "order_id").select(
+        "Name",
+        F.col("product_name").alias("ProductName"),
+        F.col("order_date").alias("OrderDate"),
+        shown("product_unit_price").alias("ProductUnitPrice"),
+        F.col("quantity_ordered").alias("QuantityOrdered"),
+        shown("amount", 2).alias("Total"),
+    )
+
+
+def _customer_totals(named: DataFrame) -> DataFrame:
+    return _sum_by(named, "customer_id", "Name").select("Name", shown("amount", 2).alias("Total"))
+
+
+# The reports on single customers, each a function of priced lines that have a `Name`.
+CUSTOMER_REPORTS = {"customer_order_lines": _order_lines, "customer_total": _customer_totals}
+
+
 def _sum_by(rows: DataFrame, *key: Column | str) -> DataFrame:
     return rows.groupBy(*key).agg(F.sum("amount").alias("amount"))
 

@@ -1,7 +1,7 @@
 """Packed export files: tab-separated, one customer record per line, bound by header name.
 
-Header names count as written, and of two equal ones the last counts. Unknown columns and extra
-fields are ignored. Lists stay packed and nothing is validated here.
+Of two equal header names the last counts. Unknown columns and extra fields are ignored. Lists stay
+packed and nothing is validated here.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.evaluation import once
 from orderloom.schemas import EXPORT_HEADERS
-from orderloom.sources.text_lines import read_data_lines
+from orderloom.scratch import materialize
+from orderloom.sources.text_lines import open_data_lines
 
 # Columns that give the records of export files their order.
 FILE_ORDER = ("file_name", "line_no")
@@ -21,37 +22,45 @@ _QUOTED_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^\t]*+'
 
 
 def read_literal_export(spark: SparkSession, path: str) -> DataFrame:
+    """The `literal_records` of the files at `path`."""
+    with open_data_lines(spark, path) as lines:
+        return materialize(literal_records(lines), "records")
+
+
+def read_quoted_export(spark: SparkSession, path: str, *, quoted_header: bool = True) -> DataFrame:
+    """The `quoted_records` of the files at `path`."""
+    with open_data_lines(spark, path) as lines:
+        return materialize(quoted_records(lines, quoted_header=quoted_header), "records")
+
+
+def literal_records(lines: DataFrame) -> DataFrame:
     """Split at every tab, even between quotes, and strip all outer quotes from each value.
 
     A field that the line or its header lacks is empty text.
     """
-    return _bind(read_data_lines(spark, path), F.split("line_text", "\t")).selectExpr(
+    return _bind(lines, F.split("line_text", "\t"), F.split("header", "\t")).selectExpr(
         *_PLACE, *(f"""coalesce(btrim({name}, '"'), '') AS {name}""" for name in EXPORT_HEADERS)
     )
 
 
-def read_quoted_export(spark: SparkSession, path: str, *, quoted_header: bool = False) -> DataFrame:
-    """Read with CSV quoting: within a quoted field a tab is text and two quotes mean one.
+def quoted_records(lines: DataFrame, *, quoted_header: bool) -> DataFrame:
+    """Split with CSV quoting: within a quoted field a tab is text and two quotes mean one.
 
     Empty and missing fields are null. A line with an unclosed quote, or with text after a
     closing quote, is `malformed`: it has only null fields and is kept whole in `malformed_line`.
     A record never spans lines, so one stray quote cannot swallow the records after it.
 
-    With `quoted_header`, quotes are not part of the header names either.
+    With `quoted_header` the header follows the same rules, and a malformed one binds nothing.
     """
-    terminated = F.concat("line_text", F.lit("\t"))
-    fields = F.when(~F.contains("line_text", F.lit('"')), F.split("line_text", "\t")).when(
-        terminated.rlike(rf"\A(?:(?:{_QUOTED_FIELD})\t)*+\z"),
-        F.regexp_extract_all(terminated, F.lit(rf"({_QUOTED_FIELD})\t")),
-    )
-    lines = read_data_lines(spark, path)
+    names = F.split("header", "\t")
     if quoted_header:
-        lines = lines.withColumn("header", F.replace("header", F.lit('"')))
-    return _bind(lines, fields).selectExpr(
+        names = F.transform(_quoted_fields("header"), _unquoted)
+    malformed = F.col("fields").isNull()
+    return _bind(lines, _quoted_fields("line_text"), names).select(
         *_PLACE,
-        "fields IS NULL AS malformed",
-        "IF(fields IS NULL, line_text, NULL) AS malformed_line",
-        *(f"{_unquoted(name)} AS {name}" for name in EXPORT_HEADERS),
+        malformed.alias("malformed"),
+        F.when(malformed, F.col("line_text")).alias("malformed_line"),
+        *(_unquoted(F.col(name)).alias(name) for name in EXPORT_HEADERS),
     )
 
 
@@ -60,10 +69,10 @@ def with_header_names(records: DataFrame) -> DataFrame:
     return records.withColumnsRenamed(EXPORT_HEADERS)
 
 
-def _bind(lines: DataFrame, fields: Column) -> DataFrame:
-    """Add a line's `fields`, and each record field picked by its place in the line's header."""
+def _bind(lines: DataFrame, fields: Column, names: Column) -> DataFrame:
+    """Add a line's `fields`, and each record field picked by its place in the header's `names`."""
     split = lines.withColumn("fields", once(fields))
-    headed = split.withColumn("from_last", once(F.reverse(F.split("header", "\t"))))
+    headed = split.withColumn("from_last", once(F.reverse(names)))
     picks = ", ".join(
         f"""get(fields, size(from_last) - int(nullif(array_position(from_last, '{header}'), 0)))
             AS {name}"""
@@ -72,8 +81,15 @@ def _bind(lines: DataFrame, fields: Column) -> DataFrame:
     return headed.withColumn("record", once(F.expr(f"struct({picks})"))).select("*", "record.*")
 
 
-def _unquoted(name: str) -> str:
-    return f"""CASE
-        WHEN {name} IN ('', '""') THEN NULL
-        WHEN startswith({name}, '"') THEN replace(substr({name}, 2, length({name}) - 2), '""', '"')
-        ELSE {name} END"""
+def _quoted_fields(line: str) -> Column:
+    """The fields of a line, still in their quotes; null if it is malformed."""
+    terminated = F.concat(line, F.lit("\t"))
+    return F.when(~F.contains(line, F.lit('"')), F.split(line, "\t")).when(
+        terminated.rlike(rf"\A(?:(?:{_QUOTED_FIELD})\t)*+\z"),
+        F.regexp_extract_all(terminated, F.lit(rf"({_QUOTED_FIELD})\t")),
+    )
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

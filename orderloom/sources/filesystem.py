@@ -21,6 +21,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of all files under `path`."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern."""
         found = self._files.globStatus(self._path(pattern)) or []

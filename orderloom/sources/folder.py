@@ -16,6 +16,7 @@ TABLES = {table.source: table.columns for table in schemas.MODEL_TABLES} | {
     "order_feed": schemas.ORDER_FEED,
     "target_lines": schemas.TEXT_LINES,
     "sql_replies": schemas.SQL_REPLIES,
+    "sales_questions": schemas.SALES_QUESTIONS,
 }
 
 # A backlog is worked off in batches of about this size.
@@ -44,11 +45,11 @@ def read_model(spark: SparkSession, data_dir: str) -> SalesModel:
     return SalesModel(lambda table: read_table(spark, data_dir, table.source))
 
 
-def file_stamp(table: DataFrame) -> str:
-    """A short text that changes when a table's files are added, moved or rewritten."""
-    facts = ("file_path", "file_size", "file_modification_time")
-    files = table.select(*(f"_metadata.{fact}" for fact in facts)).distinct()
-    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
+def file_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A short text, from the listing alone, that changes whenever a table's files do."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    stamp = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+    return listing.load(f"{data_dir}/{name}.parquet").selectExpr(stamp).first()[0]
 
 
 def stream_table(

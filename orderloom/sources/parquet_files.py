@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 # Spark decodes thousands of rows at a time, but never past the end of a row group. Packed records
 # can be a megabyte each and compress tenfold, so groups of the usual size could fill a task's heap.
 ROW_GROUP_BYTES = 16 * 2**20
+# A lookup in a sorted table decodes whole pages.
+SORTED_PAGE_ROWS = 1024
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
-    """Write `rows` into a new folder."""
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+def write_parquet(rows: DataFrame, path: str, sorted_by: Sequence[str] = ()) -> None:
+    """Write `rows` into a new folder. With `sorted_by`, each file has its own range of those."""
+    options = {"parquet.block.size": ROW_GROUP_BYTES}
+    if sorted_by:
+        rows = rows.repartitionByRange(*sorted_by).sortWithinPartitions(*sorted_by)
+        options["parquet.page.row.count.limit"] = SORTED_PAGE_ROWS
+    rows.write.options(**options).parquet(path)

@@ -8,7 +8,7 @@ and whatever it had written is never looked at. Nothing is overwritten or remove
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
 from typing import Any
@@ -17,6 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderloom.operators.combine import union_all
 from orderloom.session import run_together
 from orderloom.sources.csv_files import read_csv, write_csv
 from orderloom.sources.filesystem import FileSystem
@@ -34,12 +35,18 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """The written content of a table: its paths within the store, schema and the job's notes."""
+    """The written content of a table: its folders within the store, schema and the job's notes.
+
+    With a `key`, a row hides the rows with its key in all earlier folders. With the condition
+    `keep`, a row that does not meet it only hides.
+    """
 
     paths: list[str]
     schema: dict[str, Any]
     format: str = "parquet"
     notes: dict[str, Any] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    keep: str | None = None
 
     def noting(self, **notes: Any) -> Version:
         return replace(self, notes=self.notes | notes)
@@ -80,20 +87,33 @@ class Store:
     def load(self, version: Version) -> DataFrame:
         """The rows of a version, published or not."""
         paths, schema = self.locate(version), StructType.fromJson(version.schema)
-        if version.format == "parquet":
-            return self.spark.read.schema(schema).parquet(*paths)
-        return read_csv(self.spark, paths, schema, _SEPARATORS[version.format])
+        if version.format != "parquet":
+            return read_csv(self.spark, paths, schema, _SEPARATORS[version.format])
+        read = self.spark.read.schema(schema).parquet
+        if not version.key:
+            return read(*paths)
+        unhidden = (
+            read(path).join(read(*paths[later:]), version.key, "anti")
+            for later, path in enumerate(paths[:-1], 1)
+        )
+        return union_all([read(paths[-1]), *unhidden]).where(version.keep or "true")
 
     def locate(self, version: Version) -> list[str]:
         """The full paths of a version."""
         return [f"{self.root}/{path}" for path in version.paths]
 
-    def stage(self, name: str, rows: DataFrame, format: str = "parquet") -> Version:
+    def sizes(self, version: Version) -> list[int]:
+        """The bytes in each folder of a version."""
+        return [self._files.size(path) for path in self.locate(version)]
+
+    def stage(
+        self, name: str, rows: DataFrame, format: str = "parquet", sorted_by: Sequence[str] = ()
+    ) -> Version:
         """Write `rows` as `parquet`, `csv` or `tsv`. Readers see nothing until `publish`."""
         version = Version([f"{name}/{uuid4().hex}"], rows.schema.jsonValue(), format)
         [path] = self.locate(version)
         if format == "parquet":
-            write_parquet(rows, path)
+            write_parquet(rows, path, sorted_by)
         else:
             write_csv(rows, path, _SEPARATORS[format])
         return version

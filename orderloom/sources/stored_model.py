@@ -14,9 +14,10 @@ from orderloom.operators.combine import union_all
 from orderloom.schemas import MODEL_TABLES, ModelTable, ddl, stored_name
 from orderloom.sources.store import MissingTable, Store, Version
 
-# Totals derived from the model. They are withdrawn whenever its tables are replaced.
+# Tables about the model. They are withdrawn whenever its own tables are replaced.
 QUARTERLY_SALES = "quarterly_sales"
-MODEL_ENTRIES = (*(table.name for table in MODEL_TABLES), QUARTERLY_SALES)
+APPENDED_EXPORTS = "appended_exports"
+MODEL_ENTRIES = (*(table.name for table in MODEL_TABLES), QUARTERLY_SALES, APPENDED_EXPORTS)
 
 
 def to_stored(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -40,7 +41,7 @@ def save_model(
         table.name: partial(store.stage, table.name, to_stored(model.table(table), table.columns))
         for table in tables
     }
-    store.publish(store.stage_together(writes), withdraw=[QUARTERLY_SALES])
+    store.publish(store.stage_together(writes), withdraw=[QUARTERLY_SALES, APPENDED_EXPORTS])
 
 
 def open_model(store: Store, versions: Mapping[str, Version] | None = None) -> SalesModel:

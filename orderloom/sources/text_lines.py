@@ -2,24 +2,31 @@
 
 Spark's CSV reader applies one header to all files and forgets line order. Loads need both, so
 files are read as text, split by split, and each line is placed by counting the splits before it.
-A file of any size is read in parallel, and no line is shuffled to be numbered.
+A first scan only counts. A second attaches two numbers per split by broadcast, which has room for
+about a million splits, or 128 TB; only beyond that is text shuffled.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.scratch import materialize
+from orderloom.operators.joins import sized
+from orderloom.scratch import materialize_with
+from orderloom.session import session_settings
 from orderloom.sources.filesystem import FileSystem
 
 _SPLIT = ["path", "split_start"]
 _PIECE = "file_name=([^/]*)/[^/]*$"
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
-def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
+@contextmanager
+def open_data_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     """The non-empty lines after the first of every file at `path`: a file, folder or pattern.
 
     Columns: `file_name` (relative to `path`), `line_no` (as an editor shows it), `record_no`
@@ -27,22 +34,37 @@ def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A large file may be delivered in pieces, inside a folder called `file_name=<its name>`. The
     pieces count as one file, in the order of their numbers, and only the first has a header.
+
+    Use the lines within the `with` block, where splits stay the same as executors come and go.
     """
-    # Written once because the splits, and so the counters, may differ between two scans.
-    lines = materialize(_counted_lines(spark, path), "lines")
-    splits = materialize(_place_splits(lines, _file_name(spark, path)), "splits")
-    return (
-        lines.where("filled IS NOT NULL")
-        .join(splits, _SPLIT)
-        .selectExpr(
-            "file_name",
-            "place + line_shift AS line_no",
-            "filled + record_shift AS record_no",
-            "header",
-            "line_text",
+    fewest = spark.conf.get(_FEWEST_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {_FEWEST_SPLITS: fewest}):
+        lines = _counted_lines(spark, path)
+        splits, seen = materialize_with(
+            _place_splits(lines, _file_name(spark, path)),
+            "splits",
+            count=F.count("*"),
+            name_bytes=F.sum(F.octet_length("file_name")),
+            headers=F.hll_sketch_estimate(F.hll_sketch_agg("header_id")),
+            header_bytes=F.coalesce(F.max(F.octet_length("header")), F.lit(0)),
+        )
+        offsets = sized(splits.drop("header"), seen["count"], seen["name_bytes"])
+        headers = splits.select("header_id", "header").distinct()
+        headers = sized(headers, seen["headers"], seen["headers"] * seen["header_bytes"])
+        shift = "coalesce(line_shift, raise_error('files were split anew while they were read'))"
+        yield (
+            lines.where("filled IS NOT NULL")
+            .join(offsets, "split", "left")
+            .join(headers, "header_id", "left")
+            .selectExpr(
+                "file_name",
+                f"place + {shift} AS line_no",
+                "filled + record_shift AS record_no",
+                "header",
+                "line_text",
+            )
+            .where("line_no > 1")
         )
-        .where("line_no > 1")
-    )
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -57,6 +79,8 @@ def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
+        """xxhash64(_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length,
+            spark_partition_id()) AS split""",
         "monotonically_increasing_id() AS place",
         "IF(value != '', monotonically_increasing_id(), NULL) AS filled",
         "value AS line_text",
@@ -65,7 +89,7 @@ def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _place_splits(lines: DataFrame, file_name: Column) -> DataFrame:
     """Per split: its file's name and header, and what turns its counters into numbers."""
-    splits = lines.groupBy(*_SPLIT).agg(
+    splits = lines.groupBy("split", *_SPLIT).agg(
         F.count("*").alias("lines"),
         F.count("filled").alias("filled_lines"),
         F.max("place").alias("last_place"),
@@ -76,9 +100,10 @@ def _place_splits(lines: DataFrame, file_name: Column) -> DataFrame:
     header = F.first("first_line").over(so_far)
     records = F.sum("filled_lines").over(so_far) - (header != "").cast("int")
     return splits.withColumn("file_name", file_name).select(
-        *_SPLIT,
+        "split",
         "file_name",
         header.alias("header"),
+        F.xxhash64(header).alias("header_id"),
         (F.sum("lines").over(so_far) - F.col("last_place")).alias("line_shift"),
         (records - F.col("last_filled")).alias("record_shift"),
     )

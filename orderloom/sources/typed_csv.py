@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from orderloom.functions.evaluation import once
 from orderloom.functions.packed import GOOD_PRICE
 from orderloom.schemas import PRICE
+from orderloom.scratch import materialize
 from orderloom.sources.store import Store
-from orderloom.sources.text_lines import read_data_lines
+from orderloom.sources.text_lines import open_data_lines
 
 # What a field of each supported type must look like.
 _PATTERNS = {"bigint": " *+[0-9]{1,18} *+", "double": GOOD_PRICE, PRICE: GOOD_PRICE}
@@ -37,7 +38,10 @@ def load_typed_csv(path: str, columns: Mapping[str, str], view: str, store: Stor
     Headers and empty lines are skipped. Lines that do not fit `columns` go, with file, line
     number and reason, to the table `<view>_quarantine` of `store`.
     """
-    lines = parse_typed_lines(read_data_lines(store.spark, path), columns)
+    with open_data_lines(store.spark, path) as raw:
+        parsed = parse_typed_lines(raw, columns).drop("header", "record_no")
+        bad_text = F.expr("IF(reason IS NULL, NULL, line_text)")
+        lines = materialize(parsed.withColumn("line_text", bad_text), "figures")
     checked = lines.select("file_name", "line_no", "line_text", "reason")
     store.write(f"{view}_quarantine", checked.where("reason IS NOT NULL"))
     lines.where("reason IS NULL").select(*columns).createOrReplaceTempView(view)

@@ -17,10 +17,14 @@ FOLDERS_PER_GENERATION = 16
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """The table `name`. `combine` reduces any of its rows to those that say the same in fewer."""
+    """The table `name`. `combine` reduces any of its rows to those that say the same in fewer.
+
+    Its folders are `sorted_by` these columns, if any, so that a filter on them skips most rows.
+    """
 
     name: str
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    sorted_by: Sequence[str] = ()
 
     @classmethod
     def latest_wins(cls, name: str, key: Sequence[str], order: Sequence[str]) -> ChangeLog:
@@ -29,7 +33,11 @@ class ChangeLog:
 
     def stage(self, store: Store, changes: DataFrame) -> dict[str, Version]:
         """Write `changes`, which are already combined, and return the table to publish."""
-        return self.extend(store, store.stage(self.name, changes))
+        return self.extend(store, self.write(store, changes))
+
+    def write(self, store: Store, rows: DataFrame) -> Version:
+        """Write one folder for the table."""
+        return store.stage(self.name, rows, sorted_by=self.sorted_by)
 
     def extend(self, store: Store, changes: Version) -> dict[str, Version]:
         """The table to publish, with `changes` that were staged before."""
@@ -39,7 +47,7 @@ class ChangeLog:
             paths, appends = earlier.paths + paths, earlier.notes["appends"] + 1
         if (due := _folders_due(appends)) > 1:
             youngest = store.load(replace(changes, paths=paths[-due:]))
-            paths = paths[:-due] + store.stage(self.name, self.combine(youngest)).paths
+            paths = paths[:-due] + self.write(store, self.combine(youngest)).paths
         return {self.name: replace(changes, paths=paths).noting(appends=appends)}
 
     def read(self, store: Store) -> DataFrame:

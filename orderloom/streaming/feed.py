@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderloom.functions.dates import month_start
 from orderloom.functions.money import shown
 from orderloom.model import SalesModel
+from orderloom.operators.pruning import near_keys
 from orderloom.quality import feed as rules
 from orderloom.sources.store import Store, Version
 from orderloom.streaming.changelog import ChangeLog
@@ -21,7 +22,9 @@ _ACCEPTED = ChangeLog("accepted")
 _QUARANTINE = ChangeLog("quarantine")
 _HOUR = ["sent_on", "sent_hour"]
 _HOURS = "hourly_lateness"
-_LINES = ChangeLog.latest_wins("feed_lines", ["order_id"], rules.MESSAGE_ORDER)
+_LINES = replace(
+    ChangeLog.latest_wins("feed_lines", ["order_id"], rules.MESSAGE_ORDER), sorted_by=["order_id"]
+)
 _REGION_TOTALS = "region_totals"
 
 
@@ -105,7 +108,8 @@ class RegionSales:
     """Monthly sales per region. A correction takes its earlier line out of the totals.
 
     Each stored line remembers the region and amount it was booked with, so exactly that is taken
-    back even if the model has changed since.
+    back even if the model has changed since. Lines are kept in id order, and a batch reads only
+    the stretches of ids that it touches.
     """
 
     location: str
@@ -125,11 +129,12 @@ def _book_messages(model: SalesModel, store: Store, feed: DataFrame) -> dict[str
         .join(model.countries, "country_id", "left")
         .select("order_id", *rules.MESSAGE_ORDER, "region_id", month_start("order_date"), "amount")
     )
-    staged = store.stage(_LINES.name, winners)
+    staged = _LINES.write(store, winners)
     winners = store.load(staged)
     key = ["region_id", "month_start"]
     if _LINES.name in store:
-        known = _LINES.combine(store.read(_LINES.name).join(winners, "order_id", "semi"))
+        nearby = near_keys(store.read(_LINES.name), winners, "order_id")
+        known = _LINES.combine(nearby.join(winners, "order_id", "semi"))
         signed = rules.signed_lines(rules.line_changes(winners, known))
         bookings = signed.selectExpr(*key, "sign AS order_lines", "sign * amount AS amount")
         bookings = bookings.unionByName(store.read(_REGION_TOTALS).drop("region"))

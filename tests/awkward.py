@@ -44,6 +44,7 @@ def awkward_tables(seed):
         "order_feed": _feed(random, [line[0] for line in lines]),
         "target_lines": _target_lines(random),
         "sql_replies": _replies(random),
+        "sales_questions": [(1, None), (2, " ?"), (3, "sales in UK by city")],
     }
 
 
@@ -138,9 +139,13 @@ def _export_lines(random):
         "a/é.tsv": ["Channel", *reversed(usual), "City"],
         "007": [name for name in usual if name != "Region"],
         "headless": [""],
+        "": usual,
+        "f._COPYING_": usual,
+        "f": ['"Name"', '"a\tb"', *usual[1:]],
+        "malformed header": [*usual, '"'],
     }
     lines = [(name, "\t".join(header)) for name, header in headers.items()]
-    for name in random.choices(list(headers), k=120):
+    for name in random.choices(list(headers), k=200):
         lines.append((name, _export_line(random, usual if name == "headless" else headers[name])))
     lines.append(("only header", "\t".join(usual)))
     return random.sample([(3 * place - 9, *line) for place, line in enumerate(lines)], len(lines))

@@ -32,13 +32,22 @@ def test_from_export_files_to_reports(spark, command, tmp_path, awkward_dir):
     assert "UNRESOLVED_COLUMN" in command("sql", *store, "SELECT Profit FROM Product", status=1)
     manifest = command("reports", *store, "--output", tmp_path / "pack", "--customer", "Bo Li")
     assert "|customer_total|1|62.5|" in manifest
+    one = [*store, "--output", tmp_path / "one"]
+    assert "|written|1|62.5|" in command("report", "customer_total", *one, "--customer", "Bo Li")
+    names = arrow_table({"customer_name": "string"}, [("Bo Li",), ("Nobody",)])
+    pq.write_table(names, tmp_path / "names")
+    served = command("report", "customer_order_lines", *one, "--customers", tmp_path / "names")
+    assert "|62.5|" in served and "|Nobody|NULL|unknown_name|0|" in served
+    assert set(Store(spark, str(tmp_path / "one")).tables) == {"customer_order_lines", "requests"}
     assert "export_tsv" in command("export", *store, "--output", tmp_path / "export")
 
     pq.write_table(arrow_table(EXPORT_RECORDS, [record(1, "New One")]), tmp_path / "new.parquet")
     assert "|inserted|1|" in command("merge-customers", "--input", tmp_path / "new.parquet", *store)
+    assert "1linescome" in command("append", "--input", tmp_path / "new.parquet", *store)
     feed = ["--input", f"{awkward_dir}/order_feed*"]
     assert not command("merge-feed", *feed, *store).startswith("0")
     assert command("merge-feed", *feed, *store).startswith("0lines")
+    command("compact", *store)
     assert "noviolations" in command("audit", *store)
     command("stream", "validated-feed", *feed, *store, "--output", tmp_path / "stream")
     assert ValidatedFeed(str(tmp_path / "stream")).read(spark).count() == 150
@@ -58,9 +67,13 @@ def test_from_export_files_through_a_database_to_an_answer(spark, command, tmp_p
     settings = tmp_path / "database.json"
     settings.write_text(json.dumps({"url": "jdbc:derby:memory:cli;create=true"}))
     command("to-database", *store, "--settings", settings)
+    assert "alreadyexists" in command("to-database", *store, "--settings", settings, status=1)
+    command("to-database", *store, "--settings", settings, "--replace")
 
     copy = ["--store", tmp_path / "copy"]
     command("from-database", *copy, "--settings", settings)
+    halves = [f'--condition="quantity_ordered" {test} 2' for test in ("<", ">=")]
+    command("from-database", *copy, "--settings", settings, *halves)
     assert "|BritishIsles|131.5000|" in command("ask", *copy, "show sales by region")
     assert "notunderstood" in command("ask", *copy, "will it rain", status=1)
     log = tmp_path / "replies.parquet"

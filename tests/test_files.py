@@ -1,5 +1,6 @@
 import csv
 import gzip
+import re
 from collections import Counter
 from decimal import Decimal
 from itertools import product
@@ -7,13 +8,19 @@ from itertools import product
 import pytest
 
 from orderloom.schemas import QUARTERLY_FIGURES
+from orderloom.scratch import materialize
 from orderloom.session import session_settings
 from orderloom.sources.exports import read_literal_export, read_quoted_export
-from orderloom.sources.text_lines import read_data_lines
+from orderloom.sources.text_lines import open_data_lines
 from orderloom.sources.typed_csv import load_typed_csv
 from tests.support import bag, rows_of
 
 
+def read_data_lines(spark, path):
+    with open_data_lines(spark, path) as lines:
+        return materialize(lines, "lines")
+
+
 def numbered(name, lines):
     data = [(line_no, text) for line_no, text in enumerate(lines, 1) if text and line_no > 1]
     return [(name, line_no, count, lines[0], text) for count, (line_no, text) in enumerate(data, 1)]
@@ -35,6 +42,27 @@ def test_lines_keep_their_numbers_across_many_splits(spark, tmp_path, ending):
     assert found == Counter(row for file in files.items() for row in numbered(*file))
 
 
+@pytest.mark.parametrize("room", [2**20, 0])
+def test_text_moves_only_if_the_offsets_outgrow_a_broadcast(
+    spark, tmp_path, monkeypatch, capsys, as_on_a_cluster, room
+):
+    monkeypatch.setattr("orderloom.operators.joins.BROADCAST_BYTES", room)
+    (tmp_path / "a").write_text("head\n\nx\n")
+    with open_data_lines(spark, str(tmp_path)) as lines:
+        assert rows_of(lines) == numbered("a", ["head", "", "x"])
+        lines.explain("formatted")
+    moved = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    assert any("line_text" in columns for columns in moved) == (room == 0)
+
+
+def test_lines_are_never_misnumbered_by_a_change_of_splits(spark, tmp_path):
+    (tmp_path / "a").write_text("line\n" * 500)
+    with open_data_lines(spark, str(tmp_path)) as lines:
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
+            with pytest.raises(Exception, match="split anew"):
+                lines.collect()
+
+
 def test_files_are_named_relative_to_the_path(spark, tmp_path):
     for month in ("jan", "feb"):
         (tmp_path / month).mkdir()
@@ -82,11 +110,16 @@ def test_quoted_lines_are_read_like_a_strict_csv_reader_does(spark, tmp_path):
     assert found == [parsed(line) for line in lines]
 
 
-def test_quotes_in_a_header_are_dropped_only_on_request(spark, tmp_path):
-    (tmp_path / "export").write_text('"Name"\tCity\n"Al Ng"\tCork\n')
-    for quoted_header, name in ((False, None), (True, "Al Ng")):
+def test_a_header_is_unquoted_like_a_line_unless_it_counts_as_written(spark, tmp_path):
+    (tmp_path / "1").write_text('"a\tb"\t"Name"\tCity\nx\t"Al Ng"\tCork\tBath\n')
+    (tmp_path / "2").write_text('Name\tCity\t"\nBo Li\tOban\n')
+
+    def read(quoted_header):
         records = read_quoted_export(spark, str(tmp_path), quoted_header=quoted_header)
-        assert rows_of(records, "customer_name", "city") == [(name, "Cork")]
+        return rows_of(records.orderBy("file_name"), "malformed", "customer_name", "city")
+
+    assert read(True) == [(False, "Al Ng", "Cork"), (False, None, None)]
+    assert read(False) == [(False, None, "Bath"), (False, "Bo Li", "Oban")]
 
 
 def test_typed_csv_replaces_its_view_and_quarantines_bad_lines(spark, store, tmp_path):

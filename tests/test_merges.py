@@ -1,8 +1,8 @@
 import pytest
 
 from orderloom import Store
-from orderloom.plans import merge_customers, merge_feed, queries
-from orderloom.schemas import ORDER_DETAIL
+from orderloom.plans import append_export, merge_customers, merge_feed, queries
+from orderloom.schemas import MODEL_TABLES, ORDER_DETAIL
 from orderloom.sources.folder import read_model, read_table
 from orderloom.sources.stored_model import QUARTERLY_SALES, save_model
 from orderloom.sqlfiles import sql_for
@@ -58,18 +58,34 @@ def test_merging_customers_again_changes_nothing(stored, records):
     assert {("unknown_country",), ("name_without_space",)} <= reasons
 
 
+def test_appending_keeps_stored_rows_and_is_not_repeated(stored, records, feed):
+    merge_feed.merge_feed(feed, stored)
+    before = {table.name: bag(stored.read(table.name)) for table in MODEL_TABLES}
+    appended = bag(append_export.append_export(records, stored))
+    after = {name: bag(stored.read(name)) for name in before}
+    assert all(before[name] <= after[name] for name in before if name != "Customer")
+    assert {row[:3] for row in before["Customer"]} < {row[:3] for row in after["Customer"]}
+    assert after["OrderDetail"].total() == before["OrderDetail"].total() + appended.total()
+    assert not stored.read(append_export.QUARANTINE).isEmpty()
+    versions = dict(stored.tables)
+    assert bag(append_export.append_export(records.repartition(3), stored)) == appended
+    assert stored.tables == versions
+
+
 def test_a_failed_merge_leaves_the_earlier_tables(spark, stored, feed, records, monkeypatch):
-    before = {name: bag(stored.read(name)) for name in ("Customer", "OrderDetail")}
+    before = {name: bag(stored.read(name)) for name in stored.tables}
     stage = Store.stage
 
-    def lose_the_quarantine(self, name, rows):
+    def lose_the_quarantine(self, name, rows, **layout):
         if name.endswith("quarantine"):
             raise ConnectionError
-        return stage(self, name, rows)
+        return stage(self, name, rows, **layout)
 
     monkeypatch.setattr(Store, "stage", lose_the_quarantine)
     with pytest.raises(ConnectionError):
         merge_feed.merge_feed(feed, stored)
     with pytest.raises(ConnectionError):
         merge_customers.merge_customers(records, stored)
+    with pytest.raises(ConnectionError):
+        append_export.append_export(records, stored)
     assert {name: bag(Store(spark, stored.root).read(name)) for name in before} == before

@@ -9,6 +9,7 @@ from orderloom import SalesModel
 from orderloom.catalog import QUERIES
 from orderloom.operators.joins import join_for_grouping, join_summary
 from orderloom.operators.numbering import number_rows
+from orderloom.operators.pruning import near_keys
 from orderloom.plans.denormalize import denormalize
 from orderloom.quality import faults
 from orderloom.reports.sales import SalesReports
@@ -17,6 +18,7 @@ from orderloom.schemas import ORDER_DETAIL
 from orderloom.session import session_settings
 from orderloom.sources.folder import read_model, read_table, stream_table
 from orderloom.streaming.runner import run, store_writer
+from tests.support import rows_moved
 
 
 def plan_of(result):
@@ -58,8 +60,9 @@ def hot_model(spark, medium_dir):
 @pytest.mark.usefixtures("small_tasks")
 def test_hot_customers_and_products_are_split_among_tasks(hot_model):
     assert "product_id" in split_joins(SalesReports(hot_model).sales_by_region())
-    for result in (denormalize(hot_model), rolling_country_sales(hot_model)):
-        assert {"product_id", "customer_id"} <= split_joins(result)
+    assert {"product_id", "customer_id"} <= split_joins(denormalize(hot_model))
+    # Lines are summed per customer and day first, so no customer is hot by the time of its join.
+    assert split_joins(rolling_country_sales(hot_model)) == {"product_id"}
 
 
 @pytest.mark.usefixtures("small_tasks")
@@ -117,3 +120,28 @@ def test_each_list_is_validated_once(spark, small_dir):
 def test_reports_force_no_broadcast_and_run_no_python(spark, small_dir):
     for report in SalesReports(read_model(spark, small_dir)).all(["Orvane Teskwholt"]).values():
         assert not re.search("Broadcast|Cartesian|Python", plan_of(report()))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_each_file_of_the_built_fact_has_its_own_range_of_ids(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("orderloom.operators.joins.BROADCAST_BYTES", 0)
+    files = QUERIES["fact_order_detail"](spark, small_dir).groupBy(F.input_file_name())
+    ranges = sorted(row[1:] for row in files.agg(F.min("OrderID"), F.max("OrderID")).collect())
+    assert len(ranges) == 4
+    assert all(earlier[1] + 1 == later[0] for earlier, later in zip(ranges, ranges[1:]))
+
+
+@pytest.mark.parametrize("wanted", ["id % 20000 = 7", "id BETWEEN 500 AND 9000 OR id = -90000"])
+def test_few_or_clustered_ids_are_found_without_a_whole_scan(spark, store, wanted):
+    table = store.load(store.stage("ids", spark.range(-100_000, 100_000), sorted_by=["id"]))
+    keys = spark.range(-100_000, 100_000).where(wanted)
+    nearby = near_keys(table, keys, "id")
+    with rows_moved(spark) as moved:
+        nearby.collect()
+    assert moved["read"] < 15_000 and keys.exceptAll(nearby).isEmpty()
+
+
+def test_best_sellers_scan_the_lines_once(spark, medium_dir):
+    with rows_moved(spark) as moved:
+        lines = QUERIES["approx_best_sellers"](spark, medium_dir).collect()[0].all_lines
+    assert lines <= moved["read"] < 1.1 * lines

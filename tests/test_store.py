@@ -7,14 +7,13 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from orderloom import Store
 from orderloom.schemas import PRICE
 from orderloom.scratch import CHECKPOINT_SETTING, materialize, release_scratch, scratch_folder
 from orderloom.sources.csv_files import read_csv
 from orderloom.sources.store import MissingTable
-from orderloom.sources.upsert import stage_upsert
+from orderloom.sources.upsert import compact, stage_upsert
 from tests.support import bag, frame, rows_of
 
 
@@ -62,17 +61,30 @@ def test_opening_finds_the_latest_of_many_editions(spark, store):
         assert reopened(store).version("numbers").notes == {"edition": edition}
 
 
-def test_upsert_rewrites_only_files_with_changed_keys(spark, store):
-    store.write("my table", spark.range(40, numPartitions=4).withColumn("text", F.lit("old")))
-    before = set(store.read("my table").inputFiles())
-    columns = {"id": "bigint", "text": "string"}
-    for changes in ([(1, "new"), (2, None)], [(99, "added")], []):
-        rows, keep = frame(spark, columns, changes), F.expr("text IS NOT NULL")
-        store.publish({"my table": stage_upsert(store, "my table", rows, ["id"], keep)})
+def test_scattered_changes_rewrite_no_file_and_keep_the_index_small(spark, store):
+    stored = spark.range(200_000, numPartitions=40).selectExpr("id", "string(id) AS text")
+    before = set(store.write("my table", stored).inputFiles())
+    expected = dict(rows_of(stored))
+    scattered = [(number, "new") for number in range(0, 200_000, 5000)]
+    for changes in (scattered, [(2, None), (-1, "added"), (5000, None)], [], [(0, "newer")]):
+        rows = frame(spark, {"id": "bigint", "text": "string"}, changes)
+        version = stage_upsert(store, "my table", rows, ["id"], keep="text IS NOT NULL")
+        store.publish({"my table": version})
+        expected |= dict(changes)
+    expected = Counter(row for row in expected.items() if row[1])
     merged = reopened(store).read("my table")
-    untouched = [(number, "old") for number in range(40) if number not in (1, 2)]
-    assert bag(merged) == Counter([*untouched, (1, "new"), (99, "added")])
-    assert len(before & set(merged.inputFiles())) == 3
+    assert bag(merged) == expected and before < set(merged.inputFiles())
+    assert len(version.paths) == 2 and 100 * store.sizes(version)[1] < store.sizes(version)[0]
+    compact(store)
+    assert bag(spark.read.parquet(*store.folders("my table"))) == expected
+
+
+def test_changes_that_are_not_small_are_merged_at_once(spark, store):
+    store.write("numbers", spark.range(10).selectExpr("id", "1 AS old"))
+    changes = spark.range(9, 11).selectExpr("id", "2 AS new")
+    version = stage_upsert(store, "numbers", changes, ["id"])
+    assert len(version.paths) == 1 and not version.key
+    assert bag(store.load(version), "old", "new") == {(1, None): 9, (None, 2): 2}
 
 
 @pytest.mark.parametrize("format", ["csv", "tsv"])

@@ -17,7 +17,7 @@ from orderloom.streaming.feed import FeedLateness, RegionSales, ValidatedFeed
 from orderloom.streaming.lines import LongestGaps, TopCustomers
 from orderloom.streaming.records import CustomerOrders, FlatOrders
 from orderloom.streaming.runner import run
-from tests.support import arrow_table, assert_matches_sql, model_of, rows_of
+from tests.support import arrow_table, assert_matches_sql, model_of, rows_moved, rows_of
 
 JOBS = {
     FlatOrders: (queries.stream_flatten_records, "export_records"),
@@ -79,6 +79,33 @@ def test_result_is_that_of_the_whole_table(spark, tmp_path, awkward_dir, kind, m
         assert_matches_sql(job.quarantine(spark).select("record_no"), statement, awkward_dir)
 
 
+def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path):
+    def messages(ids, quantity):
+        return ids.selectExpr(
+            f"id + {quantity}000000 AS message_id",
+            "TIMESTAMP_NTZ '2024-01-01' AS sent_at",
+            "id AS order_id",
+            "1L AS customer_id",
+            "1L AS product_id",
+            "DATE '2024-01-01' AS order_date",
+            f"{quantity}L AS quantity_ordered",
+        ).toArrow()
+
+    tables = {
+        "model_regions": [(1, "North")],
+        "model_countries": [(1, "Kess", 1)],
+        "model_customers": [(1, "Al", "Ng", "", "", 1)],
+        "model_products": [(1, "Tea", Decimal(1), 1)],
+    }
+    job = RegionSales(str(tmp_path / "job"))
+    inbox = Inbox(spark, tmp_path, "order_feed", job, model_of(spark, tables))
+    inbox.deliver(messages(spark.range(200_000), 1))
+    corrections = messages(spark.range(0, 200_000, 20_000), 3)
+    with rows_moved(spark) as moved:
+        totals = rows_of(inbox.deliver(corrections), "order_lines", "total_sales")
+    assert totals == [(200_000, 200_020)] and moved["read"] < 200_000 / 10
+
+
 def lines(*orders):
     """Order lines of one product from a customer, a day of January 2020 and a quantity each."""
     rows = [(0, customer, 1, date(2020, 1, day), quantity) for customer, day, quantity in orders]

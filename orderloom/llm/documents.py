@@ -45,10 +45,8 @@ def in_fold(fold: int) -> Column:
 
 
 def lower_ascii(value: Column) -> Column:
-    """Lower-case A to Z and nothing else. `lower` is much faster, but right only for ASCII text."""
-    return F.when(F.octet_length(value) == F.length(value), F.lower(value)).otherwise(
-        F.translate(value, ascii_uppercase, ascii_lowercase)
-    )
+    """Lower-case A to Z and nothing else."""
+    return F.translate(value, ascii_uppercase, ascii_lowercase)
 
 
 def split_words(value: Column, gap: str = WORD_GAP) -> Column:

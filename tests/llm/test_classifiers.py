@@ -11,7 +11,7 @@ from orderloom.llm import queries
 from orderloom.llm.quality_classifier import SILENT, fit_label_model, score_quality, train_quality
 from orderloom.llm.toxicity import BUCKET_BITS, WIDTH, ToxicityModel, score_toxicity, train_toxicity
 from orderloom.llm.training import Examples
-from tests.llm.corpus import documents, hostile, odd_rows, prose, read_rows, write_folder
+from tests.llm.corpus import hostile, odd_rows, prose, read_rows, write_folder
 from tests.support import frame, rows_of
 
 LABELS = {"doc_id": "bigint", "toxic": "bigint"}

@@ -4,7 +4,7 @@ After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join"
 
 1. Documents with equal shingle sets are reduced to one, with its MinHash signature.
 2. In each of several trees, a node branches on a few signature tokens that its path selects, until
-   it is small or nearly all of its documents look alike. Only ids and signatures move.
+   it is small or most of its documents look alike. Only ids and signatures move.
 3. Small nodes are compared exhaustively by signature. Look-alikes found around the same document
    in any tree form a neighbourhood, so that a full set is shipped about once, not once per tree.
 4. Neighbourhoods are compared exactly, on full sets, in blocks of bounded size. A few pivots tie
@@ -15,28 +15,30 @@ After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join"
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from hashlib import blake2b
 from itertools import count
 from math import comb, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.evaluation import once
 from orderloom.llm import shingles as sets
 from orderloom.llm.batches import map_slices, pack, unpack
 from orderloom.llm.documents import identified, texts
 from orderloom.llm.joins import broadcast_if_small, without_ids
 from orderloom.llm.shingles import SIGNATURE_TOKENS, TOKEN_TYPE
+from orderloom.operators.combine import union_all
 from orderloom.operators.components import connected_components
-from orderloom.operators.joins import join_for_grouping, join_summary
+from orderloom.operators.joins import join_for_grouping, join_summary, sized
 from orderloom.operators.partitioning import spread
 from orderloom.scratch import materialize, materialize_with
 
 BRANCHES = 2
-PLANNED_DEPTH = 3
+LEVELS_PER_PASS = 2
+PLANNED_DEPTH = 1 + LEVELS_PER_PASS
 BLOCK_SHINGLES = 1_000_000
 
 _MEMBERSHIP = "anchor long, doc_id long"
@@ -97,8 +99,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     worded = sketches.where("n_shingles > 0")
     copies = broadcast_if_small(_copies(worded), "copies")
     signatures = worded.join(copies, "doc_id", "left_anti").select("doc_id", "signature")
-    neighbours = _neighbourhoods(_leaves(signatures, similarity), signatures, similarity)
-    components = materialize(connected_components(_links(neighbours, corpus, similarity)), "linked")
+    neighbours = _neighbourhoods(_leaves(signatures, similarity), similarity)
+    links = _links(neighbours.join(sketches, "doc_id"), corpus, similarity)
+    components = connected_components(links)
     lowest = components.groupBy("component").agg(F.min("node").alias("lowest"))
     named = join_summary(components, lowest, ["component"])
     component_id = F.coalesce("lowest", "node")
@@ -140,57 +143,86 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 
 def _leaves(signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents of every final node with two or more, by a hash of its `content`."""
-    roots = F.explode(F.sequence(F.lit(1), F.lit(similarity.trees)))
-    members, leaves = signatures.withColumn("node", roots), []
+    """The documents and signatures of every final `node` that has two or more."""
+    is_large = F.col("size") > similarity.node_size
+    trees = F.explode(F.sequence(F.lit(1), F.lit(similarity.trees)))
+    children = _branch(signatures.withColumn("node", trees), similarity.branch_tokens, levels=1)
+    # Most documents are alone after the first branching, so only ids move for it.
+    shared = _shared_nodes(children.drop("signature"), is_large).join(signatures, "doc_id")
+    leaves = []
     while True:
-        children = _branch(members, similarity.branch_tokens)
-        nodes = children.groupBy("node").agg(
-            F.count("*").alias("size"),
-            F.min("doc_id").alias("anchor"),
-            F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("pivot"),
-            F.bit_xor(F.xxhash64("doc_id")).alias("content"),
+        level, seen = materialize_with(shared, "level", large=F.count_if(is_large))
+        leaves.append(level.where(~is_large))
+        if not seen["large"]:
+            return union_all(leaves)
+        large, seen = materialize_with(
+            _split_off_cores(level.where(is_large), similarity), "large", on=F.count_if("goes_on")
         )
-        shared = join_summary(children, nodes.where("size > 1"), ["node"])
-        level, seen = materialize_with(shared, "level", largest=F.max("size"))
-        if (seen["largest"] or 0) <= similarity.node_size:
-            return reduce(DataFrame.unionByName, leaves, level)
-        large = level.where(F.col("size") > similarity.node_size).join(signatures, "doc_id")
-        mixed = broadcast_if_small(_mixed_nodes(large, signatures, similarity), "mixed")
-        if mixed.isEmpty():
-            return reduce(DataFrame.unionByName, leaves, level)
-        leaves.append(level.join(mixed, "node", "left_anti"))
-        members = large.join(mixed, "node", "left_semi")
-
-
-def _branch(members: DataFrame, tokens: int) -> DataFrame:
-    """Send each document to one child per branch, named by the tokens that the branch selects."""
-
-    def token(choice: int) -> Column:
-        place = F.pmod(F.hash("node", "branch", F.lit(choice)), F.lit(SIGNATURE_TOKENS))
-        return _token(F.col("signature"), place)
+        leaves.append(large.where("in_leaf").select(level.columns))
+        if not seen["on"]:
+            return union_all(leaves)
+        children = _branch(large.where("goes_on"), similarity.branch_tokens, LEVELS_PER_PASS)
+        shared = _shared_nodes(children, is_large)
+
+
+def _branch(members: DataFrame, tokens: int, levels: int) -> DataFrame:
+    """Send each document down every branch, to the child named by the tokens that it selects."""
+
+    def child(node: Column, branch: Column) -> Column:
+        places = (F.pmod(F.hash(node, branch, F.lit(n)), SIGNATURE_TOKENS) for n in range(tokens))
+        return F.xxhash64(node, branch, *(_token(F.col("signature"), place) for place in places))
+
+    paths = members.withColumn("path", F.explode(F.lit(list(range(BRANCHES**levels)))))
+    for level in range(levels):
+        branch = F.expr(f"path DIV {BRANCHES**level} % {BRANCHES}")
+        paths = paths.withColumn("node", child(F.col("node"), branch))
+    return paths.select("node", "doc_id", "signature")
+
+
+def _shared_nodes(members: DataFrame, is_large: Column) -> DataFrame:
+    """The members of nodes with two or more. Of small nodes with equal members, one is enough."""
+    nodes = members.groupBy("node").agg(
+        F.count("*").alias("size"),
+        F.min("doc_id").alias("anchor"),
+        F.min(F.xxhash64("node", "doc_id")).alias("pivot_hash"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("content"),
+    )
+    twins = Window.partitionBy("anchor", "content").orderBy("node")
+    numbered = nodes.where("size > 1").withColumn("twin", F.row_number().over(twins))
+    return members.join(numbered.where(is_large | (F.col("twin") == 1)), "node")
 
-    branches = members.withColumn("branch", F.explode(F.lit(list(range(BRANCHES)))))
-    child = F.xxhash64("node", "branch", *map(token, range(tokens)))
-    return branches.select(child.alias("node"), "doc_id")
 
+def _split_off_cores(large: DataFrame, similarity: Similarity) -> DataFrame:
+    """Say of each member of a large node whether it is `in_leaf`, and whether it `goes_on`.
 
-def _mixed_nodes(large: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes worth branching: those in which many documents differ clearly from a random one."""
-    compared = large.join(signatures.toDF("pivot", "other"), "pivot")
+    A node's core is the look-alikes of a random pivot. Branching would only multiply a core that is
+    most of its node. It becomes a leaf instead, with all members that the triangle inequality lets
+    be like one of its own, and only the members outside the core go on.
+    """
+    is_pivot = F.xxhash64("node", "doc_id") == F.col("pivot_hash")
+    pivots = large.where(is_pivot).selectExpr("node", "signature AS pivot")
     agreeing = F.filter(
-        F.lit(list(range(SIGNATURE_TOKENS))),
-        lambda place: _token(F.col("signature"), place) == _token(F.col("other"), place),
+        F.sequence(F.lit(0), F.lit(SIGNATURE_TOKENS - 1)),
+        lambda place: _token(F.col("signature"), place) == _token(F.col("pivot"), place),
+    )
+    paired = join_for_grouping(large, pivots, ["node"], "inner")
+    compared = paired.withColumn("distance", once(SIGNATURE_TOKENS - F.size(agreeing)))
+    distance, radius = F.col("distance"), SIGNATURE_TOKENS - similarity.least_agreement
+    counts = compared.groupBy("node").agg(F.count_if(distance > radius).alias("outside"))
+    is_mixed = F.col("outside") > similarity.node_size
+    has_core = 2 * F.col("outside") < F.col("size")
+    return join_summary(compared, counts, ["node"]).select(
+        *large.columns,
+        (~is_mixed | (has_core & (distance <= 2 * radius))).alias("in_leaf"),
+        (is_mixed & (~has_core | (distance > radius))).alias("goes_on"),
     )
-    far = compared.where(F.size(agreeing) < similarity.least_agreement).groupBy("node").count()
-    return far.where(F.col("count") > similarity.node_size).select("node")
 
 
 def _token(signature: Column, place: Column) -> Column:
     return F.substring(signature, place * TOKEN_TYPE.itemsize + 1, TOKEN_TYPE.itemsize)
 
 
-def _neighbourhoods(leaves: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
+def _neighbourhoods(leaves: DataFrame, similarity: Similarity) -> DataFrame:
     """Documents by `anchor`. Look-alikes that share a leaf share an anchor."""
     least_agreement = similarity.least_agreement
 
@@ -203,22 +235,21 @@ def _neighbourhoods(leaves: DataFrame, signatures: DataFrame, similarity: Simila
         return pa.table({"anchor": ids[roots[accompanied]], "doc_id": ids[accompanied]})
 
     is_small = F.col("size") <= similarity.node_size
-    small = leaves.where(is_small).select("content", "doc_id").distinct().join(signatures, "doc_id")
-    compared = spread(small, "content").groupBy("content").applyInArrow(look_alikes, _MEMBERSHIP)
+    small = leaves.where(is_small).select("node", "doc_id", "signature")
+    compared = spread(small, "node").groupBy("node").applyInArrow(look_alikes, _MEMBERSHIP)
     uniform = leaves.where(~is_small).select("anchor", "doc_id")
     groups = materialize(compared.unionByName(uniform), "groups")
     homes = groups.groupBy("doc_id").agg(F.min("anchor")).toDF("anchor", "home")
-    merged = join_summary(groups, homes, ["anchor"]).select(F.col("home").alias("anchor"), "doc_id")
-    return materialize(merged.distinct(), "neighbours")
+    merged = join_summary(groups, homes, ["anchor"], "left")
+    return merged.select(F.coalesce("home", "anchor").alias("anchor"), "doc_id").distinct()
 
 
 def _links(neighbours: DataFrame, corpus: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of ids that span every component within every neighbourhood."""
-    full_sets = _full_sets(corpus, neighbours, similarity.shingle_words)
-    sized = neighbours.join(full_sets.drop("shingles"), "doc_id")
-    members, seen = materialize_with(
-        _in_blocks(sized, similarity.node_size), "blocks", most=F.max("blocks")
-    )
+    blocks = _in_blocks(neighbours, similarity.node_size)
+    members, seen = materialize_with(blocks, "blocks", most=F.max("blocks"), count=F.count("*"))
+    wanted = corpus.join(sized(members.select("doc_id"), seen["count"]), "doc_id", "left_semi")
+    full_sets = materialize(_full_sets(wanted, similarity.shingle_words), "sets")
     pivots = F.least(F.lit(8), F.col("size") / F.col("blocks"))
     is_pivot = F.pmod(F.xxhash64("anchor", "doc_id"), F.col("size")) < pivots
     cells = members.withColumn("is_pivot", is_pivot).withColumn(
@@ -228,18 +259,16 @@ def _links(neighbours: DataFrame, corpus: DataFrame, similarity: Similarity) ->
     if (seen["most"] or 0) > 1:
         cells = _outsider_cells(members.where("blocks > 1"), forests[0], similarity.node_size)
         forests.append(_compare(cells, full_sets, similarity.percent))
-    return reduce(DataFrame.unionByName, forests).select("doc_id", "root")
+    return union_all(forests).select("doc_id", "root")
 
 
-def _full_sets(corpus: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+def _full_sets(corpus: DataFrame, width: int) -> DataFrame:
     def shingle(batch: pa.RecordBatch) -> dict:
         shingles, bounds = sets.shingle_sets(batch["text"], width)
         sizes = np.diff(bounds)
         return {"doc_id": batch["doc_id"], "n_shingles": sizes, "shingles": pack(shingles, bounds)}
 
-    ids = broadcast_if_small(wanted.select("doc_id").distinct(), "wanted")
-    schema = "doc_id long, n_shingles long, shingles binary"
-    return materialize(map_slices(corpus.join(ids, "doc_id", "left_semi"), shingle, schema), "sets")
+    return map_slices(corpus, shingle, "doc_id long, n_shingles long, shingles binary")
 
 
 def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
@@ -264,7 +293,8 @@ def _outsider_cells(members: DataFrame, forest: DataFrame, block_size: int) -> D
 
     def against(rows: DataFrame, others: DataFrame, *cell: str) -> DataFrame:
         counts = others.select("anchor", F.col("blocks").alias("others")).distinct()
-        met = join_summary(rows, counts, ["anchor"]).withColumn("other", F.explode(_below("others")))
+        counted = join_summary(rows, counts, ["anchor"])
+        met = counted.withColumn("other", F.explode(_below("others")))
         return met.select("anchor", "doc_id", F.xxhash64(*cell).alias("cell"))
 
     cells = against(outsiders, members, "block", "other")

@@ -8,6 +8,7 @@ from orderloom.llm import queries, shingles
 from orderloom.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import (
     ODD_TEXTS,
+    assert_query_matches_sql,
     documents,
     edited,
     hostile,
@@ -100,3 +101,7 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_query_equals_brute_force(spark, small_dir):
     found = queries.near_dedup(spark, small_dir)
     assert sorted(rows_of(found)) == brute_force(read_rows(small_dir), 3, 85)
+
+
+def test_query_matches_sql(spark, medium_dir):
+    assert_query_matches_sql(queries.near_dedup, spark, medium_dir)

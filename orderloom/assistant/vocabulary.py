@@ -24,7 +24,7 @@ REWRITES = {
         for number, word in enumerate(_ORDINALS, 1)
     },
     **{f"{word}(?: of)? ([0-9]{{4}})": f"$1:{number}:1" for number, word in enumerate(_MONTHS, 1)},
-    f"({_BEFORE_YEAR})(?: year)? ([0-9]{{4}})": "$1 $2:1:12",
+    f"({_BEFORE_YEAR})(?: year)? ((?:19|20)[0-9]{{2}})": "$1 $2:1:12",
     f"^({_COUNTABLE}) (per|by|(?:for|in) (?:each|every))": "number of $1 $2",
     f"(most|fewest) ({_COUNTABLE})": "$1 number of $2",
 }
@@ -37,7 +37,8 @@ _BOUND = "(-?[0-9]{1,30}(?:[.][0-9]{1,8})?)"
 SALES = f"SUM({_AMOUNT}) AS total_sales"
 HIGHEST_PRICE = "MAX(product_unit_price) AS highest_price"
 LOWEST_PRICE = "MIN(product_unit_price) AS lowest_price"
-LOWEST_FIRST = "bottom|lowest|minimum|smallest|worst|fewest|least|cheapest"
+# "The highest minimum price" asks for the highest.
+LOWEST_FIRST = "bottom|(?<!est )(?:lowest|minimum)|smallest|worst|fewest|least|cheapest"
 DEAREST = "dearest|priciest|most expensive"
 
 _PERIODS = {
@@ -56,9 +57,9 @@ PHRASES = {
     },
     # Measures.
     "M": {
-        "(?:total |how much )?(?:revenue|sales|turnover|spending|spend)": SALES,
+        "(?:how much )?(?:total )*(?:revenue|sales|turnover|spending|spend)": SALES,
         f"(?:total |{_COUNT} )?(?:units|quantity)": "SUM(quantity_ordered) AS units",
-        f"{_COUNT} (?:order lines|orders|lines)|(?:order line|order|line) count": (
+        f"(?:total|{_COUNT}) (?:order lines|orders|lines)|(?:order line|order|line) count": (
             "COUNT(*) AS order_lines"
         ),
         f"{_COUNT} (?:customers|buyers)|(?:customer|buyer) count": (

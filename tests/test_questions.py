@@ -67,6 +67,7 @@ ANSWERS = {
     "top 2 products by lowest price": [("Jam", 1), ("Oil", 2)],
     "the two cheapest products": [("Jam", 1), ("Oil", 2)],
     "the product with the highest price in 2023": [("Tea", 3)],
+    "Which category has the highest minimum price?": [("Drinks", 2.5)],
     "bottom city by number of order lines": [("Oban", 1)],
     "Which category had the most orders?": [("Food", 4)],
     # Lists.

@@ -11,6 +11,7 @@ not share the zero vector.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import Shared, map_slices, slices
+from orderloom.llm.batches import Shared, bounds_of, map_slices, slices
 from orderloom.llm.documents import doc_id, texts
 from orderloom.llm.training import Adam, Bags, Batches, Examples, average_fits, sum_over
 
@@ -28,6 +29,7 @@ WIDTH = 8
 # Every average also counts this many zero vectors, so that no single n-gram decides a short text.
 NEUTRAL_GRAMS = 500
 BATCH_BYTES = 2**18
+STRETCH_CHARS = 2**20
 EMBEDDING_RATE = 6.0
 OUTPUT_RATE = 0.03
 
@@ -44,10 +46,12 @@ class ToxicityModel:
 
     def bags(self, values: pa.Array) -> Bags:
         """The share that each embedding has in each text's average."""
-        owners, buckets = _grams(values)
-        rows = self.row_of.take(buckets)
-        sizes = np.bincount(owners, minlength=len(values)) + NEUTRAL_GRAMS
-        return Bags.of(owners[rows >= 0], rows[rows >= 0], sizes)
+        sizes, found = np.full(len(values), NEUTRAL_GRAMS), []
+        for owners, buckets in _grams(values):
+            rows = self.row_of.take(buckets)
+            sizes += np.bincount(owners, minlength=len(values))
+            found.append((owners[rows >= 0], rows[rows >= 0]))
+        return Bags.of(*np.hstack(found), sizes)
 
     def probabilities(self, bags: Bags) -> np.ndarray:
         """Of the two classes, that of the toxic one. Only the difference of the logits matters."""
@@ -130,22 +134,28 @@ def _parts(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return vectors[:-2], vectors[-2:], parameters[-2:]
 
 
-def _grams(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the bucket of every n-gram of every lower-cased word, with its two borders."""
+def _grams(values: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text and the bucket of every n-gram of every lower-cased word, with its two borders.
+
+    They come a stretch of characters at a time, so that a very long text needs little memory.
+    """
     lowered = [f" {value.lower()} " for value in values.to_pylist()]
-    codes = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
-    inside = _IS_LETTER.take(codes, mode="clip")
-    codes = codes * inside
-    owner = np.repeat(np.arange(len(lowered), dtype=np.int32), [len(value) for value in lowered])
-    hashes, whole, owners, buckets = codes + np.uint32(1), np.ones(len(codes), bool), [], []
-    for size in range(2, GRAM_SIZES.stop):
-        hashes = hashes[:-1] * np.uint32(0x9E3779B1)
-        hashes = (hashes ^ (hashes >> 15)) + codes[size - 1 :]
-        whole = whole[:-1] & inside[size - 2 : -1] if size > 2 else whole[:-1]
-        if size in GRAM_SIZES:
-            owners.append(owner[: len(whole)][whole])
-            buckets.append((hashes[whole] * np.uint32(0x85EBCA6B)) >> (32 - BUCKET_BITS))
-    return np.concatenate(owners), np.concatenate(buckets)
+    joined, bounds = "".join(lowered), bounds_of([len(value) for value in lowered])
+    for start in range(0, len(joined), STRETCH_CHARS):
+        stretch = joined[start : start + STRETCH_CHARS + GRAM_SIZES.stop]
+        codes = np.frombuffer(stretch.encode("utf-32-le"), np.uint32)
+        inside = _IS_LETTER.take(codes, mode="clip")
+        codes = codes * inside
+        shares = np.diff(bounds.clip(start, start + len(codes)))
+        owner = np.repeat(np.arange(len(lowered), dtype=np.int32), shares)
+        hashes, whole = codes + np.uint32(1), np.arange(len(codes)) < STRETCH_CHARS
+        for size in range(2, GRAM_SIZES.stop):
+            hashes = hashes[:-1] * np.uint32(0x9E3779B1)
+            hashes = (hashes ^ (hashes >> 15)) + codes[size - 1 :]
+            whole = whole[:-1] & inside[size - 2 : -1] if size > 2 else whole[:-1]
+            if size in GRAM_SIZES:
+                buckets = (hashes[whole] * np.uint32(0x85EBCA6B)) >> (32 - BUCKET_BITS)
+                yield owner[: len(whole)][whole], buckets
 
 
 def _evidence(examples: Examples) -> np.ndarray:
@@ -154,7 +164,9 @@ def _evidence(examples: Examples) -> np.ndarray:
     def count(batches: Batches) -> np.ndarray:
         holding = np.zeros((2, _BUCKETS))
         for batch in slices(batches):
-            bags = Bags.of(*_grams(batch["text"]), np.ones(len(batch)))
+            ones = np.ones(len(batch))
+            parts = [Bags.of(*grams, ones) for grams in _grams(batch["text"])]
+            bags = Bags.of(*np.hstack([(part.owners, part.features) for part in parts]), ones)
             np.add.at(holding[0], bags.features, 1.0)
             np.add.at(holding[1], bags.features, batch["label"].to_numpy()[bags.owners])
         return holding.ravel()

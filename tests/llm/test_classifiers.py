@@ -77,6 +77,13 @@ def test_toxicity_gradient_equals_finite_differences():
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
+def test_reading_a_text_in_stretches_loses_no_n_gram(monkeypatch):
+    model, texts = ToxicityModel(np.arange(2**BUCKET_BITS), None), pa.array([prose(1), "", "a b"])
+    whole = model.bags(texts)
+    monkeypatch.setattr("orderloom.llm.toxicity.STRETCH_CHARS", 7)
+    np.testing.assert_equal(vars(model.bags(texts)), vars(whole))
+
+
 def test_unseen_misspellings_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr("orderloom.llm.training.PART_BYTES", 200_000)
     rows = [(n, insulting(n, list(INSULTS)[n % 3]) if n % 4 == 1 else prose(n)) for n in range(400)]

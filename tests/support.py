@@ -70,7 +70,9 @@ def rows_moved(spark):
     first = context.dagScheduler().nextStageId()
     yield moved
     context.listenerBus().waitUntilEmpty()
-    for number in range(first, context.dagScheduler().nextStageId()):
+    numbers = range(first, context.dagScheduler().nextStageId())
+    # In a long session, stages that were skipped are forgotten at once.
+    for number in filter(spark.sparkContext.statusTracker().getStageInfo, numbers):
         stage = context.statusStore().lastStageAttempt(number)
         moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 

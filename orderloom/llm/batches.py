@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.llm.documents import WHITE_SPACE
 
+Batches = Iterator[pa.RecordBatch]
 Value = TypeVar("Value")
 
+BATCH_BYTES = 2**22
 SLICE_BYTES = 2**19
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
@@ -34,6 +37,16 @@ class Shared(Generic[Value]):
         return held["value"]
 
 
+def map_batches(rows: DataFrame, run: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow`, after limiting batches to `BATCH_BYTES` unless the session has chosen a size.
+
+    A task holds several copies of a batch outside the heap, which is too much at the default size.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(BATCH_BYTES)))
+    return rows.mapInArrow(run, schema)
+
+
 def map_slices(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], dict[str, pa.Array | np.ndarray]],
@@ -43,10 +56,10 @@ def map_slices(
 ) -> DataFrame:
     """Turn each of the `slices` of `rows` into the columns of `schema`."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         return (pa.record_batch(compute(part)) for part in slices(batches, column, size))
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def slices(
@@ -57,7 +70,7 @@ def slices(
     This bounds a task's work arrays, which are many times larger than the text they describe.
     """
     # Once glibc has freed one large block, it reuses memory instead of mapping it anew each time.
-    np.empty(31 * 2**20, np.uint8)
+    np.empty(4 * BATCH_BYTES, np.uint8)
     for batch in filter(len, batches):
         lengths = pc.binary_length(batch[column]).to_numpy()
         starts = np.flatnonzero(np.diff(bounds_of(lengths)[:-1] // size, prepend=-1))

@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from orderloom.llm.attention import Network, Shape, Windows
-from orderloom.llm.batches import Shared, is_any, map_slices, pack, slices, unpack
+from orderloom.llm.batches import Batches, Shared, is_any, map_slices, pack, slices, unpack
 from orderloom.llm.documents import WHITE_SPACE, texts
 from orderloom.llm.tokenizer import ENCODE_BYTES, Tokenizer
-from orderloom.llm.training import Adam, Batches, average_fits, in_sample, sum_over
+from orderloom.llm.training import Adam, average_fits, in_sample, sum_over
 from orderloom.scratch import materialize
 
 SHUFFLE_BYTES = 2**21

@@ -17,15 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import Shared, Words, map_slices, mix, slices
+from orderloom.llm.batches import Batches, Shared, Words, map_slices, mix, slices
 from orderloom.llm.documents import doc_id, texts
 from orderloom.llm.measurements import MEASURES, measure
-from orderloom.llm.training import Bags, Batches, Examples, average_fits
+from orderloom.llm.training import Bags, Examples, average_fits
 from orderloom.scratch import materialize
 
 BAD, GOOD, SILENT = 0, 1, 2
 FEATURES = 2**18
-BATCH_BYTES = 2**18
+STEP_BYTES = 2**18
 RATE = 2.0
 MOST_LABELLERS = 12
 
@@ -128,7 +128,7 @@ def train_quality(
     def fit(batches: Batches) -> tuple[np.ndarray, int]:
         held = [
             (_bags(Words(batch["text"])), batch["label"].to_numpy())
-            for batch in slices(batches, size=BATCH_BYTES)
+            for batch in slices(batches, size=STEP_BYTES)
         ]
         weights, squares = np.zeros(FEATURES), np.ones(FEATURES)
         for step in range(steps if held else 0):

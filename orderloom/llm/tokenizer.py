@@ -19,7 +19,7 @@ from orderloom.llm.batches import bounds_of, is_any, pack, unpack
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = "<u4"
-ENCODE_BYTES = 2**23
+ENCODE_BYTES = 2**22
 
 # How byte-level BPE splits plain words before it merges, and the bytes it spells as themselves.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"

@@ -19,16 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import Shared, bounds_of, map_slices, slices
+from orderloom.llm.batches import Batches, Shared, bounds_of, map_slices, slices
 from orderloom.llm.documents import doc_id, texts
-from orderloom.llm.training import Adam, Bags, Batches, Examples, average_fits, sum_over
+from orderloom.llm.training import Adam, Bags, Examples, average_fits, sum_over
 
 GRAM_SIZES = range(3, 7)
 BUCKET_BITS = 21
 WIDTH = 8
 # Every average also counts this many zero vectors, so that no single n-gram decides a short text.
 NEUTRAL_GRAMS = 500
-BATCH_BYTES = 2**18
+STEP_BYTES = 2**18
 STRETCH_CHARS = 2**20
 EMBEDDING_RATE = 6.0
 OUTPUT_RATE = 0.03
@@ -102,7 +102,7 @@ def train_toxicity(
         model = replace(model, parameters=model.parameters.copy())
         held = [
             (model.bags(batch["text"]), batch["label"].to_numpy())
-            for batch in slices(batches, size=BATCH_BYTES)
+            for batch in slices(batches, size=STEP_BYTES)
         ]
         optimizer = Adam(model.parameters)
         for step in range(steps if held else 0):
@@ -124,7 +124,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         scores = shared.value.probabilities(shared.value.bags(batch["text"]))
         return {"doc_id": batch["doc_id"], "score": scores}
 
-    scored = map_slices(texts(docs), score, "doc_id long, score double", size=BATCH_BYTES)
+    scored = map_slices(texts(docs), score, "doc_id long, score double", size=STEP_BYTES)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,12 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.llm.batches import Batches, map_batches
 from orderloom.llm.documents import texts
 from orderloom.llm.joins import broadcast_if_small
 from orderloom.scratch import materialize_with
 
-Batches = Iterator[pa.RecordBatch]
-
 PART_BYTES = 16 * 2**20
 
 
@@ -27,7 +26,7 @@ def sum_over(rows: DataFrame, contribute: Callable[[Batches], np.ndarray], size:
         index = np.flatnonzero(vector)
         yield pa.record_batch({"index": index, "value": vector[index].astype(np.float64)})
 
-    sums = rows.mapInArrow(entries, "index long, value double").groupBy("index").sum("value")
+    sums = map_batches(rows, entries, "index long, value double").groupBy("index").sum("value")
     index, value = sums.toArrow().columns
     total = np.zeros(size)
     total[index.to_numpy()] = value.to_numpy()

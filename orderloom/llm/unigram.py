@@ -6,6 +6,7 @@ the tasks, which takes every hot key out of the join that finds the counts of al
 
 from __future__ import annotations
 
+from itertools import batched
 from math import log10
 
 import numpy as np
@@ -15,11 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import Shared, Words, bounds_of, map_slices, slices
+from orderloom.llm.batches import Batches, Shared, Words, bounds_of, map_batches, map_slices, slices
 from orderloom.llm.documents import identified, texts
 from orderloom.scratch import materialize
 
-COUNT_BYTES = 2**24
+COUNT_SLICES = 32
 SMOOTHING = 0.5
 
 
@@ -68,11 +69,12 @@ def _tokens(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_tokens(corpus: DataFrame) -> DataFrame:
-    def count(batch: pa.RecordBatch) -> dict:
-        tokens = np.concatenate([_tokens(part["text"])[0] for part in slices([batch])])
-        return dict(zip(("word", "count"), np.unique(tokens, return_counts=True)))
+    def count(batches: Batches) -> Batches:
+        for parts in batched((_tokens(part["text"])[0] for part in slices(batches)), COUNT_SLICES):
+            words, counts = np.unique(np.concatenate(parts), return_counts=True)
+            yield pa.record_batch({"word": words, "count": counts})
 
-    counted = map_slices(corpus.select("text"), count, "word long, count long", size=COUNT_BYTES)
+    counted = map_batches(corpus.select("text"), count, "word long, count long")
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 

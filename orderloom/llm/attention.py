@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import prod
+from math import log, prod
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,8 +17,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from orderloom.llm.batches import bounds_of, places_of
 
-# Logits are clipped here, which spares every softmax a search for its maximum.
-LOGIT_LIMIT = 40
+# Logits are in bits, and stay within this bound, so no softmax has to look for its maximum.
+LOGIT_LIMIT = 110
+# One hidden unit always has this value, and its weights are the biases of the outputs.
+BIAS_UNIT = 8
+# Work on so many tokens stays in a core's cache, and within the fast kernels for small matrices.
+TILE_TOKENS = 2048
 
 
 @dataclass(frozen=True)
@@ -32,8 +36,8 @@ class Shape:
     stride: int = 16
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.window:
-            raise ValueError("stride must be from 1 to window")
+        if self.width % 2 or not 0 < self.stride <= self.window:
+            raise ValueError("width must be even, and stride from 1 to window")
 
     @property
     def overlap(self) -> int:
@@ -49,10 +53,12 @@ class Windows:
     owners: np.ndarray
 
     def batches(self, size: int, order: np.ndarray | None = None) -> Iterator[Windows]:
-        order = np.arange(len(self.owners)) if order is None else order
-        for start in range(0, len(order), size):
-            chosen = order[start : start + size]
-            yield Windows(self.inputs[chosen], self.targets[chosen], self.owners[chosen])
+        parts = (self.inputs, self.targets, self.owners)
+        for chosen in _tiles(len(self.owners), size):
+            if order is None:
+                yield Windows(*(part[chosen] for part in parts))
+            else:
+                yield Windows(*(part.take(order[chosen], axis=0) for part in parts))
 
 
 class Network:
@@ -82,9 +88,8 @@ class Network:
             "to_class": (classes[-1] + 1, shape.hidden),
             "to_subword": (len(self.shares), shape.hidden),
         }
-        back = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
-        back = np.repeat(back, shape.heads, axis=0)
-        head = np.arange(len(back))[:, None] % shape.heads
+        query, head = np.divmod(np.arange(shape.stride * shape.heads), shape.heads)
+        back = shape.overlap + query - np.arange(shape.window)[:, None]
         self._causal, self._bias_at = back >= 0, head * shape.window + np.maximum(back, 0)
 
     def initial_parameters(self) -> np.ndarray:
@@ -92,13 +97,27 @@ class Network:
         total = sum(map(prod, self.sizes.values()))
         parameters = np.random.default_rng(0).normal(0, 0.2, total).astype(np.float32)
         weights = self._named(parameters)
-        slopes = np.linspace(0.7, 0, self.shape.heads)
+        slopes = np.linspace(1, 0, self.shape.heads)
         weights.distance[:] = -np.outer(slopes, np.abs(np.arange(self.shape.window) - 1))
         weights.to_class[:], weights.to_subword[:] = 0, 0
         class_shares = np.add.reduceat(self.shares, self.class_rows[:-1])
-        weights.to_class[:, -1] = np.log(class_shares)
-        weights.to_subword[:, -1] = np.log(self.shares / class_shares[self.class_of[:-1]])
-        return parameters
+        weights.to_class[:, -1] = np.log2(class_shares) / BIAS_UNIT
+        within = self.shares / class_shares[self.class_of[:-1]]
+        weights.to_subword[:, -1] = np.log2(within) / BIAS_UNIT
+        return self.bounded(parameters)
+
+    def paces(self) -> np.ndarray:
+        """Each parameter's share of the learning rate: less for those that every token moves."""
+        paces = np.ones(sum(map(prod, self.sizes.values())), np.float32)
+        named = self._named(paces)
+        named.query[:] = named.from_token[:] = named.from_context[:] = 0.25
+        named.to_class[:, -1] = named.to_subword[:, -1] = 1 / BIAS_UNIT
+        return paces
+
+    def bounded(self, parameters: np.ndarray) -> np.ndarray:
+        """Clip parameters in place, so that no output logit can exceed `LOGIT_LIMIT`."""
+        limit = LOGIT_LIMIT / (self.shape.hidden - 1 + BIAS_UNIT)
+        return parameters.clip(-limit, limit, out=parameters)
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> Windows:
         """Windows in which every id of every text, and then its end, is a target exactly once."""
@@ -108,23 +127,24 @@ class Network:
         origins = bounds_of(counts * stride + lead)
         stream = np.full(origins[-1], self.padding, np.int32)
         stream[places_of(origins[:-1], np.full_like(lengths, lead))] = end
-        stream[places_of(origins[:-1] + lead, lengths)] = self.row_of[ids]
+        stream[places_of(origins[:-1] + lead, lengths)] = self.row_of.take(ids)
         stream[origins[:-1] + lead + lengths] = end
         starts = np.repeat(origins[:-1], counts) + places_of(np.zeros_like(counts), counts) * stride
         spans = sliding_window_view(stream, self.shape.window + 1)[starts]
         inputs = np.minimum(spans[:, :-1], self.unknown)
-        return Windows(inputs, spans[:, lead:], np.repeat(np.arange(len(counts)), counts))
+        return Windows(inputs, spans[:, lead:].copy(), np.repeat(np.arange(len(counts)), counts))
 
     def log_probabilities(self, parameters: np.ndarray, batch: Windows) -> np.ndarray:
         """The natural logarithm of each target's probability, and 0 for padding."""
         weights = self._named(parameters)
-        hidden = self._forward(weights, batch.inputs).hidden
         order, targets = self._by_class(batch.targets)
-        hidden = hidden.take(order, axis=0)
+        tiles = [state.hidden for state in self._forward(weights, batch.inputs)]
+        hidden = np.concatenate(tiles).take(order, axis=0)
         chances = np.where(targets == self.unknown, self.unknown_share, 1.0)
         for name, rows, tokens, picks in self._choices(targets):
-            odds = _exp(getattr(weights, name)[rows] @ hidden[tokens].T)
-            chances[tokens] *= odds.take(picks) / odds.sum(axis=0)
+            odds = _exp2(getattr(weights, name)[rows] @ hidden[tokens].T)
+            chances[tokens] *= odds.take(picks)
+            chances[tokens] /= np.add.reduce(odds)
         result = np.zeros(batch.targets.size)
         result[order] = np.log(chances)
         return result.reshape(batch.targets.shape)
@@ -133,38 +153,44 @@ class Network:
         """The gradient of the batch's summed negative log probability."""
         gradient = np.zeros_like(parameters)
         weights, slopes = self._named(parameters), self._named(gradient)
-        state = self._forward(weights, batch.inputs)
+        states = list(self._forward(weights, batch.inputs))
         order, targets = self._by_class(batch.targets)
-        hidden = state.hidden.take(order, axis=0)
+        hidden = np.concatenate([state.hidden for state in states]).take(order, axis=0)
         errors = np.zeros((len(order) + 1, self.shape.hidden), parameters.dtype)
         for name, rows, tokens, picks in self._choices(targets):
-            outputs = getattr(weights, name)[rows]
-            error = _exp(outputs @ hidden[tokens].T)
-            error *= 1 / error.sum(axis=0)
+            outputs, units = getattr(weights, name)[rows], hidden[tokens]
+            error = _exp2(outputs @ units.T)
+            error *= np.reciprocal(np.add.reduce(error))
             error.ravel()[picks] -= 1
-            getattr(slopes, name)[rows] = error @ hidden[tokens]
+            getattr(slopes, name)[rows] += error @ units
             errors[tokens] += error.T @ outputs
         unsorted = np.full(batch.targets.size, len(order))
         unsorted[order] = np.arange(len(order))
-        self._backward(weights, slopes, state, errors.take(unsorted, axis=0))
+        for state in reversed(states):
+            places = unsorted.reshape(batch.targets.shape)[state.tile].ravel()
+            self._backward(weights, slopes, state, errors.take(places, axis=0))
+        gradient *= log(2)
         return gradient
 
-    def _forward(self, weights: SimpleNamespace, inputs: np.ndarray) -> SimpleNamespace:
-        state = SimpleNamespace(inputs=inputs, tokens=weights.embedding.take(inputs, axis=0))
-        state.keys = np.ascontiguousarray(state.tokens.mT)
-        state.current = state.tokens[:, self.shape.overlap :].reshape(-1, self.shape.width)
-        state.queries = (state.current @ weights.query).reshape(len(inputs), -1, self.shape.width)
-        state.attention = _exp(state.queries @ state.keys)
-        state.attention *= np.exp(weights.distance).take(self._bias_at) * self._causal
-        state.totals = _row_sums(state.attention, self.shape.width)
-        state.context = state.attention @ state.tokens
-        state.context /= state.totals
-        hidden = state.current @ weights.from_token
-        hidden += state.context.reshape(len(hidden), -1) @ weights.from_context
-        state.hidden = np.tanh(hidden, out=hidden)
-        # A constant unit, whose weights are the biases of the outputs.
-        state.hidden[:, -1] = 1
-        return state
+    def _forward(self, weights: SimpleNamespace, inputs: np.ndarray) -> Iterator[SimpleNamespace]:
+        """The activations, a tile of windows at a time. `attention` is by window, key and query."""
+        width, bias = self.shape.width, np.exp2(weights.distance).take(self._bias_at) * self._causal
+        for tile in _tiles(len(inputs), max(1, TILE_TOKENS // self.shape.stride)):
+            state = SimpleNamespace(tile=tile, inputs=inputs[tile])
+            state.tokens = weights.embedding.take(state.inputs, axis=0)
+            state.current = state.tokens[:, self.shape.overlap :].reshape(-1, width)
+            state.queries = (state.current @ weights.query).reshape(len(state.inputs), -1, width)
+            scores = state.tokens @ _transposed(state.queries)
+            state.attention = _exp2(scores.clip(-LOGIT_LIMIT / 2, LOGIT_LIMIT / 2, out=scores))
+            state.attention *= bias
+            state.totals = state.attention.mT @ np.ones((self.shape.window, width), scores.dtype)
+            state.context = state.attention.mT @ state.tokens
+            state.context /= state.totals
+            hidden = state.current @ weights.from_token
+            hidden += state.context.reshape(len(hidden), -1) @ weights.from_context
+            state.hidden = np.tanh(hidden, out=hidden)
+            state.hidden[:, -1] = BIAS_UNIT
+            yield state
 
     def _backward(
         self,
@@ -174,22 +200,26 @@ class Network:
         error: np.ndarray,
     ) -> None:
         width = self.shape.width
-        error *= 1 - state.hidden * state.hidden
-        slopes.from_token[:] = state.current.T @ error
-        slopes.from_context[:] = state.context.reshape(len(error), -1).T @ error
-        context = (error @ weights.from_context.T).reshape(state.context.shape)
+        error *= 1 - np.square(state.hidden)
+        error[:, -1] = 0
+        slopes.from_token += state.current.T @ error
+        slopes.from_context += state.context.reshape(len(error), -1).T @ error
+        context = (error @ _transposed(weights.from_context)).reshape(state.context.shape)
         context /= state.totals
-        scores = context @ state.keys
-        scores -= _row_sums(context * state.context, self.shape.window)
+        mean = (context * state.context).reshape(-1, width) @ np.ones(width, error.dtype)
+        scores = state.tokens @ _transposed(context)
+        scores -= mean.reshape(len(scores), 1, -1).repeat(self.shape.window, axis=1)
         scores *= state.attention
-        np.add.at(slopes.distance.ravel(), self._bias_at.ravel(), scores.sum(axis=0).ravel())
-        queries = (scores @ state.tokens).reshape(len(error), -1)
-        slopes.query[:] = state.current.T @ queries
-        current = error @ weights.from_token.T + queries @ weights.query.T
-        tokens = state.attention.mT @ context + scores.mT @ state.queries
+        scores *= log(2)
+        np.add.at(slopes.distance.ravel(), self._bias_at.ravel(), np.add.reduce(scores).ravel())
+        queries = (scores.mT @ state.tokens).reshape(len(error), -1)
+        slopes.query += state.current.T @ queries
+        current = error @ _transposed(weights.from_token)
+        current += queries @ _transposed(weights.query)
+        tokens = state.attention @ context
+        tokens += scores @ state.queries
         tokens[:, self.shape.overlap :] += current.reshape(len(tokens), -1, width)
-        cells = np.arange(slopes.embedding.size).reshape(-1, width).take(state.inputs, axis=0)
-        np.add.at(slopes.embedding.ravel(), cells.ravel(), tokens.ravel())
+        _add_rows(slopes.embedding, state.inputs.ravel(), tokens)
 
     def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The flat places of the real targets, sorted by class, and those targets."""
@@ -202,7 +232,9 @@ class Network:
         """Each softmax: its weights and their rows, its targets, and their cells in its output."""
         classes = self.class_of.take(targets).astype(np.int64)
         places, sizes = np.arange(len(targets)), np.bincount(classes)
-        yield "to_class", slice(None), slice(len(targets)), classes * len(targets) + places
+        for tile in _tiles(len(targets), TILE_TOKENS):
+            size = tile.stop - tile.start
+            yield "to_class", slice(None), tile, classes[tile] * size + places[:size]
         bounds = bounds_of(sizes)
         picks = (targets - self.class_rows[classes]) * sizes[classes] + places - bounds[classes]
         rows, bounds = self.class_rows.tolist(), bounds.tolist()
@@ -219,10 +251,20 @@ class Network:
         return SimpleNamespace(**matrices)
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
+def _tiles(stop: int, size: int) -> Iterator[slice]:
+    return (slice(first, min(first + size, stop)) for first in range(0, stop, size))
 
 
-def _row_sums(values: np.ndarray, copies: int) -> np.ndarray:
-    """Sums over the last axis, repeated along it. For short rows a product beats broadcasting."""
-    return values @ np.ones((values.shape[-1], copies), values.dtype)
+def _exp2(logits: np.ndarray) -> np.ndarray:
+    return np.exp2(logits, out=logits)
+
+
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(matrices.mT)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`np.add.at` for whole rows. It is fastest on flat arrays, here of pairs of numbers."""
+    pairs = table.view(np.result_type(table, np.complex64))
+    cells = np.arange(pairs.size).reshape(pairs.shape).take(rows, axis=0)
+    np.add.at(pairs.ravel(), cells.ravel(), values.view(pairs.dtype).ravel())

@@ -25,6 +25,7 @@ from orderloom.scratch import materialize
 
 SHUFFLE_BYTES = 2**21
 BATCH_WINDOWS = 384
+SCORED_WINDOWS = 1536
 MOST_WARM_UP_EPOCHS = 10
 
 
@@ -76,8 +77,8 @@ def train_language_model(
     sample = corpus.table.where(in_sample(share)).repartition(1).sortWithinPartitions("doc_id")
     model = LanguageModel(network, network.initial_parameters())
     epochs = int(np.clip(share, 1, MOST_WARM_UP_EPOCHS))
-    model = _descend(model, sample, epochs, BATCH_WINDOWS // 4, rate=0.015)
-    return _descend(model, corpus.table, 1, BATCH_WINDOWS, rate=0.005)
+    model = _descend(model, sample, epochs, BATCH_WINDOWS // 4, rate=0.025)
+    return _descend(model, corpus.table, 1, BATCH_WINDOWS, rate=0.01)
 
 
 def score_encoded(corpus: Encoded, model: LanguageModel) -> DataFrame:
@@ -91,7 +92,7 @@ def score_encoded(corpus: Encoded, model: LanguageModel) -> DataFrame:
         network, parameters = shared.value.network, shared.value.parameters
         ids, bounds = unpack(batch["ids"], id_type)
         scores = np.zeros(len(batch))
-        for part in network.windows(ids, bounds).batches(BATCH_WINDOWS):
+        for part in network.windows(ids, bounds).batches(SCORED_WINDOWS):
             np.add.at(scores, part.owners, network.log_probabilities(parameters, part).sum(axis=1))
         return {"doc_id": batch["doc_id"], "n_subwords": np.diff(bounds), "score": scores / log(10)}
 
@@ -110,9 +111,11 @@ def _descend(
             for batch in slices(batches, "ids", SHUFFLE_BYTES)
         )
         optimizer, shuffler, seen = Adam(parameters), np.random.default_rng(0), 0
+        rates = rate * network.paces()
         for windows in parts if epochs == 1 else list(parts) * epochs:
             for batch in windows.batches(batch_size, shuffler.permutation(len(windows.owners))):
-                optimizer.step(network.gradient(parameters, batch), rate)
+                optimizer.step(network.gradient(parameters, batch), rates)
+                network.bounded(parameters)
             seen += len(windows.owners)
         return parameters, seen
 

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from functools import cached_property, partial
 from math import ceil, inf, sqrt
 
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from orderloom.operators import basket_cells
+from orderloom.operators import basket_blocks, basket_cells
 from orderloom.operators.joins import join_for_grouping, join_summary
 from orderloom.operators.partitioning import spread
 from orderloom.scratch import materialize, materialize_with
@@ -25,8 +25,13 @@ NARROW_SIZE = 32
 # The grid is made fine enough for a cell to have about this much work.
 MEETINGS_PER_CELL = 4_000_000
 LEAST_SLICE_ITEMS = 8
+# Values are pooled over blocks of whole baskets, each with up to about this many members.
+MEMBERS_PER_BLOCK = 8_000_000
+# A wider basket would unbalance its block, and is pooled tile by tile.
+WIDEST_IN_BLOCK = 100_000
 
-# Tasks get the module itself, so executors need not have this package installed.
+# Tasks get the modules themselves, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(basket_blocks)
 cloudpickle.register_pickle_by_value(basket_cells)
 
 
@@ -55,8 +60,17 @@ class Baskets:
                 "items",
             )
         )
-        self.tiles, seen = materialize_with(tiles, "tiles", narrow=F.expr("count_if(NOT is_wide)"))
+        self.tiles, seen = materialize_with(
+            tiles,
+            "tiles",
+            narrow=F.expr("count_if(NOT is_wide)"),
+            members=F.sum(F.size("items")),
+            widest=F.max("size"),
+        )
         self.count = seen["narrow"] + self._wide_count
+        self._widest = seen["widest"] or 0
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self._block_count = cores * ceil((seen["members"] or 1) / (cores * MEMBERS_PER_BLOCK))
 
     @property
     def members(self) -> DataFrame:
@@ -70,12 +84,28 @@ class Baskets:
         return materialize(self.members.groupBy("item").agg(*totals), "items")
 
     def pooled(self, values: DataFrame) -> DataFrame:
-        """Sum each item's `value` per basket, then those sums per `item` over its baskets."""
-        valued = self.members.join(values, "item")
-        pools = valued.groupBy(*self.key).agg(F.sum("value").alias("pool"))
-        join = join_summary if self._wide_count else DataFrame.join
-        shares = join(self.tiles, pools, self.key).select(F.explode("items").alias("item"), "pool")
-        return shares.groupBy("item").agg(F.sum("pool").alias("pooled"))
+        """Sum each item's `value` per basket, then those sums per such `item` over its baskets.
+
+        The baskets stay on the executors from the first call until `release`. A call sends one
+        value to each block that holds the item, and gets one sum back.
+        """
+        sent = values.join(self._routes, "item").select(
+            F.explode("blocks").alias("block"), F.col("item").cast("bigint"), "value"
+        )
+        shares = (
+            self._blocks.groupBy("block")
+            .cogroup(sent.repartitionById(self._block_count, "block").groupBy("block"))
+            .applyInArrow(basket_blocks.pooled, "item bigint, pooled double")
+        )
+        if self._widest > WIDEST_IN_BLOCK:
+            shares = shares.union(self._shares_of_widest(values))
+        return shares.groupBy("item").agg(F.sum("pooled").alias("pooled"))
+
+    def release(self) -> None:
+        """Free what `pooled` keeps on the executors. A later call lays it out again."""
+        if "_blocks" in vars(self):
+            self._blocks.unpersist()
+            del self._blocks
 
     def frequent_pairs(self, min_shared: int) -> DataFrame:
         """Items `a` < `b` that have `shared` at least `min_shared` baskets."""
@@ -102,6 +132,37 @@ class Baskets:
             counts = counts.union(reach.groupBy("item").agg(F.expr("sum(reach) - 1")))
         return counts.groupBy("item").agg(F.sum("partners").alias("partners"))
 
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        """The `items` of each basket of up to `WIDEST_IN_BLOCK`, one partition per `block`.
+
+        A written table would forget its partitioning. A lost partition is rebuilt from `tiles`.
+        """
+        tiles = self.tiles.dropna(subset=self.key).where(F.col("size") <= WIDEST_IN_BLOCK)
+        wide = tiles.where("is_wide").groupBy(*self.key).agg(F.flatten(F.collect_list("items")))
+        whole = tiles.where("NOT is_wide").select(*self.key, "items").union(wide)
+        block = F.pmod(F.xxhash64(*self.key), F.lit(self._block_count)).cast("int")
+        return (
+            whole.select(block.alias("block"), "items")
+            .repartitionById(self._block_count, "block")
+            .sortWithinPartitions("block")
+            .persist(StorageLevel.DISK_ONLY)
+        )
+
+    @cached_property
+    def _routes(self) -> DataFrame:
+        """Per `item`: the `blocks` that hold it."""
+        held = self._blocks.select("block", F.explode("items").alias("item")).distinct()
+        routes = held.groupBy("item").agg(F.collect_list("block").alias("blocks"))
+        return materialize(routes, "routes")
+
+    def _shares_of_widest(self, values: DataFrame) -> DataFrame:
+        """Each `item` of `values` with the `pool` of each of its baskets that no block holds."""
+        is_widest = F.col("size") > WIDEST_IN_BLOCK
+        valued = self.members.where(is_widest).join(values, "item")
+        pools = valued.groupBy(*self.key).agg(F.sum("value").alias("pool"))
+        return join_summary(valued, pools, self.key).select("item", "pool")
+
     def _count(self, wide: DataFrame, *, probing: bool) -> tuple[DataFrame, DataFrame | None]:
         """The pairs that the JVM counts completely, and the rows of the grid for all others.
 

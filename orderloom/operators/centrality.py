@@ -19,6 +19,13 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
     the passes that power iteration needs. If no residual exceeds `tolerance` times the base
     score, no score is off by more than that share, which is the test for stopping.
     """
+    try:
+        return _solve(baskets, damping, tolerance)
+    finally:
+        baskets.release()
+
+
+def _solve(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
     base = 1 - damping
     items = baskets.items.where("meetings > 0")
     # Scores in proportion to link weight flow back unchanged, so their residual needs no pass.

@@ -157,3 +157,38 @@ def test_pagerank_is_within_tolerance_of_the_exact_solution(spark, contents, tol
     exact = np.linalg.solve(np.eye(67) - 0.85 * weights / weights.sum(axis=0), np.full(67, 0.15))
     scores = basket_pagerank(baskets_of(spark, contents, 8), tolerance=tolerance)
     assert dict(rows_of(scores)) == pytest.approx(dict(enumerate(exact)), rel=tolerance)
+
+
+@pytest.mark.parametrize("widest_in_block", [20, 1000])
+def test_pooled_values_are_the_sums_over_whole_baskets(
+    spark, contents, monkeypatch, widest_in_block
+):
+    monkeypatch.setattr("orderloom.operators.baskets.WIDEST_IN_BLOCK", widest_in_block)
+    monkeypatch.setattr("orderloom.operators.baskets.MEMBERS_PER_BLOCK", 30)
+    values = spark.range(0, 200, 3).selectExpr("id AS item", "id / 2 AS value")
+    expected = Counter()
+    for items in contents:
+        valued = [item for item in items if item % 3 == 0]
+        expected.update(dict.fromkeys(valued, sum(valued) / 2))
+    baskets = baskets_of(spark, contents, 8)
+    assert dict(rows_of(baskets.pooled(values))) == dict(expected)
+    baskets.release()
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_pooling_again_moves_the_values_and_not_the_baskets(spark):
+    rows = spark.range(60_000).selectExpr("id DIV 3 AS key", "pmod(xxhash64(id), 50) AS value")
+    baskets = Baskets(rows, ["key"], "value")
+    values = spark.range(50).selectExpr("id AS item", "1D AS value")
+    first = bag(baskets.pooled(values))
+    with rows_moved(spark) as moved:
+        assert bag(baskets.pooled(values)) == first
+    assert moved["shuffled"] < 2000
+    baskets.release()
+
+
+def test_pagerank_leaves_nothing_on_the_executors(spark):
+    kept = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(kept())
+    assert basket_pagerank(baskets_of(spark, [[1, 2], [2, 3]], 8)).count() == 3
+    assert set(kept()) <= before

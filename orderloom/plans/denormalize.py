@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.packed import SEPARATOR, packed_element
 from orderloom.model import SalesModel
+from orderloom.operators.joins import Lookup, look_up
 from orderloom.operators.numbering import number_rows
 from orderloom.schemas import (
     CATEGORY,
@@ -26,6 +30,8 @@ from orderloom.sources.stored_model import to_stored
 
 EXPORT_FILES = "export_tsv"
 LINES_PER_RECORD = 10_000
+# So many lines, with their texts, are gathered into records without spilling.
+LINES_PER_TASK = 500_000
 
 
 def denormalize(model: SalesModel) -> DataFrame:
@@ -46,47 +52,81 @@ def pack_records(model: SalesModel, lines_per_record: int = LINES_PER_RECORD) ->
 
     A customer with more than `lines_per_record` lines gets several records, numbered by
     `chunk_no`, so no task has to hold more than that many lines for one record.
+
+    A record is many times the size of its lines, so it never leaves the task that builds it: the
+    lines and the customer are sent there, and as many products as possible are looked up there.
     """
     record = ["customer_id", "chunk_no"]
-    lines = _with_products(_in_chunks(model, lines_per_record), model)
-    line = F.struct("order_id", *map(packed_element, LIST_FIELDS))
+    products = _as_elements(model.products, PRODUCT.columns)
+    catalogue = _catalogue(products, _as_elements(model.categories, CATEGORY.columns))
+    whole, cut = _in_chunks(model.lines, catalogue, lines_per_record)
+    cores = model.lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(model.lines.count() / LINES_PER_TASK))
+
+    def by_record(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, *record)
+
+    by_product, *by_category = catalogue
+    lines = by_product.join_around(whole.unionByName(cut), by_record)
+    lines = look_up(_as_elements(lines, ORDER_DETAIL.columns), by_category)
+    line = F.struct("order_id", *LIST_FIELDS)
     gathered = lines.groupBy(*record).agg(F.sort_array(F.collect_list(line)).alias("lines"))
     lists = [F.array_join(f"lines.{name}", SEPARATOR).alias(name) for name in LIST_FIELDS]
-    return _with_customers(gathered, model).select(*record, *SCALAR_FIELDS, *lists)
+
+    customers = _located_customers(model)
+    later = customers.join(cut.where("chunk_no > 1").select(*record).distinct(), "customer_id")
+    heads = customers.selectExpr("*", "1L AS chunk_no").unionByName(later)
+    records = gathered.select(*record, *lists).join(by_record(heads), record)
+    return records.select(*record, *SCALAR_FIELDS, *LIST_FIELDS)
 
 
 def export_model(
     model: SalesModel, store: Store, lines_per_record: int = LINES_PER_RECORD
 ) -> DataFrame:
     """Replace the tab-separated files `export_tsv` by `pack_records`, and return the records."""
-    records = materialize(with_header_names(pack_records(model, lines_per_record)), "packed")
+    packed = with_header_names(pack_records(model, lines_per_record))
+    records = materialize(packed, "packed", compression="zstd")
     store.write(EXPORT_FILES, records.drop("customer_id", "chunk_no"), "tsv")
     return records
 
 
-def _in_chunks(model: SalesModel, size: int) -> DataFrame:
-    """Lines with their `chunk_no`. Only those of customers who need several chunks are sorted."""
-    counts = model.lines.groupBy("customer_id").count()
+def _in_chunks(lines: DataFrame, catalogue: list[Lookup], size: int) -> tuple[DataFrame, DataFrame]:
+    """Lines with their `chunk_no`: of the customers who need one chunk, and of the others.
+
+    Only the lines of the others are sorted.
+    """
+    counts = lines.groupBy("customer_id").count()
     large = materialize(counts.where(F.col("count") > size).select("customer_id"), "large")
-    to_cut = _with_products(model.lines.join(large, "customer_id", "semi"), model)
+    to_cut = look_up(lines.join(large, "customer_id", "semi"), catalogue)
     narrow = to_cut.select(*ORDER_DETAIL.columns)
     placed = number_rows(narrow, ["order_id"], "place", group=["customer_id"])
     cut = placed.withColumn("chunk_no", F.expr(f"(place - 1) DIV {size} + 1")).drop("place")
-    whole = model.lines.join(large, "customer_id", "anti").selectExpr("*", "1L AS chunk_no")
-    return whole.unionByName(cut)
+    whole = lines.join(large, "customer_id", "anti").selectExpr("*", "1L AS chunk_no")
+    return whole, cut
+
+
+def _as_elements(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    return rows.withColumns({name: packed_element(name) for name in LIST_FIELDS if name in columns})
 
 
-def _with_products(lines: DataFrame, model: SalesModel) -> DataFrame:
-    return lines.join(model.products, "product_id").join(model.categories, "product_category_id")
+def _catalogue(products: DataFrame, categories: DataFrame) -> list[Lookup]:
+    """Categories that cannot be broadcast come with their products, sparing the lines a shuffle."""
+    by_category = Lookup(categories, CATEGORY.key)
+    if by_category.is_broadcast:
+        return [Lookup(products, PRODUCT.key), by_category]
+    return [Lookup(products.join(categories, CATEGORY.key), PRODUCT.key)]
 
 
-def _with_customers(rows: DataFrame, model: SalesModel) -> DataFrame:
+def _located_customers(model: SalesModel) -> DataFrame:
+    with_country = model.named_customers.join(model.countries, "country_id")
+    return with_country.join(model.regions, "region_id")
+
+
+def _with_dimensions(model: SalesModel) -> DataFrame:
     return (
-        rows.join(model.named_customers, "customer_id")
+        model.lines.join(model.products, "product_id")
+        .join(model.categories, "product_category_id")
+        .join(model.named_customers, "customer_id")
         .join(model.countries, "country_id")
         .join(model.regions, "region_id")
     )
-
-
-def _with_dimensions(model: SalesModel) -> DataFrame:
-    return _with_customers(_with_products(model.lines, model), model)

@@ -65,7 +65,10 @@ def bag(result, *columns):
 
 @contextmanager
 def rows_moved(spark):
-    """Counts the rows that the stages of a `with` block `read` from sources and `shuffled`."""
+    """Counts the rows that the stages of a `with` block `read` from sources and `shuffled`.
+
+    `shuffled_bytes` is the size of the latter.
+    """
     context, moved = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().nextStageId()
     yield moved
@@ -75,6 +78,7 @@ def rows_moved(spark):
     for number in filter(spark.sparkContext.statusTracker().getStageInfo, numbers):
         stage = context.statusStore().lastStageAttempt(number)
         moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        moved.update(shuffled_bytes=stage.shuffleWriteBytes())
 
 
 def duck(data_dir):

@@ -10,15 +10,15 @@ from orderloom.catalog import QUERIES
 from orderloom.operators.joins import join_for_grouping, join_summary
 from orderloom.operators.numbering import number_rows
 from orderloom.operators.pruning import near_keys
-from orderloom.plans.denormalize import denormalize
+from orderloom.plans.denormalize import denormalize, pack_records
 from orderloom.quality import faults
 from orderloom.reports.sales import SalesReports
 from orderloom.reports.trends import rolling_country_sales
-from orderloom.schemas import ORDER_DETAIL
+from orderloom.schemas import ORDER_DETAIL, PRODUCT
 from orderloom.session import session_settings
 from orderloom.sources.folder import read_model, read_table, stream_table
 from orderloom.streaming.runner import run, store_writer
-from tests.support import rows_moved
+from tests.support import bag, rows_moved
 
 
 def plan_of(result):
@@ -65,6 +65,24 @@ def test_hot_customers_and_products_are_split_among_tasks(hot_model):
     assert split_joins(rolling_country_sales(hot_model)) == {"product_id"}
 
 
+def test_packing_shuffles_neither_product_texts_nor_records(spark, hot_model):
+    long_name = F.expr("concat_ws('', transform(sequence(1, 4), n -> sha2(product_name || n, 0)))")
+    products = hot_model.products.withColumn("product_name", long_name)
+    model = SalesModel(lambda table: products if table is PRODUCT else hot_model.table(table))
+    few_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
+    with session_settings(spark, few_broadcasts), rows_moved(spark) as moved:
+        pack_records(model).write.format("noop").mode("append").save()
+    assert moved["shuffled_bytes"] < 60 * model.lines.count()
+
+
+def test_packing_gives_the_same_records_however_few_products_fit(spark, small_dir, monkeypatch):
+    model = read_model(spark, small_dir)
+    expected = bag(pack_records(model, 25))
+    for limit in (3000, 0):
+        monkeypatch.setattr("orderloom.operators.joins.BROADCAST_BYTES", limit)
+        assert bag(pack_records(model, 25)) == expected
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_a_hot_key_is_split_against_its_own_summary(hot_model):
     counts = hot_model.lines.groupBy("customer_id").count()

@@ -36,7 +36,7 @@ LINES_PER_TASK = 500_000
 
 def denormalize(model: SalesModel) -> DataFrame:
     """`order_id` and the eleven flat columns, for lines whose five dimensions all exist."""
-    return _with_dimensions(model).select("order_id", *RECORD_FIELDS)
+    return _with_dimensions(model, RECORD_FIELDS).select("order_id", *RECORD_FIELDS)
 
 
 def keyed_lines(model: SalesModel) -> DataFrame:
@@ -44,7 +44,7 @@ def keyed_lines(model: SalesModel) -> DataFrame:
     columns = {"order_id": "bigint"}
     for table in (CUSTOMER, COUNTRY, REGION, PRODUCT, CATEGORY, ORDER_DETAIL):
         columns.update(table.columns)
-    return to_stored(_with_dimensions(model), columns)
+    return to_stored(_with_dimensions(model, columns), columns)
 
 
 def pack_records(model: SalesModel, lines_per_record: int = LINES_PER_RECORD) -> DataFrame:
@@ -122,11 +122,9 @@ def _located_customers(model: SalesModel) -> DataFrame:
     return with_country.join(model.regions, "region_id")
 
 
-def _with_dimensions(model: SalesModel) -> DataFrame:
-    return (
-        model.lines.join(model.products, "product_id")
-        .join(model.categories, "product_category_id")
-        .join(model.named_customers, "customer_id")
-        .join(model.countries, "country_id")
-        .join(model.regions, "region_id")
-    )
+def _with_dimensions(model: SalesModel, columns: Collection[str]) -> DataFrame:
+    """The lines whose five dimensions all exist, with the dimensions' share of `columns`."""
+    customers = _located_customers(model)
+    wanted = [name for name in customers.columns if name == CUSTOMER.key or name in columns]
+    by_customer = Lookup(customers.select(wanted), CUSTOMER.key)
+    return look_up(model.lines, [*_catalogue(model.products, model.categories), by_customer])

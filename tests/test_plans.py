@@ -65,6 +65,17 @@ def test_hot_customers_and_products_are_split_among_tasks(hot_model):
     assert split_joins(rolling_country_sales(hot_model)) == {"product_id"}
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_lines_are_not_sorted_to_meet_dimensions_that_can_be_hashed(spark, small_dir, monkeypatch):
+    model = read_model(spark, small_dir)
+    hashed = denormalize(model)
+    assert not re.search(r"Sort \[(customer_id|product_id)#", plan_of(hashed))
+    monkeypatch.setattr("orderloom.operators.joins.BROADCAST_BYTES", 0)
+    merged = denormalize(model)
+    assert "HashJoin" not in plan_of(merged)
+    assert bag(merged) == bag(hashed)
+
+
 def test_packing_shuffles_neither_product_texts_nor_records(spark, hot_model):
     long_name = F.expr("concat_ws('', transform(sequence(1, 4), n -> sha2(product_name || n, 0)))")
     products = hot_model.products.withColumn("product_name", long_name)
